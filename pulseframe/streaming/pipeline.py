@@ -1,0 +1,131 @@
+"""Streaming analysis of the message topics.
+
+Messages are read with a declared schema, redelivered copies are dropped by
+a watermark-bounded deduplication, every ECG message is analysed as one
+frame by the same projections as the batch jobs, and a per-subject state
+operator carries the variability and stress history.  Sinks are Parquet
+folders with checkpoints under the cluster's shared checkpoint directory.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from ..config import BP_TOPIC, ECG_TOPIC, RISK_FLAGS
+from ..operators.features import analyze_frames
+from ..sources.messages import MESSAGE_SCHEMA, decoded
+from ..tables import work_dir
+from .state import INPUT_COLUMNS, OUTPUT_SCHEMA, STATE_SCHEMA, advance_subject
+
+# How far capture times may run behind the newest one seen before a message
+# counts as too late for deduplication and joins; it bounds the state kept.
+DEFAULT_DELAY = "1 hour"
+
+
+def message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet message files in ``folder`` as a stream (optionally only names matching ``file_glob``)."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
+def distinct_messages(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Drop redelivered copies; state for a position is kept until the watermark passes it."""
+    return stream.withWatermark("timestamp", delay).dropDuplicates(
+        ["topic", "partition", "offset", "timestamp"]
+    )
+
+
+def analysed_messages(msgs: DataFrame) -> DataFrame:
+    """Each ECG message analysed as one frame at its own length; no state."""
+    ecg = decoded(msgs.where(F.col("topic") == ECG_TOPIC))
+    analysed = analyze_frames(ecg, samples="samples", malformed=F.col("reason").isNotNull())
+    return analysed.withColumn("subject_key", F.col("key"))
+
+
+def risk_columns() -> list[Column]:
+    return [F.col("risk"), *[F.col(f) for f in RISK_FLAGS]]
+
+
+def with_state(analysed: DataFrame) -> DataFrame:
+    """Per-subject HRV and stress through the state store (null keys form one subject)."""
+    small = analysed.select(*INPUT_COLUMNS)
+    return small.groupBy("subject_key").applyInPandasWithState(
+        advance_subject, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def run_to_parquet(df: DataFrame, purpose: str, mode: str = "append",
+                   sink: str | None = None, checkpoint: str | None = None) -> str:
+    """Run a streaming DataFrame over everything available, into a Parquet folder.
+
+    Returns the sink folder.  With the same ``sink`` and ``checkpoint`` a
+    rerun resumes where the last one stopped.
+    """
+    spark = df.sparkSession
+    base = work_dir(spark, purpose)
+    sink = sink or f"{base}/data"
+    checkpoint = checkpoint or f"{base}/checkpoint"
+    query = (
+        df.writeStream.format("parquet").outputMode(mode)
+        .option("path", sink).option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return sink
+
+
+def bp_pressure(msgs: DataFrame) -> DataFrame:
+    """Systolic and diastolic pressure of each decodable BP message with a key."""
+    bp = decoded(msgs.where(F.col("topic") == BP_TOPIC)).where(F.col("key").isNotNull())
+    values = F.filter("samples", lambda v: v.isNotNull())
+    return bp.select(
+        F.col("key").alias("bp_key"),
+        F.col("partition").alias("bp_partition"),
+        F.col("offset").alias("bp_offset"),
+        F.col("timestamp").alias("bp_ts"),
+        F.array_max(values).alias("systolic"),
+        F.array_min(values).alias("diastolic"),
+    )
+
+
+def pressure_candidates(msgs: DataFrame, window_seconds: float = 2.5) -> DataFrame:
+    """ECG messages left-joined to the same sender's BP messages within the time window.
+
+    A stream-stream interval join: both sides carry the watermark, so state
+    for old messages is dropped once no partner can arrive any more.
+    """
+    ecg = msgs.where(F.col("topic") == ECG_TOPIC).select(
+        "key", "partition", "offset", "timestamp"
+    )
+    bp = bp_pressure(msgs)
+    span = F.expr(f"INTERVAL {int(window_seconds * 1000)} MILLISECONDS")
+    cond = (
+        (F.col("key") == F.col("bp_key"))
+        & (F.col("bp_ts") >= F.col("timestamp") - span)
+        & (F.col("bp_ts") <= F.col("timestamp") + span)
+    )
+    return ecg.join(bp, cond, "leftOuter")
+
+
+def nearest_partner(candidates: DataFrame) -> DataFrame:
+    """For each ECG message, the candidate nearest in time, then smaller partition, then offset."""
+    gap = F.abs(F.unix_micros("bp_ts") - F.unix_micros("timestamp"))
+    ranked = candidates.withColumn(
+        "_rank", F.struct(F.coalesce(gap, F.lit(1 << 62)).alias("gap"),
+                          F.col("bp_partition"), F.col("bp_offset"))
+    )
+    best = ranked.groupBy("key", "partition", "offset", "timestamp").agg(
+        F.min_by(F.struct("bp_partition", "bp_offset", "systolic", "diastolic"), "_rank").alias("b")
+    )
+    return best.select(
+        "key", "partition", "offset", "timestamp",
+        F.col("b.bp_partition").alias("bp_partition"), F.col("b.bp_offset").alias("bp_offset"),
+        F.col("b.systolic").alias("systolic"), F.col("b.diastolic").alias("diastolic"),
+    )
