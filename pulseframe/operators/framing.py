@@ -19,7 +19,9 @@ def frame_by_count(samples: DataFrame, w: int = FRAME_LEN) -> DataFrame:
     all ``w`` positions are present.  Output: ``subject_id, recording,
     frame_no, samples, n_null`` with nulls kept as null elements.
     """
-    keyed = samples.withColumn("frame_no", F.floor(F.col("sample_no") / F.lit(w)).cast("bigint"))
+    keyed = samples
+    if "frame_no" not in samples.columns:
+        keyed = samples.withColumn("frame_no", frame_number(F.col("sample_no"), w))
     gathered = keyed.groupBy("subject_id", "file_name", "frame_no").agg(
         F.array_sort(F.collect_list(F.struct("sample_no", "value"))).alias("cells")
     )
@@ -43,6 +45,11 @@ def frame_by_count(samples: DataFrame, w: int = FRAME_LEN) -> DataFrame:
     )
 
 
+def frame_number(sample_no, w: int = FRAME_LEN):
+    """The frame a 0-based sample position falls in."""
+    return F.floor(sample_no / F.lit(w)).cast("bigint")
+
+
 def fit_frame_length(samples, length: int = FRAME_LEN):
     """Force an array column to ``length`` elements.
 

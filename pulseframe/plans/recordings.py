@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from ..config import FRAME_LEN, RISK_FLAGS
 from ..operators.features import analyze_frames
+from ..functions.parsing import parse_decimal, second_field
 from ..operators.framing import frame_by_count as cut_frames
+from ..operators.framing import frame_number
 from ..operators.variability import add_variability
 from ..sources.abp_csv import pressure_frames
-from ..sources.ecg_csv import LINE_COLUMNS, parse_ecg_lines
+from ..sources.ecg_csv import HEADER_LINES, LINE_COLUMNS
 from ..tables import read_table
 
 RESULT_COLUMNS = (
@@ -37,8 +39,23 @@ def abp_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ecg_frames(lines: DataFrame, w: int = FRAME_LEN) -> DataFrame:
-    """Complete frames of every ECG upload (``frame_by_count`` over the parsed lines)."""
-    return cut_frames(parse_ecg_lines(lines), w)
+    """Complete frames of every ECG upload (``frame_by_count`` over the parsed lines).
+
+    Lines are exchanged on (file, frame) straight after the scan and parsed
+    after the exchange: the parse then runs at full shuffle parallelism even
+    when an input file is one large split, and the frame aggregation reuses
+    the same partitioning, so there is still only one shuffle.
+    """
+    numbered = lines.where(F.col("line_no") > HEADER_LINES).withColumn(
+        "frame_no", frame_number(F.col("line_no") - (HEADER_LINES + 1), w)
+    )
+    spread = numbered.repartition("file_name", "frame_no")
+    parsed = spread.select(
+        "subject_id", "file_name", "frame_no",
+        (F.col("line_no") - (HEADER_LINES + 1)).cast("bigint").alias("sample_no"),
+        parse_decimal(second_field(F.col("line"))).alias("value"),
+    )
+    return cut_frames(parsed, w)
 
 
 def frame_analysis(lines: DataFrame) -> DataFrame:

@@ -59,6 +59,9 @@ def parse_ecg_lines(lines: DataFrame) -> DataFrame:
 def read_ecg_csv(lines: DataFrame) -> DataFrame:
     """Samples of ECG uploads, one row per distinct (file_name, sample_no).
 
-    Rows loaded twice are exact copies, so any copy may stand for them.
+    Rows loaded twice are exact copies, so any copy may stand for them.  The
+    copies are dropped on the raw lines, so the parse runs after the exchange
+    at full parallelism.
     """
-    return parse_ecg_lines(lines).dropDuplicates(["file_name", "sample_no"])
+    distinct = lines.where(F.col("line_no") > HEADER_LINES).dropDuplicates(["file_name", "line_no"])
+    return parse_ecg_lines(distinct)
