@@ -95,7 +95,9 @@ def t_point(z: str, extrema: str, r_x: str, next_r: str, s_x: str, base: str) ->
         f"""if({r_x} IS NULL OR {next_r} IS NULL OR {s_x} IS NULL OR {base} IS NULL,
               cast(null as int),
               aggregate({cands}, {s_x},
-                (b, i) -> if(b = {s_x} OR abs({z}[i] - {base}) > abs({z}[b] - {base}), i, b)))"""
+                (best_pos, cand_pos) -> if(best_pos = {s_x}
+                    OR abs({z}[cand_pos] - {base}) > abs({z}[best_pos] - {base}),
+                  cand_pos, best_pos)))"""
     )
 
 
@@ -112,7 +114,8 @@ def p_point(z: str, extrema: str, r_x: str, prev_r: str, q_x: str) -> Column:
     return F.expr(
         f"""if({r_x} IS NULL OR {prev_r} IS NULL OR {q_x} IS NULL, cast(null as int),
               aggregate({cands}, cast(null as int),
-                (b, i) -> if(b IS NULL OR {z}[i] > {z}[b], i, b)))"""
+                (best_pos, cand_pos) -> if(best_pos IS NULL OR {z}[cand_pos] > {z}[best_pos],
+                  cand_pos, best_pos)))"""
     )
 
 
