@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import HRV_DROP_RATIO, MS_PER_SAMPLE, RR_HISTORY
+from ..tables import cut_lineage
 
 
 def rmssd(history: str) -> Column:
@@ -76,3 +77,98 @@ def add_variability(df: DataFrame, key: list[str], order: list[str], ok: Column,
     df = df.withColumn("counter", F.when(F.col("_is_ok"), counter))
     df = df.withColumn("stress", stress_from_counter(F.col("counter")))
     return df.drop("_step", "_s", "_smin", "_is_ok")
+
+
+def _last(arr: str, n: int) -> Column:
+    return F.slice(arr, F.greatest(F.lit(1), F.size(arr) - (n - 1)), n)
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Inner join on ``cols`` where null keys match each other (a null sender is one subject)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c)
+                             for c in right.columns])
+    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
+    return left.join(renamed, cond).drop(*[f"_r_{c}" for c in cols])
+
+
+def add_variability_chunked(df: DataFrame, key: list[str], chunk: list[str], within: list[str],
+                            ok: Column, rr: str = "rr", history_len: int = RR_HISTORY) -> DataFrame:
+    """``add_variability`` with a subject's frames split into ordered chunks.
+
+    A subject's order is ``chunk`` then ``within`` (for uploads: recording,
+    then frame number).  Frame rows are exchanged on (subject, chunk), so a
+    subject with a large share of all frames is spread over many tasks; only
+    one small row per chunk goes through the per-subject windows:
+
+    1. per chunk, the tail of its RR concatenation; a window over the chunk
+       rows gives each chunk the history carried in from earlier chunks and
+       the HRV it starts after;
+    2. per frame, history, HRV and the chunk-local running sum ``P`` and
+       running minimum ``M`` of the stress steps;
+    3. the counter entering a chunk follows ``c_out = max(A, c_in + B)`` with
+       ``A = 1 + P_end - M_end`` and ``B = P_end``; with ``Q`` the running sum
+       of ``B`` this is ``c_out = Q + max(0, running max(A - Q))``, again a
+       window over chunk rows; inside the chunk
+       ``counter = max(c_in + P, 1 + P - M)``.
+
+    Results equal ``add_variability`` on the same order.  The frame rows are
+    checkpointed once (an eager job) before the two passes.
+    """
+    L = history_len
+    base = df.withColumn("_is_ok", F.coalesce(ok, F.lit(False)))
+    subj = [*key, "_is_ok"]
+    kc = [*subj, *chunk]
+    # The frame rows feed both the chunk summaries and the per-frame pass;
+    # materialising them once (small rows, no sample arrays) keeps the
+    # upstream analysis from running twice and bounds recomputation after a
+    # lost executor.
+    base = cut_lineage(base.repartition(*kc))
+
+    cells = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in within], F.col(rr).alias("_rr"))))
+    tails = base.groupBy(*kc).agg(cells.alias("_cells")).withColumn(
+        "_all", F.flatten(F.transform("_cells", lambda c: c["_rr"]))
+    ).withColumn("_tail", _last("_all", L)).drop("_cells", "_all")
+    wk = Window.partitionBy(*subj).orderBy(*chunk)
+    tails = (
+        tails.withColumn("_carry_all", F.flatten(F.collect_list("_tail").over(wk.rowsBetween(-L, -1))))
+        .withColumn("_carry", _last("_carry_all", L))
+        .withColumn("_end_all", F.concat("_carry", "_tail"))
+        .withColumn("_end", _last("_end_all", L))
+        .withColumn("_end_hrv", rmssd("_end"))
+        .withColumn("_prev_in", F.lag("_end_hrv", 1, 0.0).over(wk))
+        .select(*kc, "_carry", "_prev_in")
+    )
+
+    wc = Window.partitionBy(*kc).orderBy(*within)
+    run_c = wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    f = _join_null_safe(base, tails, kc)
+    f = f.withColumn("_local", F.flatten(F.collect_list(rr).over(wc.rowsBetween(-(L - 1), 0))))
+    f = f.withColumn("_hist_all", F.concat("_carry", "_local")).withColumn(
+        "history", F.when(F.col("_is_ok"), _last("_hist_all", L))
+    ).drop("_local", "_hist_all", "_carry")
+    f = f.withColumn("hrv_samples", F.when(F.col("_is_ok"), rmssd("history")))
+    prev = F.when(F.row_number().over(wc) == 1, F.col("_prev_in")).otherwise(
+        F.lag("hrv_samples", 1).over(wc)
+    )
+    f = f.withColumn("_step", F.when(F.col("hrv_samples") < F.lit(HRV_DROP_RATIO) * prev, 1)
+                     .otherwise(-1))
+    f = f.withColumn("_p", F.sum("_step").over(run_c))
+    f = f.withColumn("_m", F.min("_p").over(run_c))
+
+    ends = f.groupBy(*kc).agg(F.max_by(F.struct("_p", "_m"), F.struct(*within)).alias("_e"))
+    run_k = wk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = (
+        ends.select(*kc, (F.lit(1) + F.col("_e._p") - F.col("_e._m")).alias("_a"),
+                    F.col("_e._p").alias("_b"))
+        .withColumn("_q", F.sum("_b").over(run_k))
+        .withColumn("_g", F.max(F.col("_a") - F.col("_q")).over(run_k))
+        .withColumn("_out", F.col("_q") + F.greatest(F.lit(0), F.col("_g")))
+        .withColumn("_c_in", F.lag("_out", 1, 0).over(wk))
+        .select(*kc, "_c_in")
+    )
+    f = _join_null_safe(f, ends, kc)
+    counter = F.greatest(F.col("_c_in") + F.col("_p"), F.lit(1) + F.col("_p") - F.col("_m"))
+    f = f.withColumn("counter", F.when(F.col("_is_ok"), counter.cast("int")))
+    f = f.withColumn("hrv_ms", F.col("hrv_samples") * F.lit(MS_PER_SAMPLE))
+    f = f.withColumn("stress", stress_from_counter(F.col("counter")))
+    return f.drop("_prev_in", "_step", "_p", "_m", "_c_in", "_is_ok")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import BP_TOPIC, ECG_TOPIC, RISK_FLAGS
 from ..operators.features import analyze_frames
-from ..operators.variability import add_variability
+from ..operators.variability import add_variability_chunked
 from ..sources.messages import decoded, dedupe
 from .messages import messages
 
@@ -22,6 +22,10 @@ from .messages import messages
 # bucket.
 PAIR_BUCKET_SECONDS = 5
 
+# Offsets per chunk of a sender's history: the unit of parallel work when one
+# sender holds a large share of all messages.
+OFFSET_BLOCK = 1 << 12
+
 
 def message_order() -> list[str]:
     """A sender's frames are ordered by partition, then offset."""
@@ -38,7 +42,10 @@ def ecg_results(msgs: DataFrame) -> DataFrame:
     """Status, HR, HRV, stress and risk for every distinct ECG message."""
     frames = analysed_ecg(msgs).drop("samples", "z", "extrema", "value")
     ok = F.col("status") == "ok"
-    scored = add_variability(frames, ["subject_key"], message_order(), ok)
+    frames = frames.withColumn("_block", F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)))
+    scored = add_variability_chunked(
+        frames, ["subject_key"], ["partition", "_block"], ["offset"], ok
+    ).drop("_block")
     return scored.withColumn("hr", F.when(ok, F.col("hr")))
 
 

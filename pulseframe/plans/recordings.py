@@ -19,7 +19,7 @@ from ..operators.features import analyze_frames
 from ..functions.parsing import parse_decimal, second_field
 from ..operators.framing import frame_by_count as cut_frames
 from ..operators.framing import frame_number
-from ..operators.variability import add_variability
+from ..operators.variability import add_variability_chunked
 from ..sources.abp_csv import pressure_frames
 from ..sources.ecg_csv import HEADER_LINES, LINE_COLUMNS
 from ..tables import read_table
@@ -81,10 +81,15 @@ def analyze(ecg: DataFrame, abp: DataFrame) -> DataFrame:
         "has_abp", F.coalesce("has_abp", F.lit(False))
     )
     ok = F.col("status") == "ok"
-    scored = add_variability(paired, ["subject_id"], subject_order(), ok)
+    scored = subject_history(paired, ok)
     return scored.withColumn("hr", F.when(ok, F.col("hr")))
 
 
+def subject_history(frames: DataFrame, ok) -> DataFrame:
+    """RR history, HRV and stress per subject, in chunks of one recording each."""
+    return add_variability_chunked(frames, ["subject_id"], ["recording"], ["frame_no"], ok)
+
+
 def results(analysis: DataFrame) -> DataFrame:
     return analysis.select(*RESULT_COLUMNS)
 
@@ -241,7 +246,7 @@ def heart_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ok_history(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = frame_analysis(ecg_lines(spark, data_dir)).where(F.col("status") == "ok")
     frames = frames.select("subject_id", "recording", "frame_no", "rr")
-    return add_variability(frames, ["subject_id"], subject_order(), F.lit(True))
+    return subject_history(frames, F.lit(True))
 
 
 def rr_history(spark: SparkSession, data_dir: str) -> DataFrame:

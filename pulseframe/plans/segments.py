@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.features import analyze_frames
-from ..operators.variability import add_variability
+from ..operators.variability import add_variability_chunked
 from ..sources.ecg_csv import parse_ecg_lines
 from ..tables import read_table
 from . import recordings as R
@@ -59,7 +59,9 @@ def analyze_segment_table(segments: DataFrame, lines: DataFrame) -> DataFrame:
         "status", F.when(bad_range, "bad_range").otherwise(F.col("status"))
     ).drop("x", "z", "extrema")
     ok = F.col("status") == "ok"
-    scored = add_variability(analysed, ["subject_id"], ["file_name", "start_sample", "segment_id"], ok)
+    scored = add_variability_chunked(
+        analysed, ["subject_id"], ["file_name"], ["start_sample", "segment_id"], ok
+    )
     return scored.select(
         "segment_id", "subject_id", "n_samples", "status",
         F.when(ok, F.col("hr")).alias("hr"), "hrv_samples", "stress",

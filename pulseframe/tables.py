@@ -8,6 +8,7 @@ pruning and filter pushdown reach the scan.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that all "
-            "executors share before running streaming or checkpointed jobs"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that all "
+                "executors share before running streaming or checkpointed jobs"
+            )
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is shared by all of its executor threads.
+        base = tempfile.mkdtemp(prefix="pulseframe-")
+        spark.conf.set("spark.checkpoint.dir", base)
     return os.path.join(base, "pulseframe", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 

@@ -48,7 +48,7 @@ def step_by_step(frames):
     """Expected history, HRV and counter by walking each subject's frames in order."""
     out = {}
     by_subject = {}
-    for f in sorted(frames, key=lambda r: (r[0], r[1])):
+    for f in sorted(frames, key=lambda r: (r[0] is None, r[0] or 0, r[1])):
         by_subject.setdefault(f[0], []).append(f)
     for subject, rows in by_subject.items():
         history, prev, counter = [], 0.0, 0
@@ -98,3 +98,31 @@ def test_hrv_worked_value(spark):
     assert row.hrv_samples == pytest.approx(28.284271, abs=1e-6)
     assert row.hrv_ms == pytest.approx(2 * 28.284271, abs=1e-5)
     assert row.stress == 0.1
+
+
+def test_chunked_windows_equal_step_by_step(spark):
+    from pulseframe.operators.variability import add_variability_chunked
+
+    rng = random.Random(11)
+    frames = []
+    for subject in [None, 1, 2, 3, 4]:
+        order = 0
+        for chunk in range(rng.randint(1, 12)):
+            for _ in range(rng.randint(1, 9)):
+                ok = rng.random() > 0.25
+                rr = [rng.randint(200, 900) for _ in range(rng.randint(2, 6))]
+                frames.append((subject, order, chunk, ok, rr))
+                order += 1
+    df = spark.createDataFrame(frames, "subject int, ord int, chunk int, ok boolean, rr array<int>")
+    # A null subject key is one subject of its own.
+    got = add_variability_chunked(df, ["subject"], ["chunk"], ["ord"], F.col("ok")).collect()
+    want = step_by_step([(s, o, ok, rr) for s, o, _, ok, rr in frames])
+    assert len(got) == len(frames)
+    for r in got:
+        history, hrv, counter = want[(r.subject, r.ord)]
+        assert r.history == history
+        assert r.counter == counter, (r.subject, r.ord)
+        if hrv is None:
+            assert r.hrv_samples is None
+        else:
+            assert r.hrv_samples == pytest.approx(hrv, rel=1e-12)
