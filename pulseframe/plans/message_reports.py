@@ -12,13 +12,24 @@ from pyspark.sql import functions as F
 
 from ..config import MS_PER_SAMPLE
 from ..operators.episodes import label_runs
-from .message_results import message_order, message_results, messages, analysed_ecg
+from .message_results import (
+    OFFSET_BLOCK, analysed_ecg, message_order, message_results, messages,
+)
 
 
 def _ok():
     return F.col("status") == "ok"
 
 
+def block_of_offset():
+    """Offset block of a message: with the partition, the chunk unit of a sender's order."""
+    return F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)).alias("_block")
+
+
+def blocked_order() -> list[str]:
+    return ["partition", "_block", "offset"]
+
+
 def hr_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean HR per sender over five-minute windows sliding by one minute."""
     res = message_results(spark, data_dir).where(_ok())
@@ -49,9 +60,9 @@ def tachycardia_episodes(spark: SparkSession, data_dir: str, above: float = 100.
                          min_frames: int = 3) -> DataFrame:
     """Runs of at least ``min_frames`` consecutive usable frames with HR above ``above``."""
     ok = message_results(spark, data_dir).where(_ok()).select(
-        "subject_key", "partition", "offset", "timestamp", "hr"
+        "subject_key", "partition", "offset", "timestamp", "hr", block_of_offset()
     )
-    runs = label_runs(ok, ["subject_key"], message_order(), F.col("hr") > above)
+    runs = label_runs(ok, ["subject_key"], blocked_order(), F.col("hr") > above, chunk=2)
     eps = runs.groupBy("subject_key", "run_id").agg(
         F.min(F.struct("partition", "offset", "timestamp")).alias("first"),
         F.max(F.struct("partition", "offset", "timestamp")).alias("last"),
@@ -74,10 +85,10 @@ def sustained_risk_alerts(spark: SparkSession, data_dir: str, level: float = 0.5
                           length: int = 3) -> DataFrame:
     """An alert at the ``length``-th consecutive usable frame with risk at or above ``level``."""
     ok = message_results(spark, data_dir).where(_ok()).select(
-        "subject_key", "partition", "offset", "timestamp", "risk"
+        "subject_key", "partition", "offset", "timestamp", "risk", block_of_offset()
     )
     order = message_order()
-    runs = label_runs(ok, ["subject_key"], order, F.col("risk") >= level)
+    runs = label_runs(ok, ["subject_key"], blocked_order(), F.col("risk") >= level, chunk=2)
     w = Window.partitionBy("subject_key", "run_id").orderBy(*order)
     ranked = runs.withColumn("_pos", F.row_number().over(w)).withColumn(
         "mean_risk", F.avg("risk").over(w.rowsBetween(-(length - 1), 0))

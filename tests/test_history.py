@@ -126,3 +126,33 @@ def test_chunked_windows_equal_step_by_step(spark):
             assert r.hrv_samples is None
         else:
             assert r.hrv_samples == pytest.approx(hrv, rel=1e-12)
+
+
+def test_runs_match_a_plain_scan(spark):
+    from pulseframe.operators.episodes import label_runs
+
+    rng = random.Random(3)
+    rows = []
+    for key in [None, 1, 2]:
+        order = 0
+        for chunk in range(rng.randint(1, 6)):
+            for _ in range(rng.randint(1, 12)):
+                rows.append((key, chunk, order, rng.random() > 0.4))
+                order += 1
+    df = spark.createDataFrame(rows, "k int, c int, o int, hit boolean")
+    got = label_runs(df, ["k"], ["c", "o"], F.col("hit")).collect()
+    groups = {}
+    for r in got:
+        groups.setdefault((r.k, r.run_id), []).append(r.o)
+    want = []
+    for key in [None, 1, 2]:
+        current = []
+        for _, _, o, hit in sorted((r for r in rows if r[0] == key), key=lambda r: r[2]):
+            if hit:
+                current.append(o)
+            elif current:
+                want.append(current)
+                current = []
+        if current:
+            want.append(current)
+    assert sorted(sorted(v) for v in groups.values()) == sorted(want)
