@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ..config import MS_PER_SAMPLE
 from ..operators.episodes import label_runs
+from ..operators.ordering import join_null_safe
+from ..tables import cut_lineage
 from .message_results import (
     OFFSET_BLOCK, analysed_ecg, message_order, message_results, messages,
 )
@@ -42,12 +44,40 @@ def sender_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 60) -
     """Sessions of each sender's messages, split by silences longer than ``gap_seconds``."""
     res = message_results(spark, data_dir).select("subject_key", "partition", "offset",
                                                    "timestamp", "status", "hr")
-    w = Window.partitionBy("subject_key").orderBy("timestamp", "partition", "offset")
-    gap = F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(w))
-    starts = res.withColumn(
+    return sessions(res, gap_seconds)
+
+
+def sessions(res: DataFrame, gap_seconds: int) -> DataFrame:
+    """Split each sender's messages, in time order, at gaps over ``gap_seconds``.
+
+    The work is chunked by hour: each (sender, hour) finds its gaps in
+    parallel, a window over one row per hour supplies the previous hour's
+    last capture time and the number of sessions started before, so a busy
+    sender is not one task.
+    """
+    kc = ["subject_key", "_hour"]
+    rows = cut_lineage(res.withColumn("_hour", F.date_trunc("hour", "timestamp")).repartition(*kc))
+    wc = Window.partitionBy(*kc).orderBy("timestamp", "partition", "offset")
+    gap = F.unix_micros("timestamp") - F.unix_micros(
+        F.coalesce(F.lag("timestamp").over(wc), F.col("_prev_last"))
+    )
+    hours = rows.groupBy(*kc).agg(F.max("timestamp").alias("_last"))
+    wk = Window.partitionBy("subject_key").orderBy("_hour")
+    hours = hours.withColumn("_prev_last", F.lag("_last").over(wk)).select(*kc, "_prev_last")
+    flagged = join_null_safe(rows, hours, kc).withColumn(
         "_new", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
-    ).withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return starts.groupBy("subject_key", "_session").agg(
+    )
+    flagged = cut_lineage(flagged)
+    starts = flagged.groupBy(*kc).agg(F.sum("_new").alias("_k"))
+    starts = starts.withColumn(
+        "_before", F.coalesce(F.sum("_k").over(wk.rowsBetween(Window.unboundedPreceding, -1)),
+                              F.lit(0))
+    ).select(*kc, "_before")
+    numbered = join_null_safe(flagged, starts, kc).withColumn(
+        "_session", F.col("_before") + F.sum("_new").over(
+            wc.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return numbered.groupBy("subject_key", "_session").agg(
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
         F.count(F.lit(1)).alias("messages"),

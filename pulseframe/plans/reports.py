@@ -10,7 +10,8 @@ from ..operators.episodes import label_runs
 from ..sources.abp_csv import pressure_lines
 from ..sources.ecg_csv import HEADER_LINES, LINE_COLUMNS
 from ..functions.parsing import parse_decimal, recording_of, second_field
-from ..tables import read_table
+from ..operators.ordering import join_null_safe
+from ..tables import cut_lineage, read_table
 from . import recordings as R
 
 def _is_ok():
@@ -182,15 +183,43 @@ def hr_anomalies(spark: SparkSession, data_dir: str, lookback: int = 60, min_ref
     ok = R.analyze_recordings(spark, data_dir).where(_is_ok()).select(
         "subject_id", "recording", "frame_no", "hr"
     )
-    w = Window.partitionBy("subject_id").orderBy(*R.subject_order()).rowsBetween(-lookback, -1)
-    ref = (
-        ok.withColumn("_n", F.count("hr").over(w))
-        .withColumn("ref_mean", F.avg("hr").over(w))
-        .withColumn("ref_sd", F.stddev_samp("hr").over(w))
-    )
+    return hr_departures(ok, lookback, min_ref, limit_sd)
+
+
+def hr_departures(ok: DataFrame, lookback: int, min_ref: int, limit_sd: float) -> DataFrame:
+    """Compare each frame's HR with the up to ``lookback`` frames before it in its subject.
+
+    The reference frames can lie in earlier recordings.  Each recording
+    contributes the tail of its HR values, a window over one row per
+    recording carries the last ``lookback`` values into the next, and the
+    per-frame comparison runs per recording, so a busy subject is split.
+    """
+    kc = ["subject_id", "recording"]
+    rows = cut_lineage(ok.repartition(*kc))
+    tails = rows.groupBy(*kc).agg(
+        F.array_sort(F.collect_list(F.struct("frame_no", "hr"))).alias("_cells")
+    ).withColumn("_all", F.transform("_cells", lambda c: c["hr"]))
+    tails = tails.withColumn("_tail", _last_values("_all", lookback)).select(*kc, "_tail")
+    wk = Window.partitionBy("subject_id").orderBy("recording")
+    carry = tails.withColumn(
+        "_carry_all", F.flatten(F.collect_list("_tail").over(wk.rowsBetween(-lookback, -1)))
+    ).withColumn("_carry", _last_values("_carry_all", lookback)).select(*kc, "_carry")
+    wc = Window.partitionBy(*kc).orderBy("frame_no").rowsBetween(-lookback, -1)
+    framed = join_null_safe(rows, carry, kc).withColumn(
+        "_ref_all", F.concat("_carry", F.collect_list("hr").over(wc))
+    ).withColumn("_ref", _last_values("_ref_all", lookback))
+    n = F.size("_ref")
+    mean = F.try_divide(F.aggregate("_ref", F.lit(0.0), lambda a, v: a + v), n)
+    framed = framed.withColumn("_n", n).withColumn("ref_mean", mean)
+    var = F.try_divide(
+        F.aggregate("_ref", F.lit(0.0),
+                    lambda a, v: a + (v - F.col("ref_mean")) * (v - F.col("ref_mean"))),
+        n - 1,
+    )
+    framed = framed.withColumn("ref_sd", F.sqrt(var))
     z = (F.col("hr") - F.col("ref_mean")) / F.col("ref_sd")
     return (
-        ref.where(
+        framed.where(
             (F.col("_n") >= min_ref)
             & (F.col("ref_sd") > 0)
             & (F.abs(F.col("hr") - F.col("ref_mean")) > F.lit(limit_sd) * F.col("ref_sd"))
@@ -199,6 +228,10 @@ def hr_anomalies(spark: SparkSession, data_dir: str, lookback: int = 60, min_ref
     )
 
 
+def _last_values(arr: str, n: int):
+    return F.slice(arr, F.greatest(F.lit(1), F.size(arr) - (n - 1)), n)
+
+
 def beat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per detected R peak with its recording position and gap to the previous beat.
 

@@ -156,3 +156,65 @@ def test_runs_match_a_plain_scan(spark):
         if current:
             want.append(current)
     assert sorted(sorted(v) for v in groups.values()) == sorted(want)
+
+
+def test_hr_departures_match_a_plain_scan(spark):
+    import statistics
+
+    from pulseframe.plans.reports import hr_departures
+
+    rng = random.Random(5)
+    rows = []
+    for subject in range(3):
+        for rec in range(rng.randint(1, 8)):
+            for frame in range(rng.randint(1, 30)):
+                hr = rng.gauss(70, 5) if rng.random() > 0.05 else rng.gauss(150, 5)
+                rows.append((subject, f"{subject}/r{rec:02d}", frame, hr))
+    df = spark.createDataFrame(rows, "subject_id long, recording string, frame_no long, hr double")
+    got = {(r.recording, r.frame_no): r for r in hr_departures(df, 60, 20, 3.0).collect()}
+    want = {}
+    for subject in range(3):
+        seq = sorted((r for r in rows if r[0] == subject), key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(seq):
+            ref = [x[3] for x in seq[max(0, i - 60):i]]
+            if len(ref) < 20:
+                continue
+            mean, sd = statistics.fmean(ref), statistics.stdev(ref)
+            if sd > 0 and abs(r[3] - mean) > 3 * sd:
+                want[(r[1], r[2])] = (mean, sd)
+    assert set(got) == set(want)
+    for k, (mean, sd) in want.items():
+        assert got[k].ref_mean == pytest.approx(mean, rel=1e-9)
+        assert got[k].ref_sd == pytest.approx(sd, rel=1e-9)
+
+
+def test_sessions_match_a_plain_scan(spark):
+    import datetime
+
+    from pulseframe.plans.message_reports import sessions
+
+    rng = random.Random(9)
+    rows = []
+    start = datetime.datetime(2026, 3, 2, 10, 0, 0)
+    for key in [None, "a", "b"]:
+        t = start
+        for i in range(rng.randint(5, 80)):
+            t = t + datetime.timedelta(seconds=rng.choice([5, 5, 30, 60, 61, 900, 4000]))
+            rows.append((key, 0, i, t, "ok" if rng.random() > 0.3 else "no_peaks", 60.0 + i))
+    df = spark.createDataFrame(
+        rows, "subject_key string, partition int, offset long, timestamp timestamp, status string, hr double")
+    got = sorted((r.subject_key or "", r.first_ts, r.last_ts, r.messages, r.ok_frames)
+                 for r in sessions(df, 60).collect())
+    want = []
+    for key in [None, "a", "b"]:
+        seq = sorted((r for r in rows if r[0] == key), key=lambda r: r[3])
+        current = []
+        for r in seq:
+            if current and (r[3] - current[-1][3]).total_seconds() > 60:
+                want.append(current)
+                current = []
+            current.append(r)
+        want.append(current)
+    want = sorted((s[0][0] or "", s[0][3], s[-1][3], len(s), sum(x[4] == "ok" for x in s))
+                  for s in want)
+    assert got == want
