@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..config import RISK_FLAGS
 from ..sources.messages import MESSAGE_SCHEMA
 from ..tables import work_dir
-from . import pipeline as P
+from . import stages as P
 
 MESSAGE_FILES = "vital_messages.parquet"
 
@@ -176,7 +176,7 @@ def stream_hr_minute_windows(spark: SparkSession, data_dir: str,
         F.max(F.when(ok, F.col("hr"))).alias("max_hr"),
     ).select("subject_key", F.col("window.start").alias("window_start"), "messages", "ok_frames",
              "mean_hr", "min_hr", "max_hr")
-    return spark.read.parquet(P.run_to_parquet(agg, "hr-minutes"))
+    return P.run_to_upserts(agg, "hr-minutes", ["subject_key", "window_start"])
 
 
 def latest_vitals_per_sender(spark: SparkSession, data_dir: str) -> DataFrame:

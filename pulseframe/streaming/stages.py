@@ -81,6 +81,34 @@ def run_to_parquet(df: DataFrame, purpose: str, mode: str = "append",
     return sink
 
 
+def run_to_upserts(df: DataFrame, purpose: str, keys: list[str], mode: str = "update") -> DataFrame:
+    """Run a streaming aggregate in update mode into a keyed table; return its latest rows.
+
+    Each micro-batch writes the rows it changed under its batch id
+    (overwriting on replay); the returned view keeps the newest version of
+    each key.  Unlike append mode, groups still open when the input ends are
+    written too.
+    """
+    spark = df.sparkSession
+    base = work_dir(spark, purpose)
+    target = f"{base}/data"
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")) \
+            .write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    query = (
+        df.writeStream.outputMode(mode).foreachBatch(upsert)
+        .option("checkpointLocation", f"{base}/checkpoint")
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    written = spark.read.parquet(target).drop("batch")
+    values = [c for c in written.columns if c not in keys and c != "_batch"]
+    latest = written.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def bp_pressure(msgs: DataFrame) -> DataFrame:
     """Systolic and diastolic pressure of each decodable BP message with a key."""
     bp = decoded(msgs.where(F.col("topic") == BP_TOPIC)).where(F.col("key").isNotNull())

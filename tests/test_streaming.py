@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulseframe.plans.message_results import ecg_results
 from pulseframe.sources.messages import MESSAGE_SCHEMA
-from pulseframe.streaming import pipeline as P
+from pulseframe.streaming import stages as P
 
 COLUMNS = ["subject_key", "partition", "offset", "status", "hr", "hrv_samples", "counter", "stress", "risk"]
 
