@@ -124,10 +124,12 @@ def bp_pressure(msgs: DataFrame) -> DataFrame:
 
 
 def pressure_candidates(msgs: DataFrame, window_seconds: float = 2.5) -> DataFrame:
-    """ECG messages left-joined to the same sender's BP messages within the time window.
+    """Candidate BP partners of each ECG message: the same sender within the time window.
 
-    A stream-stream interval join: both sides carry the watermark, so state
-    for old messages is dropped once no partner can arrive any more.
+    A stream-stream interval join (inner, so a pair is written as soon as
+    both messages are seen; both sides carry the watermark, which bounds the
+    join state), plus every ECG message once with no partner, so a message
+    whose partner never comes is not held back until the watermark passes.
     """
     ecg = msgs.where(F.col("topic") == ECG_TOPIC).select(
         "key", "partition", "offset", "timestamp"
@@ -139,7 +141,16 @@ def pressure_candidates(msgs: DataFrame, window_seconds: float = 2.5) -> DataFra
         & (F.col("bp_ts") >= F.col("timestamp") - span)
         & (F.col("bp_ts") <= F.col("timestamp") + span)
     )
-    return ecg.join(bp, cond, "leftOuter")
+    pairs = ecg.join(bp, cond, "inner").drop("bp_key")
+    alone = ecg.select(
+        "key", "partition", "offset", "timestamp",
+        F.lit(None).cast("int").alias("bp_partition"),
+        F.lit(None).cast("bigint").alias("bp_offset"),
+        F.lit(None).cast("timestamp").alias("bp_ts"),
+        F.lit(None).cast("double").alias("systolic"),
+        F.lit(None).cast("double").alias("diastolic"),
+    )
+    return pairs.unionByName(alone)
 
 
 def nearest_partner(candidates: DataFrame) -> DataFrame:
