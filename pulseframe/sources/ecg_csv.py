@@ -26,8 +26,7 @@ def lines_from_text_files(spark: SparkSession, root: str, folder: str = "ecg") -
     return stays part of its line, as in the landing table.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .text(f"{root.rstrip('/')}/{folder}/*/*.csv")
+        spark.read.text(f"{root.rstrip('/')}/{folder}/*/*.csv", wholetext=True)
         .select(F.input_file_name().alias("path"), F.col("value").alias("text"))
     )
     rel = F.regexp_extract("path", rf"({folder}/[^/]+/[^/]+)$", 1)
