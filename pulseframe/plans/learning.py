@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import RISK_FLAGS
 from ..functions.parsing import recording_of
-from ..tables import read_table
+from ..tables import persist, read_table
 from . import recordings as R
 
 
@@ -138,7 +138,8 @@ def fit_logistic(examples: DataFrame, label: str, features: list[str], l2: float
 
 
 def fit_risk_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fit_naive_bayes(_examples(spark, data_dir))
+    """Fitted naive Bayes weights of the risk flags, stored as a table."""
+    return persist(fit_naive_bayes(_examples(spark, data_dir)), "risk-weights")
 
 
 def score_naive_bayes_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..config import MS_PER_SAMPLE
 from ..operators.episodes import label_runs
 from ..operators.ordering import join_null_safe
-from ..tables import cut_lineage
+from ..tables import cut_lineage, persist, work_dir
 from .message_results import (
     OFFSET_BLOCK, analysed_ecg, message_order, message_results, messages,
 )
@@ -123,9 +123,16 @@ def sustained_risk_alerts(spark: SparkSession, data_dir: str, level: float = 0.5
     ranked = runs.withColumn("_pos", F.row_number().over(w)).withColumn(
         "mean_risk", F.avg("risk").over(w.rowsBetween(-(length - 1), 0))
     )
-    return ranked.where(F.col("_pos") == length).select(
+    alerts = persist(ranked.where(F.col("_pos") == length).select(
         "subject_key", "partition", "offset", "timestamp", "mean_risk"
-    )
+    ), "risk-alerts")
+    publish(alert_messages(alerts), work_dir(spark, "risk-alert-messages"))
+    return alerts
+
+
+def publish(msgs: DataFrame, path: str) -> None:
+    """Write keyed messages to a message sink folder (``key``, ``value`` columns)."""
+    msgs.select("key", "value").write.mode("append").parquet(path)
 
 
 def alert_messages(alerts: DataFrame) -> DataFrame:

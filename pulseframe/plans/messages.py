@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..config import BP_TOPIC, ECG_TOPIC, FRAME_LEN, NOMINAL_SAMPLES
 from ..operators.framing import fit_frame_length as fit_length
 from ..sources.messages import MESSAGE_KEY, decoded, dedupe, read_message_table
-from ..tables import read_table, table_path
+from ..tables import cut_lineage, persist, read_table, table_path
 
 # Offsets per block when finding late messages; a block is the unit of
 # parallel work inside one topic partition.
@@ -79,11 +79,13 @@ def decode_json_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (
+    """Messages that cannot yield a usable frame, with the reason, stored in their own table."""
+    bad = (
         decoded(dedupe(messages(spark, data_dir)))
         .where(F.col("reason").isNotNull())
         .select("topic", "partition", "offset", "key", "timestamp", "reason", "value")
     )
+    return persist(bad, "quarantine")
 
 
 def flag_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,13 +100,15 @@ def resolve_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = dedupe(messages(spark, data_dir).select(*MESSAGE_KEY, "key"))
     subjects = read_table(spark, data_dir, "subjects", "subject_id", "subject_key")
     joined = msgs.join(subjects, msgs["key"] == subjects["subject_key"], "left")
-    return joined.select(
+    resolved = cut_lineage(joined.select(
         "topic", "partition", "offset", "key", "subject_id",
         F.when(F.col("key").isNull(), "no_key")
         .when(F.col("subject_id").isNull(), "unknown")
         .otherwise("known")
         .alias("match"),
-    )
+    ))
+    persist(resolved.where(F.col("match") != "known"), "unresolved-senders")
+    return resolved
 
 
 def fit_frame_length(spark: SparkSession, data_dir: str) -> DataFrame:

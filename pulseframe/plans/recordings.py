@@ -22,7 +22,7 @@ from ..operators.framing import frame_number
 from ..operators.variability import add_variability_chunked
 from ..sources.abp_csv import pressure_frames
 from ..sources.ecg_csv import HEADER_LINES, LINE_COLUMNS
-from ..tables import read_table
+from ..tables import persist, read_table
 
 RESULT_COLUMNS = (
     "subject_id", "recording", "frame_no", "status", "hr", "hrv_samples", "hrv_ms",
@@ -101,18 +101,27 @@ def analysis_of(spark: SparkSession, data_dir: str) -> DataFrame:
 # Jobs -------------------------------------------------------------------------
 
 
-def analyze_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploaded ECG and ABP files to one result row per 5-second frame."""
+def recording_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One result row per 5-second frame of the uploads (not stored)."""
     return results(analysis_of(spark, data_dir))
 
 
-def frame_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete 2,500-sample frames of every ECG upload."""
+def analyze_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded ECG and ABP files to one result row per 5-second frame, stored as a results table."""
+    return persist(recording_results(spark, data_dir), "recording-results")
+
+
+def frames_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return ecg_frames(ecg_lines(spark, data_dir)).select(
         "subject_id", "recording", "frame_no", "samples", "n_null"
     )
 
 
+def frame_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete 2,500-sample frames of every ECG upload, stored as a frames table."""
+    return persist(frames_of(spark, data_dir), "frames")
+
+
 def _clean_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-frame analysis of the frames whose samples are all present."""
     frames = ecg_frames(ecg_lines(spark, data_dir)).where(F.col("n_null") == 0)
@@ -217,10 +226,11 @@ def wave_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ecg_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_analysis(spark, data_dir).select(
+    """The twelve features of every clean frame, stored as a features table."""
+    return persist(_clean_analysis(spark, data_dir).select(
         "subject_id", "recording", "frame_no", "r_peaks", "hr", "baseline",
         "p_x", "q_x", "r_x", "s_x", "t_x", "p_y", "q_y", "r_y", "s_y", "t_y",
-    )
+    ), "features")
 
 
 def validate_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ..sources.abp_csv import pressure_lines
 from ..sources.ecg_csv import HEADER_LINES, LINE_COLUMNS
 from ..functions.parsing import parse_decimal, recording_of, second_field
 from ..operators.ordering import join_null_safe
-from ..tables import cut_lineage, read_table
+from ..tables import cut_lineage, read_table, work_dir
 from . import recordings as R
 
 def _is_ok():
@@ -24,7 +24,7 @@ def _ok_mean(col: str):
 
 def recording_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recording: frames, usable frames, mean HR and risk, top stress, mean pressures."""
-    res = R.analyze_recordings(spark, data_dir)
+    res = R.recording_results(spark, data_dir)
     return res.groupBy("subject_id", "recording").agg(
         F.count(F.lit(1)).alias("frames"),
         F.count_if(_is_ok()).alias("ok_frames"),
@@ -38,7 +38,7 @@ def recording_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subject_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject and recording day (from the file name): frames and HR, risk, stress over usable frames."""
-    res = R.analyze_recordings(spark, data_dir).withColumn(
+    res = R.recording_results(spark, data_dir).withColumn(
         "day",
         F.to_date(F.regexp_extract(F.element_at(F.split("recording", "/"), -1), r"^([^_]*)_", 1),
                   "yyyyMMdd"),
@@ -56,7 +56,7 @@ def subject_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stress_episodes(spark: SparkSession, data_dir: str, level: float = 0.5) -> DataFrame:
     """Maximal runs of consecutive usable frames with stress at or above ``level``."""
-    ok = R.analyze_recordings(spark, data_dir).where(_is_ok()).select(
+    ok = R.recording_results(spark, data_dir).where(_is_ok()).select(
         "subject_id", "recording", "frame_no", "stress"
     )
     order = R.subject_order()
@@ -88,7 +88,7 @@ def top_risk_subjects(spark: SparkSession, data_dir: str, k: int = 10,
     no task sorts all subjects.
     """
     per = (
-        R.analyze_recordings(spark, data_dir).where(_is_ok())
+        R.recording_results(spark, data_dir).where(_is_ok())
         .groupBy("subject_id")
         .agg(F.avg("risk").alias("mean_risk"), F.count(F.lit(1)).alias("ok_frames"))
         .where(F.col("ok_frames") >= min_frames)
@@ -107,7 +107,7 @@ def cohort_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     rollup works on subjects, not frames.
     """
     per_subject = (
-        R.analyze_recordings(spark, data_dir).where(_is_ok())
+        R.recording_results(spark, data_dir).where(_is_ok())
         .groupBy("subject_id")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -180,7 +180,7 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def hr_anomalies(spark: SparkSession, data_dir: str, lookback: int = 60, min_ref: int = 20,
                  limit_sd: float = 3.0) -> DataFrame:
     """Usable frames whose HR departs by more than ``limit_sd`` SDs from the preceding ones."""
-    ok = R.analyze_recordings(spark, data_dir).where(_is_ok()).select(
+    ok = R.recording_results(spark, data_dir).where(_is_ok()).select(
         "subject_id", "recording", "frame_no", "hr"
     )
     return hr_departures(ok, lookback, min_ref, limit_sd)
@@ -273,7 +273,7 @@ def hr_percentiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10
     ``percentile_approx`` keeps a mergeable quantile sketch per subject, so a
     subject with many frames is summarised map-side, not in one task.
     """
-    ok = R.analyze_recordings(spark, data_dir).where(_is_ok())
+    ok = R.recording_results(spark, data_dir).where(_is_ok())
     per = ok.groupBy("subject_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("hr", [0.05, 0.5, 0.95], accuracy).alias("q"),
@@ -289,7 +289,7 @@ def frame_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "frame_labels").distinct().withColumn(
         "recording", recording_of(F.col("file_name"))
     )
-    frames = R.frame_by_count(spark, data_dir).select(
+    frames = R.frames_of(spark, data_dir).select(
         "recording", "frame_no", F.lit(True).alias("_exists")
     )
     joined = labels.join(frames, ["recording", "frame_no"], "left")
@@ -326,7 +326,10 @@ def report_lines(res: DataFrame) -> DataFrame:
 
 
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_lines(R.analyze_recordings(spark, data_dir))
+    """Report lines of every analysed frame, also written as text files per subject."""
+    lines = cut_lineage(report_lines(R.recording_results(spark, data_dir)))
+    save_report(lines, work_dir(spark, "report"))
+    return lines
 
 
 def save_report(report: DataFrame, path: str) -> None:
@@ -352,7 +355,9 @@ def export_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = R.ecg_frames(R.ecg_lines(spark, data_dir)).where(F.col("n_null") == 0)
     from ..operators.features import analyze_frames
 
-    return trace_lines(analyze_frames(frames, malformed=F.lit(False)))
+    traces = cut_lineage(trace_lines(analyze_frames(frames, malformed=F.lit(False))))
+    save_traces(traces, work_dir(spark, "traces"))
+    return traces
 
 
 def save_traces(traces: DataFrame, path: str) -> None:

@@ -59,4 +59,4 @@ def _existing(spark: SparkSession, table: str) -> DataFrame | None:
 def refresh_recording_results(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Rebuild the stored results of the recordings in the input uploads."""
     table = table or work_dir(spark, "recording-results")
-    return refresh(spark, R.analyze_recordings(spark, data_dir), table)
+    return refresh(spark, R.recording_results(spark, data_dir), table)

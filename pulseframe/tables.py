@@ -58,3 +58,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(work_dir(spark, "checkpoints"))
     return df.checkpoint(eager=True)
+
+
+def persist(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the shared work area; read it back.
+
+    Jobs whose output is a stored table use this: the returned DataFrame is
+    the table as written.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
