@@ -103,3 +103,19 @@ def decoded(messages: DataFrame) -> DataFrame:
         .withColumn("n_samples", F.when(F.col("samples").isNotNull(), F.size("samples")))
         .withColumn("reason", malformed_reason(F.col("value"), F.col("samples")))
     )
+
+
+def write_kafka_stream(keyed: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str):
+    """Publish a streaming DataFrame of ``key``/``value`` text columns to a Kafka topic.
+
+    Needs the Spark Kafka connector on the classpath; the checkpoint makes
+    the sink resume after a restart.  Returns the running query.
+    """
+    return (
+        keyed.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
