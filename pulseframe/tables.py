@@ -48,16 +48,17 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+    """Write ``df`` to a table in the shared checkpoint folder and continue from it.
 
-    Used where a plan is consumed several times, so that a lost executor
-    recomputes from the checkpoint rather than from the raw scan.
+    Used where a plan is consumed several times: the upstream work runs once
+    (a reliable RDD checkpoint would compute it a second time to save it),
+    and a lost executor recomputes from the written table rather than from
+    the raw scan.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(work_dir(spark, "checkpoints"))
-    return df.checkpoint(eager=True)
+    path = work_dir(spark, "lineage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def persist(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
