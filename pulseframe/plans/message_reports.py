@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import MS_PER_SAMPLE
+from ..functions.timeparts import utc_hour
 from ..operators.episodes import label_runs
 from ..operators.ordering import join_null_safe
 from ..tables import cut_lineage, persist, work_dir
@@ -56,7 +57,7 @@ def sessions(res: DataFrame, gap_seconds: int) -> DataFrame:
     sender is not one task.
     """
     kc = ["subject_key", "_hour"]
-    rows = cut_lineage(res.withColumn("_hour", F.date_trunc("hour", "timestamp")).repartition(*kc))
+    rows = cut_lineage(res.withColumn("_hour", utc_hour(F.col("timestamp"))).repartition(*kc))
     wc = Window.partitionBy(*kc).orderBy("timestamp", "partition", "offset")
     gap = F.unix_micros("timestamp") - F.unix_micros(
         F.coalesce(F.lag("timestamp").over(wc), F.col("_prev_last"))
@@ -151,7 +152,7 @@ def hrv_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     mergeable sample standard deviation.
     """
     frames = analysed_ecg(messages(spark, data_dir)).where(_ok()).select(
-        "subject_key", F.date_trunc("hour", "timestamp").alias("hour"),
+        "subject_key", utc_hour(F.col("timestamp")).alias("hour"),
         F.transform("rr", lambda v: v.cast("double") * MS_PER_SAMPLE).alias("rr_ms"),
     )
     values = frames.select(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import BP_TOPIC, ECG_TOPIC, FRAME_LEN, NOMINAL_SAMPLES
+from ..functions.timeparts import utc_day, utc_hour
 from ..operators.framing import fit_frame_length as fit_length
 from ..sources.messages import MESSAGE_KEY, decoded, dedupe, read_message_table
 from ..tables import cut_lineage, persist, read_table, table_path
@@ -151,7 +152,7 @@ def bp_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     bp = decoded(dedupe(messages(spark, data_dir).where(F.col("topic") == BP_TOPIC)))
     frames = bp.where(F.col("key").isNotNull() & F.col("reason").isNull()).select(
         "key",
-        F.to_date("timestamp").alias("day"),
+        utc_day(F.col("timestamp")).alias("day"),
         F.array_max("samples").alias("systolic"),
         F.array_min("samples").alias("diastolic"),
     )
@@ -173,7 +174,7 @@ def distinct_senders_approx(spark: SparkSession, data_dir: str, lg_config_k: int
     """
     ecg = messages(spark, data_dir).where(
         (F.col("topic") == ECG_TOPIC) & F.col("key").isNotNull()
-    ).select(F.date_trunc("hour", "timestamp").alias("hour"), "key", "partition", "offset")
+    ).select(utc_hour(F.col("timestamp")).alias("hour"), "key", "partition", "offset")
     per_hour = ecg.groupBy("hour").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_config_k)).alias("senders")
     )

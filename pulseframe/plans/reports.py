@@ -246,7 +246,8 @@ def beat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy("recording").orderBy("frame_no")
     prev = per_frame.withColumn("_prev_no", F.lag("frame_no").over(w)).withColumn(
         "_prev_last",
-        F.when(F.lag("clean").over(w), F.element_at(F.lag("r_peaks").over(w), -1)),
+        F.when(F.lag("clean").over(w), F.get(F.lag("r_peaks").over(w),
+                                             F.size(F.lag("r_peaks").over(w)) - 1)),
     ).where("clean")
     beats = prev.select(
         "subject_id", "recording", "frame_no", "_prev_no", "_prev_last",
