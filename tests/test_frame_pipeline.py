@@ -85,3 +85,31 @@ def test_frames_match_reference(spark, data_root, folder):
             assert row.t_y == want["z"][want["t_x"]]
         else:
             assert row.p_x is None and row.t_x is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_beat_events_match_reference(spark, data_root, folder):
+    from pulseframe.plans.reports import beat_events
+
+    data_dir = os.path.join(data_root, folder)
+    frames = R.ecg_frames(R.ecg_lines(spark, data_dir)).collect()
+    peaks = {}
+    for f in frames:
+        ref = reference(f.samples)
+        peaks[(f.recording, f.frame_no)] = None if ref["status"] == "malformed" else ref["r_peaks"]
+    want = {}
+    for (rec, no), r in peaks.items():
+        if r is None:
+            continue
+        for i, pos in enumerate(r):
+            sample_no = no * 2500 + pos
+            gap = None
+            if i > 0:
+                gap = 2.0 * (pos - r[i - 1])
+            else:
+                before = peaks.get((rec, no - 1))
+                if before:
+                    gap = 2.0 * (sample_no - ((no - 1) * 2500 + before[-1]))
+            want[(rec, sample_no)] = gap
+    got = {(r.recording, r.sample_no): r.rr_prev_ms for r in beat_events(spark, data_dir).collect()}
+    assert got == want
