@@ -11,7 +11,7 @@ from pulseframe.functions.bandpass import condition_matrix
 from pulseframe.plans import recordings as R
 
 
-def reference(samples):
+def walk_through(samples):
     """Status, peaks, landmarks, HR and baseline of one frame, written out step by step."""
     if any(v is None for v in samples):
         return {"status": "malformed"}
@@ -58,7 +58,7 @@ def reference(samples):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_frames_match_reference(spark, data_root, folder):
+def test_frames_match_walk_through(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     frames = R.ecg_frames(R.ecg_lines(spark, data_dir))
     got = R.frame_analysis(R.ecg_lines(spark, data_dir)).select(
@@ -68,7 +68,7 @@ def test_frames_match_reference(spark, data_root, folder):
     samples = {(r.recording, r.frame_no): r.samples for r in frames.collect()}
     assert len(got) == len(samples)
     for row in got:
-        want = reference(samples[(row.recording, row.frame_no)])
+        want = walk_through(samples[(row.recording, row.frame_no)])
         assert row.status == want["status"], (row.recording, row.frame_no)
         if want["status"] == "malformed":
             continue
@@ -88,14 +88,14 @@ def test_frames_match_reference(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_beat_events_match_reference(spark, data_root, folder):
+def test_beat_events_match_walk_through(spark, data_root, folder):
     from pulseframe.plans.reports import beat_events
 
     data_dir = os.path.join(data_root, folder)
     frames = R.ecg_frames(R.ecg_lines(spark, data_dir)).collect()
     peaks = {}
     for f in frames:
-        ref = reference(f.samples)
+        ref = walk_through(f.samples)
         peaks[(f.recording, f.frame_no)] = None if ref["status"] == "malformed" else ref["r_peaks"]
     want = {}
     for (rec, no), r in peaks.items():

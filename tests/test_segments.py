@@ -6,7 +6,7 @@ import pytest
 
 from pulseframe.plans import recordings as R
 from pulseframe.plans.segments import analyze_segments
-from test_frame_pipeline import reference
+from test_frame_pipeline import walk_through
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -26,7 +26,7 @@ def test_segment_status_and_rate(spark, data_root, folder):
         if s.end_sample <= s.start_sample or not all(present):
             assert row.status == "bad_range"
             continue
-        want = reference([samples[(s.file_name, p)] for p in positions])
+        want = walk_through([samples[(s.file_name, p)] for p in positions])
         assert row.status == want["status"], s.segment_id
         if want["status"] == "ok":
             assert row.hr == pytest.approx(want["hr"], rel=1e-12)
