@@ -214,3 +214,25 @@ def latest_vitals_per_sender(spark: SparkSession, data_dir: str) -> DataFrame:
         "subject_key", "o.partition", "o.offset", "o.timestamp", "o.hr", "o.stress", "o.risk",
         "last_seen",
     )
+
+
+def start_kafka_results(spark: SparkSession, bootstrap_servers: str, topics: str,
+                        results_topic: str, checkpoint: str, delay: str = P.DEFAULT_DELAY):
+    """Run the per-message analysis on Kafka topics and publish results to a Kafka topic.
+
+    The deployed form of ``publish_results``: messages are read from
+    ``topics`` (ECG and BP frames), each ECG message's status, HR, HRV,
+    stress and risk go to ``results_topic`` keyed by the sender.  Needs the
+    Spark Kafka connector; returns the running query.
+    """
+    from ..sources.messages import read_kafka_stream, write_kafka_stream
+
+    msgs = P.distinct_messages(read_kafka_stream(spark, bootstrap_servers, topics), delay)
+    results = P.with_state(P.analysed_messages(msgs)).select(
+        F.col("subject_key").alias("key"),
+        F.to_json(
+            F.struct("partition", "offset", "status", "hr", "hrv_ms", "stress", "risk"),
+            {"ignoreNullFields": "false"},
+        ).alias("value"),
+    )
+    return write_kafka_stream(results, bootstrap_servers, results_topic, checkpoint)
