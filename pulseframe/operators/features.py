@@ -18,13 +18,6 @@ from ..functions.risk import heart_risk, risk_flags
 
 LANDMARKS = ("p", "q", "r", "s", "t")
 
-FEATURE_COLUMNS = (
-    "r_peaks", "hr", "baseline",
-    "p_x", "q_x", "r_x", "s_x", "t_x",
-    "p_y", "q_y", "r_y", "s_y", "t_y",
-)
-
-
 def conditioned(frames: DataFrame, samples: str = "samples", usable: Column | None = None) -> DataFrame:
     """Add ``z``, the normalised, filtered and re-normalised frame.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import BP_TOPIC, ECG_TOPIC, RISK_FLAGS
+from ..config import BP_TOPIC, ECG_TOPIC
 from ..operators.features import analyze_frames
 from ..operators.variability import add_variability_chunked
 from ..sources.messages import decoded, dedupe
@@ -107,7 +107,3 @@ def stored_results(msgs: DataFrame) -> DataFrame:
 
 def message_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_results(messages(spark, data_dir))
-
-
-def risk_flag_columns() -> list[str]:
-    return list(RISK_FLAGS)

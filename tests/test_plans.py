@@ -1,6 +1,5 @@
 """Physical-plan properties the jobs rely on for scale."""
 
-
 from pulseframe.plans import recordings as R
 
 
