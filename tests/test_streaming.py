@@ -68,3 +68,25 @@ def test_stream_equals_batch_across_restart(spark, sf001):
                 assert got[col] == pytest.approx(want[col], rel=1e-12), col
             else:
                 assert got[col] == want[col], col
+
+
+def test_merged_results_keep_the_newest_write(spark):
+    import datetime
+
+    from pulseframe.streaming.jobs import merged_results
+
+    cols = ("subject_key string, partition int, offset long, timestamp timestamp, status string,"
+            " hr double, hrv_ms double, stress double, risk double, systolic double,"
+            " diastolic double, batch_id long")
+    t = datetime.datetime(2026, 3, 2, 10, 0, 0)
+    rows = [
+        ("a", 1, 10, t, "ok", 60.0, 30.0, 0.1, 0.2, 120.0, 80.0, 0),
+        ("a", 1, 11, t, "ok", 61.0, 31.0, 0.2, 0.2, 121.0, 81.0, 0),
+        # A replayed message rewritten by a later batch, with its final values.
+        ("a", 1, 11, t, "ok", 62.0, 32.0, 0.3, 0.4, 122.0, 82.0, 1),
+        (None, 2, 5, t, "no_peaks", None, None, None, None, None, None, 1),
+    ]
+    got = {(r.partition, r.offset): r for r in merged_results(spark.createDataFrame(rows, cols)).collect()}
+    assert len(got) == 3
+    assert got[(1, 11)].hr == 62.0 and got[(1, 11)].stress == 0.3
+    assert got[(2, 5)].subject_key is None and got[(2, 5)].status == "no_peaks"
