@@ -48,6 +48,14 @@ OUTPUT_SCHEMA = StructType([
     StructField("risk", DoubleType()),
 ])
 
+# Explicit column types, so a batch whose optional values are all missing
+# still has numeric columns (missing values become nulls).
+OUTPUT_DTYPES = {
+    "partition": "int32", "offset": "int64", "hr": "float64", "hrv_samples": "float64",
+    "hrv_ms": "float64", "counter": "Int32", "stress": "float64", "prev_hrv_after": "float64",
+    "counter_after": "int32", "risk": "float64",
+}
+
 INPUT_COLUMNS = ("subject_key", "partition", "offset", "timestamp", "status", "hr", "rr", "risk")
 
 
@@ -102,4 +110,5 @@ def advance_subject(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
             list(history), prev_hrv, counter, risk,
         ))
     state.update((history, prev_hrv, counter, list(last.keys()), list(last.values())))
-    yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+    result = pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+    yield result.astype(OUTPUT_DTYPES)
