@@ -14,6 +14,7 @@ by its length and its rank among pieces of that length.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import zlib
@@ -36,6 +37,8 @@ CACHE_WORDS = 400_000
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
+# How byte-level BPE splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space on both sides of a single blank: there a token can cross the blank.
 _JOINED_BLANKS = re.compile(r"\s (?:\s|\Z)")
 
@@ -48,14 +51,14 @@ class WordTokens(dict):
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHE_WORDS:
@@ -76,16 +79,16 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str | None = None,
                      sequence_length: int = SEQUENCE_LENGTH, keep_ids: bool = True) -> DataFrame:
     """Token ids of every document, closed with id 0 and cut into pieces.
 
-    ``tokenizer`` is the path of a ``tokenizers`` JSON file, by default
-    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names on the
-    executors.  A document longer than a sequence is cut so that only its first
+    ``tokenizer`` is the path of a byte-level BPE rank file, by default
+    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names on the
+    executors; its ids equal those of the ``tokenizers`` file of that name.  A document longer than a sequence is cut so that only its first
     piece is shorter.  Null and empty texts give one piece, the separator.
     Repeated rows give repeated pieces.  Only ``doc_id`` and ``text`` are read.
     ``ids`` is null without ``keep_ids``.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+        path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
         tokens, end = WordTokens(path), np.array([SEPARATOR], dtype="<u4").tobytes()
         for batch in slices(batches, "text"):
             rows = []
