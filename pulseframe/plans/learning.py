@@ -92,8 +92,8 @@ def roc_auc(examples: DataFrame, score: str, label: str) -> DataFrame:
     w = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     per = per.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
     tot = per.agg(
-        F.sum("pos").alias("positives"),
-        F.sum("neg").alias("negatives"),
+        F.coalesce(F.sum("pos"), F.lit(0)).alias("positives"),
+        F.coalesce(F.sum("neg"), F.lit(0)).alias("negatives"),
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("wins"),
     )
     return tot.select(

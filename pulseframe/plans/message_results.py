@@ -40,7 +40,11 @@ def analysed_ecg(msgs: DataFrame) -> DataFrame:
 
 def ecg_results(msgs: DataFrame) -> DataFrame:
     """Status, HR, HRV, stress and risk for every distinct ECG message."""
-    frames = analysed_ecg(msgs).drop("samples", "z", "extrema", "value")
+    return with_history(analysed_ecg(msgs).drop("samples", "z", "extrema", "value"))
+
+
+def with_history(frames: DataFrame) -> DataFrame:
+    """Add HRV and stress to analysed ECG messages, one row per message, in each sender's order."""
     ok = F.col("status") == "ok"
     frames = frames.withColumn("_block", F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)))
     scored = add_variability_chunked(
@@ -49,26 +53,36 @@ def ecg_results(msgs: DataFrame) -> DataFrame:
     return scored.withColumn("hr", F.when(ok, F.col("hr")))
 
 
-def nearest_bp(msgs: DataFrame, window_seconds: float = 2.5) -> DataFrame:
-    """Each ECG message's nearest BP message of the same key within ``window_seconds``.
+def nearest_bp(msgs: DataFrame) -> DataFrame:
+    """Each ECG message's nearest BP message of the same key within the pairing window."""
+    return nearest_pressure(dedupe(msgs.where(F.col("topic") == ECG_TOPIC)),
+                            bp_pressure(dedupe(msgs.where(F.col("topic") == BP_TOPIC))))
+
+
+def bp_pressure(bp: DataFrame) -> DataFrame:
+    """Systolic and diastolic pressure of each BP message."""
+    values = F.filter("samples", lambda v: v.isNotNull())
+    return decoded(bp).select("key", "partition", "offset", "timestamp",
+                              F.array_max(values).alias("systolic"), F.array_min(values).alias("diastolic"))
+
+
+def nearest_pressure(ecg: DataFrame, bp: DataFrame, window_seconds: float = 2.5) -> DataFrame:
+    """Each ECG message with the nearest pressure of its key within ``window_seconds``.
 
     Both sides get a time bucket; a BP message is copied to every bucket its
     window touches, so the join is an equi-join on (key, bucket) and no
     sender's messages are paired all against all.
     """
     width = PAIR_BUCKET_SECONDS
-    ecg = dedupe(msgs.where(F.col("topic") == ECG_TOPIC)).select(
+    ecg = ecg.select(
         "key", "partition", "offset", "timestamp",
         F.floor(F.unix_micros("timestamp") / F.lit(width * 1_000_000)).alias("bucket"),
     )
-    bp = decoded(dedupe(msgs.where((F.col("topic") == BP_TOPIC) & F.col("key").isNotNull())))
-    values = F.filter("samples", lambda v: v.isNotNull())
     us = F.unix_micros("timestamp")
     half = int(window_seconds * 1_000_000)
-    bp = bp.select(
+    bp = bp.where("key is not null").select(
         F.col("key").alias("bp_key"), F.col("partition").alias("bp_partition"),
-        F.col("offset").alias("bp_offset"), F.col("timestamp").alias("bp_ts"),
-        F.array_max(values).alias("systolic"), F.array_min(values).alias("diastolic"),
+        F.col("offset").alias("bp_offset"), F.col("timestamp").alias("bp_ts"), "systolic", "diastolic",
         F.explode(F.sequence(F.floor((us - half) / F.lit(width * 1_000_000)),
                              F.floor((us + half) / F.lit(width * 1_000_000)))).alias("bp_bucket"),
     )
@@ -106,4 +120,4 @@ def stored_results(msgs: DataFrame) -> DataFrame:
 
 
 def message_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_results(messages(spark, data_dir))
+    return stored_results(messages(spark, data_dir)).select(*STORE_COLUMNS)

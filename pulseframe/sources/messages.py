@@ -35,19 +35,6 @@ def read_message_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
-def read_message_files_stream(spark: SparkSession, path: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages stored as Parquet files, read as a stream with the declared schema.
-
-    New files dropped into ``path`` are picked up as they arrive; the source
-    records which files it has read in the query's checkpoint.
-    """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
                       starting_offsets: str = "earliest") -> DataFrame:
     """Messages from Kafka topics, with key and value cast to text.
@@ -81,7 +68,10 @@ def decode_samples(value: Column) -> Column:
     null when its field is missing, misspelt, null or not a JSON number
     (integers are accepted).
     """
-    parsed = F.from_json(value, PAYLOAD_SCHEMA)
+    # Inside an object the parser must read to the end, so text after the array is an error.
+    strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+    whole = StructType([StructField("a", PAYLOAD_SCHEMA)])
+    parsed = F.from_json(F.concat(F.lit('{"a":'), value, F.lit("}")), whole, strict)["a"]
     return F.when(value.rlike(r"^\s*\["), F.transform(parsed, lambda o: o["DataValueDouble"]))
 
 

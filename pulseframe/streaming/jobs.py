@@ -1,74 +1,115 @@
 """Streaming jobs over the message topics, run over everything available.
 
-Each job reads the stored message files as a stream (as it would read
-Kafka), runs to the end of the available input with checkpoints in the
-shared checkpoint folder, and returns its sink as a DataFrame.  Rerunning
-with the same sink and checkpoint resumes without loss or repeats.
+Each job reads the stored message files as a stream (as it would read Kafka),
+analyses every message on its own and appends small rows to a sink.  Copies of a
+message are merged by topic position when the sink is read, and history that
+depends on a sender's order is computed from the merged rows, so the results do
+not depend on how the input was cut into micro-batches or how late it came.
+
+All jobs take ``folder``, which holds their sinks and checkpoints: a rerun with
+the same folder reads only new messages.  Without one a new folder is used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..config import RISK_FLAGS
-from ..sources.messages import MESSAGE_SCHEMA
-from ..tables import work_dir
+from ..config import BP_TOPIC, ECG_TOPIC, RISK_FLAGS, RR_HISTORY
+from ..plans.message_results import STORE_COLUMNS, bp_pressure, nearest_pressure, with_history
+from ..sources.messages import MESSAGE_SCHEMA, dedupe
+from ..tables import cut_lineage, persist, work_dir
 from . import stages as P
 
-MESSAGE_FILES = "vital_messages.parquet"
+# A table is one file or a folder of files; this pattern matches either, and a
+# stream reads what it matches.
+MESSAGE_FILES = "vital_messages.parque[t]"
+FRAME_COLUMNS = ("subject_key", "partition", "offset", "timestamp", "status", "hr", "rr", "risk", *RISK_FLAGS)
+
+
+def _source(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return P.message_stream(spark, os.path.join(data_dir, MESSAGE_FILES), max_files_per_trigger)
 
 
-def _source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.message_stream(spark, data_dir, MESSAGE_FILES)
+def _sink(folder: str | None, name: str) -> str | None:
+    return folder and os.path.join(folder, name)
 
 
-def read_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_message_stream(spark: SparkSession, data_dir: str, folder: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The message topics as a stream, each delivered message once."""
-    sink = P.run_to_parquet(P.distinct_messages(_source(spark, data_dir)), "messages")
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(sink)
+    sink = P.run_to_parquet(_source(spark, data_dir, max_files_per_trigger), "messages", folder=_sink(folder, "messages"))
+    return dedupe(spark.read.schema(MESSAGE_SCHEMA).parquet(sink))
+
 
+def analysed_frames(spark: SparkSession, data_dir: str, folder: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream every ECG message through the frame analysis; one row per message."""
+    frames = P.analysed_messages(_source(spark, data_dir, max_files_per_trigger)).select(*FRAME_COLUMNS)
+    sink = P.run_to_parquet(frames, "frames", folder=_sink(folder, "frames"))
+    return spark.read.parquet(sink).dropDuplicates(["partition", "offset"])
 
-def vitals_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the stateful per-message analysis and return its sink (state columns included)."""
-    stream = P.with_state(P.analysed_messages(P.distinct_messages(_source(spark, data_dir))))
-    return spark.read.parquet(P.run_to_parquet(stream, "vitals"))
 
+def vitals(spark: SparkSession, data_dir: str, folder: str | None = None,
+           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every ECG message's result with its sender's history up to it."""
+    return with_history(analysed_frames(spark, data_dir, folder, max_files_per_trigger))
 
-def stream_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vitals_sink(spark, data_dir).select(
+
+def stream_vitals(spark: SparkSession, data_dir: str, folder: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    return vitals(spark, data_dir, folder, max_files_per_trigger).select(
         "subject_key", "partition", "offset", "timestamp", "status", "hr", "hrv_samples", "hrv_ms"
     )
 
 
-def stream_stress(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vitals_sink(spark, data_dir).where(F.col("status") == "ok").select(
+def stream_stress(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    return vitals(spark, data_dir, folder).where(F.col("status") == "ok").select(
         "subject_key", "partition", "offset", "hrv_samples", "counter", "stress"
     )
 
 
-def stress_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each subject's state after the whole input, from its last applied message."""
-    rows = vitals_sink(spark, data_dir).where(F.col("status") != "late")
+def stress_state_snapshot(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each subject's state after the whole input, from its last messages.
+
+    A usable frame has at least one RR interval, so the last ``RR_HISTORY``
+    usable frames hold the history.  They are picked per partition and block of
+    offsets first, so a busy sender's frames are not ranked by one task.
+    """
+    rows = cut_lineage(vitals(spark, data_dir, folder).select(
+        "subject_key", "partition", "offset", "status", "rr", "hrv_samples", "counter"))
+    position = F.struct("partition", "offset")
+    ok = F.col("status") == "ok"
     last = rows.groupBy("subject_key").agg(
-        F.max_by(F.struct("history_after", "prev_hrv_after", "counter_after", "partition", "offset"),
-                 F.struct("partition", "offset")).alias("s")
-    )
-    return last.select(
-        "subject_key",
-        F.col("s.history_after").alias("history"),
-        F.col("s.prev_hrv_after").alias("prev_hrv"),
-        F.col("s.counter_after").alias("counter"),
-        F.col("s.partition").alias("last_partition"),
-        F.col("s.offset").alias("last_offset"),
+        F.max(position).alias("last"),
+        F.max_by(F.when(ok, F.struct("hrv_samples", "counter")), F.when(ok, position)).alias("state"))
+    newest = [F.col("partition").desc(), F.col("offset").desc()]
+    block = F.floor(F.col("offset") / F.lit(1 << 12))
+    recent = (rows.where(ok)
+              .withColumn("n", F.row_number().over(
+                  Window.partitionBy("subject_key", "partition", block).orderBy(*newest)))
+              .where(F.col("n") <= RR_HISTORY)
+              .withColumn("n", F.row_number().over(Window.partitionBy("subject_key").orderBy(*newest)))
+              .where(F.col("n") <= RR_HISTORY)
+              .groupBy("subject_key")
+              .agg(F.array_sort(F.collect_list(F.struct("partition", "offset", "rr"))).alias("frames"))
+              .select(F.col("subject_key").alias("of"), F.flatten("frames.rr").alias("rr")))
+    values = F.coalesce("rr", F.array().cast("array<int>"))
+    start = F.greatest(F.size(values) - RR_HISTORY, F.lit(0)) + 1
+    return last.join(recent, F.col("subject_key").eqNullSafe(F.col("of")), "left").select(
+        "subject_key", F.slice(values, start, RR_HISTORY).cast("array<int>").alias("history"),
+        F.col("state.hrv_samples").alias("prev_hrv"),
+        F.coalesce("state.counter", F.lit(0)).alias("counter"),
+        F.col("last.partition").alias("last_partition"), F.col("last.offset").alias("last_offset"),
     )
 
 
-def stream_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heart risk of every ECG message from its own frame; stateless."""
-    analysed = P.analysed_messages(P.distinct_messages(_source(spark, data_dir)))
-    out = analysed.select("subject_key", "partition", "offset", "status", "risk", *RISK_FLAGS)
-    return spark.read.parquet(P.run_to_parquet(out, "risk"))
+def stream_risk(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Heart risk of every ECG message from its own frame."""
+    return analysed_frames(spark, data_dir, folder).select(
+        "subject_key", "partition", "offset", "status", "risk", *RISK_FLAGS)
 
 
 def stream_batch_counts(spark: SparkSession, data_dir: str,
@@ -84,7 +125,7 @@ def stream_batch_counts(spark: SparkSession, data_dir: str,
         ).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "records", "partitions")
         counts.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    stream = P.message_stream(spark, data_dir, MESSAGE_FILES, max_files_per_trigger)
+    stream = _source(spark, data_dir, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(record)
         .option("checkpointLocation", f"{base}/checkpoint")
@@ -94,81 +135,46 @@ def stream_batch_counts(spark: SparkSession, data_dir: str,
     return spark.read.parquet(target).select("batch_id", "records", "partitions")
 
 
-def stream_ecg_abp_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ecg_abp_join(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each ECG message with the nearest BP message of its sender within 2.5 seconds.
 
-    The candidate pairs come from a stream-stream interval join with
-    watermarks on both sides; the nearest candidate per ECG message is then
-    chosen from the sink.
+    Both topics are reduced to small rows while streaming; pairs are made from
+    the merged rows, so a message that comes late still finds its partner.
     """
-    msgs = P.distinct_messages(_source(spark, data_dir))
-    sink = P.run_to_parquet(P.pressure_candidates(msgs), "ecg-bp")
-    return P.nearest_partner(spark.read.parquet(sink))
+    messages = _source(spark, data_dir)
+    positions = messages.where(F.col("topic") == ECG_TOPIC).select("key", "partition", "offset", "timestamp")
+    ecg = P.run_to_parquet(positions, "ecg", folder=_sink(folder, "ecg"))
+    bp = P.run_to_parquet(bp_pressure(messages.where(F.col("topic") == BP_TOPIC)), "bp", folder=_sink(folder, "bp"))
+    once = ["partition", "offset"]
+    return nearest_pressure(spark.read.parquet(ecg).dropDuplicates(once), spark.read.parquet(bp).dropDuplicates(once))
 
 
-def store_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Persist every ECG message's result, merged on (partition, offset).
-
-    Each micro-batch is written under its batch id with overwrite, so a
-    replayed batch replaces its own output; readers keep the latest write per
-    (partition, offset), so a message replayed in a later batch is not
-    counted twice.
-    """
-    pressure = stream_ecg_abp_join(spark, data_dir).select(
-        "partition", "offset", "systolic", "diastolic"
-    )
-    base = work_dir(spark, "results")
-    target = f"{base}/data"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(pressure, ["partition", "offset"], "left").select(
-            "subject_key", "partition", "offset", "timestamp", "status", "hr", "hrv_ms", "stress",
-            "risk", "systolic", "diastolic", F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-
-    stream = P.with_state(P.analysed_messages(P.distinct_messages(_source(spark, data_dir))))
-    query = (
-        stream.writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return merged_results(spark.read.parquet(target))
+def store_results(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store every ECG message's result with its pressure as one table, and read it back."""
+    pressure = stream_ecg_abp_join(spark, data_dir, folder).select("partition", "offset", "systolic", "diastolic")
+    results = vitals(spark, data_dir, folder).join(pressure, ["partition", "offset"], "left")
+    return persist(results.select(*STORE_COLUMNS), "results")
 
 
-def merged_results(written: DataFrame) -> DataFrame:
-    """The latest written row for each (partition, offset)."""
-    cols = ["subject_key", "timestamp", "status", "hr", "hrv_ms", "stress", "risk",
-            "systolic", "diastolic"]
-    latest = written.groupBy("partition", "offset").agg(
-        F.max_by(F.struct(*cols), "batch_id").alias("r")
-    )
-    return latest.select(
-        "r.subject_key", "partition", "offset", "r.timestamp", "r.status", "r.hr", "r.hrv_ms",
-        "r.stress", "r.risk", "r.systolic", "r.diastolic",
-    )
+def publish_results(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every ECG message's result as a keyed JSON message, written to a message table."""
+    return persist(_as_messages(vitals(spark, data_dir, folder)), "published")
 
 
-def publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ECG message's result as a keyed JSON message, written to a message sink."""
-    stream = P.with_state(P.analysed_messages(P.distinct_messages(_source(spark, data_dir))))
-    out = stream.select(
+def _as_messages(results: DataFrame) -> DataFrame:
+    return results.select(
         F.col("subject_key").alias("key"),
         F.to_json(
             F.struct("partition", "offset", "status", "hr", "hrv_ms", "stress", "risk"),
             {"ignoreNullFields": "false"},
         ).alias("value"),
     )
-    return spark.read.parquet(P.run_to_parquet(out, "published"))
 
 
-def stream_hr_minute_windows(spark: SparkSession, data_dir: str,
-                             delay: str = P.DEFAULT_DELAY) -> DataFrame:
+def stream_hr_minute_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per sender and one-minute event-time window: messages, usable frames, HR statistics."""
-    analysed = P.analysed_messages(P.distinct_messages(_source(spark, data_dir), delay))
     ok = F.col("status") == "ok"
-    agg = analysed.groupBy("subject_key", F.window("timestamp", "1 minute")).agg(
+    return analysed_frames(spark, data_dir, folder).groupBy("subject_key", F.window("timestamp", "1 minute")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(ok).alias("ok_frames"),
         F.avg(F.when(ok, F.col("hr"))).alias("mean_hr"),
@@ -176,63 +182,33 @@ def stream_hr_minute_windows(spark: SparkSession, data_dir: str,
         F.max(F.when(ok, F.col("hr"))).alias("max_hr"),
     ).select("subject_key", F.col("window.start").alias("window_start"), "messages", "ok_frames",
              "mean_hr", "min_hr", "max_hr")
-    return P.run_to_upserts(agg, "hr-minutes", ["subject_key", "window_start"])
-
-
-def latest_vitals_per_sender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An always-current table of each sender's latest usable HR, stress and risk.
 
-    Each micro-batch reduces to one row per sender and is written under its
-    batch id; the table view merges them, newest position first.
-    """
-    base = work_dir(spark, "latest-vitals")
-    target = f"{base}/data"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        ok = F.col("status") == "ok"
-        per = batch.groupBy("subject_key").agg(
-            F.max_by(F.when(ok, F.struct("partition", "offset", "timestamp", "hr", "stress", "risk")),
-                     F.when(ok, F.struct("partition", "offset"))).alias("last_ok"),
-            F.max("timestamp").alias("last_seen"),
-        )
-        per.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-            .write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-
-    stream = P.with_state(P.analysed_messages(P.distinct_messages(_source(spark, data_dir))))
-    query = (
-        stream.writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    written = spark.read.parquet(target)
-    merged = written.groupBy("subject_key").agg(
-        F.max_by("last_ok", F.struct("last_ok.partition", "last_ok.offset")).alias("o"),
-        F.max("last_seen").alias("last_seen"),
+def latest_vitals_per_sender(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """A table of each sender's latest usable HR, stress and risk, one row per sender."""
+    ok = F.col("status") == "ok"
+    latest = vitals(spark, data_dir, folder).groupBy("subject_key").agg(
+        F.max_by(F.when(ok, F.struct("partition", "offset", "timestamp", "hr", "stress", "risk")),
+                 F.when(ok, F.struct("partition", "offset"))).alias("o"),
+        F.max("timestamp").alias("last_seen"),
     ).where(F.col("o").isNotNull())
-    return merged.select(
+    return persist(latest.select(
         "subject_key", "o.partition", "o.offset", "o.timestamp", "o.hr", "o.stress", "o.risk",
         "last_seen",
-    )
+    ), "latest-vitals")
 
 
 def start_kafka_results(spark: SparkSession, bootstrap_servers: str, topics: str,
-                        results_topic: str, checkpoint: str, delay: str = P.DEFAULT_DELAY):
+                        results_topic: str, checkpoint: str):
     """Run the per-message analysis on Kafka topics and publish results to a Kafka topic.
 
-    The deployed form of ``publish_results``: messages are read from
-    ``topics`` (ECG and BP frames), each ECG message's status, HR, HRV,
-    stress and risk go to ``results_topic`` keyed by the sender.  Needs the
+    The deployed form of ``publish_results``, which runs until stopped: messages
+    are read from ``topics`` (ECG and BP frames), each ECG message's status, HR,
+    HRV, stress and risk go to ``results_topic`` keyed by the sender.  Needs the
     Spark Kafka connector; returns the running query.
     """
     from ..sources.messages import read_kafka_stream, write_kafka_stream
 
-    msgs = P.distinct_messages(read_kafka_stream(spark, bootstrap_servers, topics), delay)
-    results = P.with_state(P.analysed_messages(msgs)).select(
-        F.col("subject_key").alias("key"),
-        F.to_json(
-            F.struct("partition", "offset", "status", "hr", "hrv_ms", "stress", "risk"),
-            {"ignoreNullFields": "false"},
-        ).alias("value"),
-    )
+    messages = read_kafka_stream(spark, bootstrap_servers, topics)
+    results = _as_messages(P.with_state(P.analysed_messages(messages)))
     return write_kafka_stream(results, bootstrap_servers, results_topic, checkpoint)

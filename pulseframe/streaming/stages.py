@@ -1,45 +1,30 @@
 """Streaming analysis of the message topics.
 
-Messages are read with a declared schema, redelivered copies are dropped by
-a watermark-bounded deduplication, every ECG message is analysed as one
-frame by the same projections as the batch jobs, and a per-subject state
-operator carries the variability and stress history.  Sinks are Parquet
-folders with checkpoints under the cluster's shared checkpoint directory.
+Messages are read with a declared schema and every ECG message is analysed as
+one frame by the same projections as the batch jobs.  No watermark is set, so no
+message is too late: sinks take the small per-message rows as they come, and
+readers merge redelivered copies by their position in the topic.  For live
+output a per-subject state operator carries the variability and stress history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..config import BP_TOPIC, ECG_TOPIC, RISK_FLAGS
+from ..config import ECG_TOPIC
 from ..operators.features import analyze_frames
 from ..sources.messages import MESSAGE_SCHEMA, decoded
 from ..tables import work_dir
 from .state import INPUT_COLUMNS, OUTPUT_SCHEMA, STATE_SCHEMA, advance_subject
 
-# How far capture times may run behind the newest one seen before a message
-# counts as too late for deduplication and joins; it bounds the state kept.
-DEFAULT_DELAY = "1 hour"
-
-
-def message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet message files in ``folder`` as a stream (optionally only names matching ``file_glob``)."""
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet message files under ``path`` (a folder or a glob) as a stream."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
-def distinct_messages(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Drop redelivered copies; state for a position is kept until the watermark passes it."""
-    return stream.withWatermark("timestamp", delay).dropDuplicates(
-        ["topic", "partition", "offset", "timestamp"]
-    )
+    return reader.parquet(path)
 
 
 def analysed_messages(msgs: DataFrame) -> DataFrame:
@@ -49,10 +34,6 @@ def analysed_messages(msgs: DataFrame) -> DataFrame:
     return analysed.withColumn("subject_key", F.col("key"))
 
 
-def risk_columns() -> list[Column]:
-    return [F.col("risk"), *[F.col(f) for f in RISK_FLAGS]]
-
-
 def with_state(analysed: DataFrame) -> DataFrame:
     """Per-subject HRV and stress through the state store (null keys form one subject)."""
     small = analysed.select(*INPUT_COLUMNS)
@@ -62,14 +43,14 @@ def with_state(analysed: DataFrame) -> DataFrame:
 
 
 def run_to_parquet(df: DataFrame, purpose: str, mode: str = "append",
-                   sink: str | None = None, checkpoint: str | None = None) -> str:
+                   folder: str | None = None, sink: str | None = None, checkpoint: str | None = None) -> str:
     """Run a streaming DataFrame over everything available, into a Parquet folder.
 
-    Returns the sink folder.  With the same ``sink`` and ``checkpoint`` a
-    rerun resumes where the last one stopped.
+    Returns the sink folder.  A rerun with the same ``folder`` (or the same
+    ``sink`` and ``checkpoint``) resumes where the last one stopped; without
+    one a new folder in the shared work area is used.
     """
-    spark = df.sparkSession
-    base = work_dir(spark, purpose)
+    base = folder or work_dir(df.sparkSession, purpose)
     sink = sink or f"{base}/data"
     checkpoint = checkpoint or f"{base}/checkpoint"
     query = (
@@ -79,92 +60,3 @@ def run_to_parquet(df: DataFrame, purpose: str, mode: str = "append",
     )
     query.awaitTermination()
     return sink
-
-
-def run_to_upserts(df: DataFrame, purpose: str, keys: list[str], mode: str = "update") -> DataFrame:
-    """Run a streaming aggregate in update mode into a keyed table; return its latest rows.
-
-    Each micro-batch writes the rows it changed under its batch id
-    (overwriting on replay); the returned view keeps the newest version of
-    each key.  Unlike append mode, groups still open when the input ends are
-    written too.
-    """
-    spark = df.sparkSession
-    base = work_dir(spark, purpose)
-    target = f"{base}/data"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")) \
-            .write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-
-    query = (
-        df.writeStream.outputMode(mode).foreachBatch(upsert)
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    written = spark.read.parquet(target).drop("batch")
-    values = [c for c in written.columns if c not in keys and c != "_batch"]
-    latest = written.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def bp_pressure(msgs: DataFrame) -> DataFrame:
-    """Systolic and diastolic pressure of each decodable BP message with a key."""
-    bp = decoded(msgs.where(F.col("topic") == BP_TOPIC)).where(F.col("key").isNotNull())
-    values = F.filter("samples", lambda v: v.isNotNull())
-    return bp.select(
-        F.col("key").alias("bp_key"),
-        F.col("partition").alias("bp_partition"),
-        F.col("offset").alias("bp_offset"),
-        F.col("timestamp").alias("bp_ts"),
-        F.array_max(values).alias("systolic"),
-        F.array_min(values).alias("diastolic"),
-    )
-
-
-def pressure_candidates(msgs: DataFrame, window_seconds: float = 2.5) -> DataFrame:
-    """Candidate BP partners of each ECG message: the same sender within the time window.
-
-    A stream-stream interval join (inner, so a pair is written as soon as
-    both messages are seen; both sides carry the watermark, which bounds the
-    join state), plus every ECG message once with no partner, so a message
-    whose partner never comes is not held back until the watermark passes.
-    """
-    ecg = msgs.where(F.col("topic") == ECG_TOPIC).select(
-        "key", "partition", "offset", "timestamp"
-    )
-    bp = bp_pressure(msgs)
-    span = F.expr(f"INTERVAL {int(window_seconds * 1000)} MILLISECONDS")
-    cond = (
-        (F.col("key") == F.col("bp_key"))
-        & (F.col("bp_ts") >= F.col("timestamp") - span)
-        & (F.col("bp_ts") <= F.col("timestamp") + span)
-    )
-    pairs = ecg.join(bp, cond, "inner").drop("bp_key")
-    alone = ecg.select(
-        "key", "partition", "offset", "timestamp",
-        F.lit(None).cast("int").alias("bp_partition"),
-        F.lit(None).cast("bigint").alias("bp_offset"),
-        F.lit(None).cast("timestamp").alias("bp_ts"),
-        F.lit(None).cast("double").alias("systolic"),
-        F.lit(None).cast("double").alias("diastolic"),
-    )
-    return pairs.unionByName(alone)
-
-
-def nearest_partner(candidates: DataFrame) -> DataFrame:
-    """For each ECG message, the candidate nearest in time, then smaller partition, then offset."""
-    gap = F.abs(F.unix_micros("bp_ts") - F.unix_micros("timestamp"))
-    ranked = candidates.withColumn(
-        "_rank", F.struct(F.coalesce(gap, F.lit(1 << 62)).alias("gap"),
-                          F.col("bp_partition"), F.col("bp_offset"))
-    )
-    best = ranked.groupBy("key", "partition", "offset", "timestamp").agg(
-        F.min_by(F.struct("bp_partition", "bp_offset", "systolic", "diastolic"), "_rank").alias("b")
-    )
-    return best.select(
-        "key", "partition", "offset", "timestamp",
-        F.col("b.bp_partition").alias("bp_partition"), F.col("b.bp_offset").alias("bp_offset"),
-        F.col("b.systolic").alias("systolic"), F.col("b.diastolic").alias("diastolic"),
-    )

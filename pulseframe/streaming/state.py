@@ -75,8 +75,9 @@ def advance_subject(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
                     ) -> Iterator[pd.DataFrame]:
     """Apply one subject's new frames, in (partition, offset) order, to its state.
 
-    A frame at or before the last offset already applied in its partition is
-    marked 'late' and changes nothing; rejected frames change nothing either.
+    A frame at or before the last offset already applied in its partition is a
+    redelivered copy: it changes nothing and gives no row.  Rejected frames
+    change nothing either.
     """
     if state.exists:
         history, prev_hrv, counter, parts, offs = state.get
@@ -92,18 +93,17 @@ def advance_subject(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
         part, off = int(row.partition), int(row.offset)
         status, hr, hrv, cnt, stress, risk = row.status, None, None, None, None, None
         if part in last and off <= last[part]:
-            status = "late"
-        else:
-            last[part] = off
-            if status == "ok":
-                history = (history + [int(v) for v in row.rr])[-RR_HISTORY:]
-                hrv = rmssd(history)
-                before = prev_hrv if prev_hrv is not None else 0.0
-                step = 1 if (hrv is not None and hrv < HRV_DROP_RATIO * before) else -1
-                counter = max(1, counter + step)
-                prev_hrv = hrv
-                hr, cnt, stress = float(row.hr), counter, min(counter, 10) / 10.0
-                risk = float(row.risk)
+            continue
+        last[part] = off
+        if status == "ok":
+            history = (history + [int(v) for v in row.rr])[-RR_HISTORY:]
+            hrv = rmssd(history)
+            before = prev_hrv if prev_hrv is not None else 0.0
+            step = 1 if (hrv is not None and hrv < HRV_DROP_RATIO * before) else -1
+            counter = max(1, counter + step)
+            prev_hrv = hrv
+            hr, cnt, stress = float(row.hr), counter, min(counter, 10) / 10.0
+            risk = float(row.risk)
         out.append((
             subject, part, off, row.timestamp, status, hr, hrv,
             None if hrv is None else hrv * MS_PER_SAMPLE, cnt, stress,

@@ -3,8 +3,11 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from pulseframe.plans.reports import save_traces, trace_lines
 from pulseframe.sources.ecg_csv import lines_from_text_files, read_ecg_csv
+from pulseframe.sources.messages import decode_samples, malformed_reason
 
 
 def test_text_files_load_as_numbered_lines(spark):
@@ -53,3 +56,23 @@ def test_trace_lines_read_back_exactly(spark):
     assert kinds == ["kind=extrema", "kind=landmarks", "kind=signal"]
     back = spark.read.text(os.path.join(out, "kind=signal")).first().value
     assert [float(v) for v in back.split(" ", 2)[2].split(", ")] == z
+
+
+def test_only_valid_json_arrays_of_numbers_decode(spark):
+    # Made-up message texts: the decoded samples and why the message is unusable.
+    cases = {
+        '[{"DataValueDouble": 1.5}, {"DataValueDouble": 2}]': ([1.5, 2.0], None),
+        ' [ {"DataValueDouble": 1, "x": [1]} ] ': ([1.0], None),
+        "[]": ([], "empty"),
+        '[{"DataValueDouble": 1.5}, {"DataVal': (None, "unparsable"),
+        '[{"DataValueDouble": 1.5}] tail': (None, "unparsable"),
+        "[{'DataValueDouble': 1.5}]": (None, "unparsable"),
+        '[{"DataValueDouble": NaN}]': (None, "unparsable"),
+        '{"DataValueDouble": 1.5}': (None, "unparsable"),
+        '[{"DataValueDouble": "NaN"}]': ([None], "bad_element"),
+        '[{"DataValueDouble": "3"}]': ([None], "bad_element"),
+        '[{"Datavalue": 3}]': ([None], "bad_element"),
+    }
+    texts = spark.createDataFrame([(t,) for t in cases], "value string").withColumn("s", decode_samples(F.col("value")))
+    rows = texts.withColumn("why", malformed_reason(F.col("value"), F.col("s"))).collect()
+    assert {r.value: (r.s, r.why) for r in rows} == cases

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pulseframe.plans.message_results import ecg_results
+from pulseframe.plans.message_results import STORE_COLUMNS, ecg_results, stored_results
 from pulseframe.sources.messages import MESSAGE_SCHEMA
+from pulseframe.streaming import jobs
 from pulseframe.streaming import stages as P
 
 COLUMNS = ["subject_key", "partition", "offset", "status", "hr", "hrv_samples", "counter", "stress", "risk"]
@@ -33,9 +34,7 @@ def split_messages(spark, data_dir, folder, parts):
 
 def run_state(spark, source, sink, checkpoint):
     stream = P.message_stream(spark, source, max_files_per_trigger=1)
-    # The files are cut in (partition, offset) order, so capture times jump back by days
-    # between files; the deduplication delay must cover that span.
-    state = P.with_state(P.analysed_messages(P.distinct_messages(stream, delay="30 days")))
+    state = P.with_state(P.analysed_messages(stream))
     P.run_to_parquet(state, "test", sink=sink, checkpoint=checkpoint)
 
 
@@ -70,23 +69,28 @@ def test_stream_equals_batch_across_restart(spark, sf001):
                 assert got[col] == want[col], col
 
 
-def test_merged_results_keep_the_newest_write(spark):
-    import datetime
-
-    from pulseframe.streaming.jobs import merged_results
-
-    cols = ("subject_key string, partition int, offset long, timestamp timestamp, status string,"
-            " hr double, hrv_ms double, stress double, risk double, systolic double,"
-            " diastolic double, batch_id long")
-    t = datetime.datetime(2026, 3, 2, 10, 0, 0)
-    rows = [
-        ("a", 1, 10, t, "ok", 60.0, 30.0, 0.1, 0.2, 120.0, 80.0, 0),
-        ("a", 1, 11, t, "ok", 61.0, 31.0, 0.2, 0.2, 121.0, 81.0, 0),
-        # A replayed message rewritten by a later batch, with its final values.
-        ("a", 1, 11, t, "ok", 62.0, 32.0, 0.3, 0.4, 122.0, 82.0, 1),
-        (None, 2, 5, t, "no_peaks", None, None, None, None, None, None, 1),
-    ]
-    got = {(r.partition, r.offset): r for r in merged_results(spark.createDataFrame(rows, cols)).collect()}
-    assert len(got) == 3
-    assert got[(1, 11)].hr == 62.0 and got[(1, 11)].stress == 0.3
-    assert got[(2, 5)].subject_key is None and got[(2, 5)].status == "no_peaks"
+def rows_of(df, columns):
+    return sorted(map(repr, df.select(*columns).collect()))
+
+
+def test_jobs_lose_nothing_in_any_order_and_resume(spark, sf001):
+    """Files of a folder table, newest first and one at a time, with a stop halfway."""
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    table = os.path.join(scratch, "data", "vital_messages.parquet")
+    staged, folder = os.path.join(scratch, "staged"), os.path.join(scratch, "work")
+    os.makedirs(table)
+    msgs, paths = split_messages(spark, sf001, staged, 4)
+    for half in (paths[2:], paths[:2]):
+        for path in reversed(half):
+            os.rename(path, os.path.join(table, os.path.basename(path)))
+        found = jobs.stream_vitals(spark, os.path.join(scratch, "data"), folder, max_files_per_trigger=1)
+    columns = ["subject_key", "partition", "offset", "status", "hr", "hrv_samples"]
+    assert rows_of(found, columns) == rows_of(ecg_results(msgs), columns)
+
+    read = jobs.read_message_stream(spark, os.path.join(scratch, "data"), max_files_per_trigger=1)
+    assert read.count() == msgs.select("topic", "partition", "offset").distinct().count()
+
+
+def test_stored_results_equal_the_batch_table(spark, sf001):
+    msgs = spark.read.schema(MESSAGE_SCHEMA).parquet(os.path.join(sf001, "vital_messages.parquet"))
+    assert rows_of(jobs.store_results(spark, sf001), STORE_COLUMNS) == rows_of(stored_results(msgs), STORE_COLUMNS)
