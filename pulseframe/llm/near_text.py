@@ -11,7 +11,8 @@ Texts that agree in a whole band of components meet in a bucket.  A bucket's
 members are compared with its centre, the text that shares most buckets with
 others (in a family of edited copies that is the original), so a large group
 costs one comparison per member.  Members of a bucket that are still apart
-meet centres drawn by hash in the next passes, another one in each bucket.
+meet centres drawn by hash in the next passes, another one in each bucket,
+until a pass finds no new link or ``passes`` are done.
 """
 
 from __future__ import annotations
@@ -202,8 +203,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, passes
                             .select("bucket", "doc", F.col("best.doc").alias("centre"),
                                     (F.col("component") != F.col("best.component")).alias("apart")))
         pairs = found.where("apart").select("doc", "centre").distinct()
-        new = verified(pairs, texts, threshold)
-        links = cut_lineage(new if links is None else links.union(new))
+        new = cut_lineage(verified(pairs, texts, threshold))
+        if links is not None and new.isEmpty():
+            break
+        links = new if links is None else links.union(new)
         classes = connected_components(links)
         used = found.select("bucket", F.col("centre").alias("doc")).distinct()
         tried = used if tried is None else tried.union(used)
