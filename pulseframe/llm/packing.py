@@ -19,6 +19,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,12 @@ class WordTokens(dict):
         return self[head] + b"".join([self[" " + word] for word in rest])
 
 
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """One table of words for each Python worker, kept from task to task."""
+    return WordTokens(path)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str | None = None,
                      sequence_length: int = SEQUENCE_LENGTH, keep_ids: bool = True) -> DataFrame:
     """Token ids of every document, closed with id 0 and cut into pieces.
@@ -89,7 +96,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str | None = None,
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-        tokens, end = WordTokens(path), np.array([SEPARATOR], dtype="<u4").tobytes()
+        tokens, end = word_tokens(path), np.array([SEPARATOR], dtype="<u4").tobytes()
         for batch in slices(batches, "text"):
             rows = []
             for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text"))):
