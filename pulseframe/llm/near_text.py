@@ -140,7 +140,9 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float = THRESHOLD) -
                .select("doc", "centre", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int").alias("part")))
     centres = parts.select(F.col("centre").alias("doc"), "centre",
                            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    rows = (members.union(centres).join(texts.select(F.col("doc_id").alias("doc"), "text"), "doc")
+    # Stored, so that Spark sees how small it is and need not shuffle the texts for a few pairs.
+    asked = cut_lineage(members.union(centres))
+    rows = (asked.join(texts.select(F.col("doc_id").alias("doc"), "text"), "doc")
             .repartition("centre", "part")
             .sortWithinPartitions("centre", "part", F.col("doc") != F.col("centre")))
 
@@ -183,8 +185,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, passes
     rank = members.groupBy("doc").agg(F.sum("count").alias("shared"))
     members = cut_lineage(members.select("doc", "bucket").join(rank, "doc"))
 
-    # The texts of all bucket members, the only ones that are compared.
-    texts = cut_lineage(known.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"))
+    # The texts of all bucket members, the only ones that are compared.  The ids are stored
+    # first: by their true size Spark sends them to the texts instead of shuffling all texts.
+    compared = cut_lineage(members.select(F.col("doc").alias("doc_id")).distinct())
+    texts = cut_lineage(known.join(compared, "doc_id", "left_semi"))
 
     links, tried, classes = None, None, None
     for step in range(passes):
@@ -216,5 +220,3 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, passes
     return (docs.select("doc_id").join(found, "doc_id", "left")
             .withColumn("class_id", F.coalesce("class_id", "doc_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True))))
-
-
