@@ -97,9 +97,11 @@ def score_risk(df: DataFrame) -> DataFrame:
 
 
 def analyze_frames(frames: DataFrame, samples: str = "samples",
-                   malformed: Column | None = None) -> DataFrame:
+                   malformed: Column | None = None, drop: tuple[str, ...] = ()) -> DataFrame:
     """Run every per-frame step; adds the feature, status, flag and risk columns.
 
+    ``drop`` names columns, arrays above all, that later steps do not need.
+
     ``malformed`` defaults to "some sample is null".  Status of a malformed
     frame is 'malformed' and its peak count is null.
     """
@@ -110,7 +112,7 @@ def analyze_frames(frames: DataFrame, samples: str = "samples",
     df = locate_landmarks(detect_beats(df))
     df = df.withColumn("status", frame_status(F.col("_malformed")))
     df = df.withColumn("n_peaks", F.when(~F.col("_malformed"), F.col("n_peaks")))
-    return finished(score_risk(df).drop("_malformed"))
+    return finished(score_risk(df).drop("_malformed", *drop))
 
 
 def finished(df: DataFrame) -> DataFrame:

@@ -33,14 +33,16 @@ def message_order() -> list[str]:
 
 
 def analysed_ecg(msgs: DataFrame) -> DataFrame:
-    ecg = decoded(dedupe(msgs.where(F.col("topic") == ECG_TOPIC)))
-    return analyze_frames(ecg, samples="samples", malformed=F.col("reason").isNotNull()) \
-        .withColumn("subject_key", F.col("key"))
+    """Every distinct ECG message analysed; copies are removed from the small results."""
+    ecg = decoded(msgs.where(F.col("topic") == ECG_TOPIC))
+    analysed = analyze_frames(ecg, samples="samples", malformed=F.col("reason").isNotNull(),
+                              drop=("samples", "value", "z", "extrema"))
+    return dedupe(analysed).withColumn("subject_key", F.col("key"))
 
 
 def ecg_results(msgs: DataFrame) -> DataFrame:
     """Status, HR, HRV, stress and risk for every distinct ECG message."""
-    return with_history(analysed_ecg(msgs).drop("samples", "z", "extrema", "value"))
+    return with_history(analysed_ecg(msgs))
 
 
 def with_history(frames: DataFrame) -> DataFrame:
@@ -55,8 +57,9 @@ def with_history(frames: DataFrame) -> DataFrame:
 
 def nearest_bp(msgs: DataFrame) -> DataFrame:
     """Each ECG message's nearest BP message of the same key within the pairing window."""
+    pressures = bp_pressure(msgs.where(F.col("topic") == BP_TOPIC))
     return nearest_pressure(dedupe(msgs.where(F.col("topic") == ECG_TOPIC)),
-                            bp_pressure(dedupe(msgs.where(F.col("topic") == BP_TOPIC))))
+                            pressures.dropDuplicates(["partition", "offset"]))
 
 
 def bp_pressure(bp: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Batch jobs over the message table: decoding, cleaning, quality and rollups.
 
-Every job starts from the stored messages with one row per (topic,
-partition, offset); redelivered copies are removed first.
+Every job counts one row per (topic, partition, offset).  Redelivered copies
+are removed once a message is reduced to what the job needs, so that JSON
+texts are shuffled only where they are the result.
 """
 
 from __future__ import annotations
@@ -82,11 +83,11 @@ def decode_json_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that cannot yield a usable frame, with the reason, stored in their own table."""
     bad = (
-        decoded(dedupe(messages(spark, data_dir)))
+        decoded(messages(spark, data_dir))
         .where(F.col("reason").isNotNull())
         .select("topic", "partition", "offset", "key", "timestamp", "reason", "value")
     )
-    return persist(bad, "quarantine")
+    return persist(dedupe(bad), "quarantine")
 
 
 def flag_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,7 @@ def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: copies, lateness, undecodable and off-size frames, missing keys."""
     raw = messages(spark, data_dir)
     rows = raw.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("rows"))
-    distinct = decoded(dedupe(raw))
+    distinct = dedupe(decoded(raw).select(*MESSAGE_KEY, "timestamp", "key", "reason", "n_samples"))
     late = late_messages(distinct.select(*MESSAGE_KEY, "timestamp")).select(
         *MESSAGE_KEY, F.lit(True).alias("_late")
     )
@@ -149,14 +150,14 @@ def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bp_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sender and UTC day: BP frames and their mean and extreme pressures."""
-    bp = decoded(dedupe(messages(spark, data_dir).where(F.col("topic") == BP_TOPIC)))
+    bp = decoded(messages(spark, data_dir).where(F.col("topic") == BP_TOPIC))
     frames = bp.where(F.col("key").isNotNull() & F.col("reason").isNull()).select(
-        "key",
+        *MESSAGE_KEY, "key",
         utc_day(F.col("timestamp")).alias("day"),
         F.array_max("samples").alias("systolic"),
         F.array_min("samples").alias("diastolic"),
     )
-    return frames.groupBy("key", "day").agg(
+    return dedupe(frames).groupBy("key", "day").agg(
         F.count(F.lit(1)).alias("frames"),
         F.avg("systolic").alias("mean_systolic"),
         F.avg("diastolic").alias("mean_diastolic"),

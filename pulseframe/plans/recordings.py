@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import FRAME_LEN, RISK_FLAGS
-from ..operators.features import analyze_frames
-from ..functions.parsing import parse_decimal, second_field
+from ..functions import signal as S
+from ..operators.features import analyze_frames, conditioned, detect_beats, finished
+from ..functions.parsing import parse_decimal, recording_of, second_field
 from ..operators.framing import frame_by_count as cut_frames
 from ..operators.framing import frame_number
 from ..operators.variability import add_variability_chunked
@@ -58,9 +59,28 @@ def ecg_frames(lines: DataFrame, w: int = FRAME_LEN) -> DataFrame:
     return cut_frames(parsed, w)
 
 
+def frame_keys(lines: DataFrame, w: int = FRAME_LEN) -> DataFrame:
+    """Which complete frames every ECG upload has, told from line numbers alone.
+
+    A frame's lines are marked in a bitmap before the shuffle, so repeated
+    rows count once and one small row per frame is moved.  A bitmap tells
+    32,768 consecutive lines apart, the most that ``w`` can be.
+    """
+    marks = F.bitmap_construct_agg(F.bitmap_bit_position(F.col("line_no")))
+    return (
+        lines.where(F.col("line_no") > HEADER_LINES)
+        .groupBy("subject_id", "file_name",
+                 frame_number(F.col("line_no") - (HEADER_LINES + 1), w).alias("frame_no"))
+        .agg(F.bitmap_count(marks).alias("n_lines"))
+        .where(F.col("n_lines") == w)
+        .select("subject_id", recording_of(F.col("file_name")).alias("recording"), "frame_no")
+    )
+
+
 def frame_analysis(lines: DataFrame) -> DataFrame:
-    """Every complete ECG frame with its features, status, flags and risk."""
-    return analyze_frames(ecg_frames(lines), malformed=F.col("n_null") > 0)
+    """Every complete ECG frame with its features, status, flags and risk, without its signals."""
+    return analyze_frames(ecg_frames(lines), malformed=F.col("n_null") > 0,
+                          drop=("samples", "z", "extrema"))
 
 
 def subject_order() -> list[str]:
@@ -74,7 +94,7 @@ def analyze(ecg: DataFrame, abp: DataFrame) -> DataFrame:
     Also keeps the per-frame feature and flag columns that reports reuse;
     ``results`` selects the published columns.
     """
-    frames = frame_analysis(ecg).drop("samples", "z", "extrema")
+    frames = frame_analysis(ecg)
     pressure = pressure_frames(abp).select("recording", "frame_no", "systolic", "diastolic",
                                           F.lit(True).alias("has_abp"))
     paired = frames.join(pressure, ["recording", "frame_no"], "left").withColumn(
@@ -128,11 +148,15 @@ def _clean_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyze_frames(frames, malformed=F.lit(False))
 
 
-def normalize_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..functions.signal import normalized
+def _clean_beats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beats of the frames whose samples are all present; no landmarks, baseline or risk."""
+    frames = ecg_frames(ecg_lines(spark, data_dir)).where(F.col("n_null") == 0)
+    return finished(detect_beats(conditioned(frames)).drop("samples"))
 
+
+def normalize_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = ecg_frames(ecg_lines(spark, data_dir)).where(F.col("n_null") == 0)
-    return frames.select("recording", "frame_no", normalized("samples").alias("normalized"))
+    return frames.select("recording", "frame_no", S.normalized("samples").alias("normalized"))
 
 
 def bandpass_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,54 +167,46 @@ def bandpass_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def condition_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..operators.features import conditioned
-
     frames = ecg_frames(ecg_lines(spark, data_dir)).where(F.col("n_null") == 0)
     return conditioned(frames).select("subject_id", "recording", "frame_no", "z")
 
 
 def signal_slope(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..functions.signal import slope
-    from ..operators.features import conditioned
-
     frames = ecg_frames(ecg_lines(spark, data_dir)).where(F.col("n_null") == 0)
-    return conditioned(frames).select("recording", "frame_no", slope("z").alias("slope"))
+    return conditioned(frames).select("recording", "frame_no", S.slope("z").alias("slope"))
 
 
 def local_extrema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_analysis(spark, data_dir).select(
+    return _clean_beats(spark, data_dir).select(
         "recording", "frame_no", "extrema", F.size("extrema").alias("n_extrema")
     )
 
 
 def r_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_analysis(spark, data_dir).select(
+    return _clean_beats(spark, data_dir).select(
         "subject_id", "recording", "frame_no", "r_peaks", F.size("r_peaks").alias("n_peaks")
     )
 
 
 def middle_beat(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_analysis(spark, data_dir).select(
+    return _clean_beats(spark, data_dir).select(
         "recording", "frame_no", "r_x", "prev_r", "next_r"
     )
 
 
 def frame_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_analysis(spark, data_dir).select("recording", "frame_no", "baseline")
+    frames = ecg_frames(ecg_lines(spark, data_dir)).where(F.col("n_null") == 0)
+    return conditioned(frames).select("recording", "frame_no", S.baseline("z").alias("baseline"))
 
 
 def q_point(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_analysis(spark, data_dir).select(
-        "recording", "frame_no", F.col("q_x_any").alias("q_x"),
-        F.expr("get(z, q_x_any)").alias("q_y"),
-    )
+    beats = _clean_beats(spark, data_dir).withColumn("q_x", S.q_point("extrema", "r_x"))
+    return beats.select("recording", "frame_no", "q_x", S.amplitude("z", "q_x").alias("q_y"))
 
 
 def s_point(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_analysis(spark, data_dir).select(
-        "recording", "frame_no", F.col("s_x_any").alias("s_x"),
-        F.expr("get(z, s_x_any)").alias("s_y"),
-    )
+    beats = _clean_beats(spark, data_dir).withColumn("s_x", S.s_point("extrema", "r_x"))
+    return beats.select("recording", "frame_no", "s_x", S.amplitude("z", "s_x").alias("s_y"))
 
 
 def t_point(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,11 +230,11 @@ def pqrst_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rr_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_analysis(spark, data_dir).select("recording", "frame_no", "rr")
+    return _clean_beats(spark, data_dir).select("recording", "frame_no", "rr")
 
 
 def heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_analysis(spark, data_dir).select("subject_id", "recording", "frame_no", "hr")
+    return _clean_beats(spark, data_dir).select("subject_id", "recording", "frame_no", "hr")
 
 
 def wave_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +298,7 @@ def blood_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_ecg_abp(spark: SparkSession, data_dir: str) -> DataFrame:
-    frames = ecg_frames(ecg_lines(spark, data_dir)).select("subject_id", "recording", "frame_no")
+    frames = frame_keys(ecg_lines(spark, data_dir))
     pressure = pressure_frames(abp_lines(spark, data_dir)).select(
         "recording", "frame_no", "systolic", "diastolic", F.lit(True).alias("has_abp")
     )

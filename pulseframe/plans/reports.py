@@ -290,7 +290,7 @@ def frame_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "frame_labels").distinct().withColumn(
         "recording", recording_of(F.col("file_name"))
     )
-    frames = R.frames_of(spark, data_dir).select(
+    frames = R.frame_keys(R.ecg_lines(spark, data_dir)).select(
         "recording", "frame_no", F.lit(True).alias("_exists")
     )
     joined = labels.join(frames, ["recording", "frame_no"], "left")

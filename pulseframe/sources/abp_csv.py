@@ -6,7 +6,7 @@ samples per second, an optional line 3 another signal.  Only line 2 is read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import ABP_FRAME_LEN
@@ -81,23 +81,17 @@ def pressure_frames(lines: DataFrame, frame_len: int = ABP_FRAME_LEN) -> DataFra
     per_line = pressure_lines(lines).withColumn(
         "n_frames", F.floor(F.size("values") / F.lit(frame_len)).cast("int")
     )
-    frames = per_line.select(
-        "subject_id",
-        "recording",
-        "values",
-        F.explode(
-            F.when(
-                F.col("n_frames") > 0, F.sequence(F.lit(0), F.col("n_frames") - 1)
-            ).otherwise(F.array().cast("array<int>"))
-        ).alias("frame_no"),
-    )
-    chunk = F.slice("values", F.col("frame_no") * frame_len + 1, frame_len)
-    out = frames.select(
-        "subject_id",
-        "recording",
-        F.col("frame_no").cast("bigint").alias("frame_no"),
-        F.array_max(chunk).alias("systolic"),
-        F.array_min(chunk).alias("diastolic"),
-        F.size(F.filter(chunk, lambda v: v.isNull())).alias("n_null"),
-    )
+    numbers = F.when(F.col("n_frames") > 0, F.sequence(F.lit(0), F.col("n_frames") - 1))
+
+    def pressures(frame_no: Column) -> Column:
+        chunk = F.slice("values", frame_no * frame_len + 1, frame_len)
+        return F.struct(
+            frame_no.cast("bigint").alias("frame_no"),
+            F.array_max(chunk).alias("systolic"),
+            F.array_min(chunk).alias("diastolic"),
+            F.size(F.filter(chunk, lambda v: v.isNull())).alias("n_null"),
+        )
+
+    # Reduced before they become rows: the signal is not copied to each frame.
+    out = per_line.select("subject_id", "recording", F.inline(F.transform(numbers, pressures)))
     return out.dropDuplicates(["recording", "frame_no"])

@@ -30,7 +30,8 @@ def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 def analysed_messages(msgs: DataFrame) -> DataFrame:
     """Each ECG message analysed as one frame at its own length; no state."""
     ecg = decoded(msgs.where(F.col("topic") == ECG_TOPIC))
-    analysed = analyze_frames(ecg, samples="samples", malformed=F.col("reason").isNotNull())
+    analysed = analyze_frames(ecg, samples="samples", malformed=F.col("reason").isNotNull(),
+                              drop=("samples", "value", "z", "extrema"))
     return analysed.withColumn("subject_key", F.col("key"))
 
 
