@@ -113,3 +113,15 @@ def test_beat_events_match_walk_through(spark, data_root, folder):
             want[(rec, sample_no)] = gap
     got = {(r.recording, r.sample_no): r.rr_prev_ms for r in beat_events(spark, data_dir).collect()}
     assert got == want
+
+
+def test_middle_beat_needs_one_peak_only(spark, data_dir):
+    beats = {(r.recording, r.frame_no): r for r in R.middle_beat(spark, data_dir).collect()}
+    frames = R.r_peaks(spark, data_dir).collect()
+    assert len(beats) == len(frames)
+    for row in frames:
+        peaks, k = row.r_peaks, len(row.r_peaks) // 2
+        want = (peaks[k] if peaks else None, peaks[k - 1] if k else None,
+                peaks[k + 1] if k + 1 < len(peaks) else None)
+        beat = beats[row.recording, row.frame_no]
+        assert (beat.r_x, beat.prev_r, beat.next_r) == want
