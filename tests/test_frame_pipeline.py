@@ -115,9 +115,9 @@ def test_beat_events_match_walk_through(spark, data_root, folder):
     assert got == want
 
 
-def test_middle_beat_needs_one_peak_only(spark, data_dir):
-    beats = {(r.recording, r.frame_no): r for r in R.middle_beat(spark, data_dir).collect()}
-    frames = R.r_peaks(spark, data_dir).collect()
+def test_middle_beat_needs_one_peak_only(spark, odd):
+    beats = {(r.recording, r.frame_no): r for r in R.middle_beat(spark, odd).collect()}
+    frames = R.r_peaks(spark, odd).collect()
     assert len(beats) == len(frames)
     for row in frames:
         peaks, k = row.r_peaks, len(row.r_peaks) // 2
