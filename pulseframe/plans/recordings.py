@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import FRAME_LEN, RISK_FLAGS
+from ..config import ABP_REPEAT, FRAME_LEN, RISK_FLAGS
 from ..functions import signal as S
 from ..operators.features import analyze_frames, conditioned, detect_beats, finished
 from ..functions.parsing import parse_decimal, recording_of, second_field
@@ -77,9 +77,9 @@ def frame_keys(lines: DataFrame, w: int = FRAME_LEN) -> DataFrame:
     )
 
 
-def frame_analysis(lines: DataFrame) -> DataFrame:
+def frame_analysis(lines: DataFrame, w: int = FRAME_LEN) -> DataFrame:
     """Every complete ECG frame with its features, status, flags and risk, without its signals."""
-    return analyze_frames(ecg_frames(lines), malformed=F.col("n_null") > 0,
+    return analyze_frames(ecg_frames(lines, w), malformed=F.col("n_null") > 0,
                           drop=("samples", "z", "extrema"))
 
 
@@ -88,14 +88,16 @@ def subject_order() -> list[str]:
     return ["recording", "frame_no"]
 
 
-def analyze(ecg: DataFrame, abp: DataFrame) -> DataFrame:
-    """One result row per complete ECG frame (the ``analyze_recordings`` table).
+def analyze(ecg: DataFrame, abp: DataFrame, w: int = FRAME_LEN) -> DataFrame:
+    """One result row per complete ECG frame of ``w`` samples (the ``analyze_recordings`` table).
+
+    Pressure frames cover the same time, so ``w`` must be a multiple of ``ABP_REPEAT``.
 
     Also keeps the per-frame feature and flag columns that reports reuse;
     ``results`` selects the published columns.
     """
-    frames = frame_analysis(ecg)
-    pressure = pressure_frames(abp).select("recording", "frame_no", "systolic", "diastolic",
+    frames = frame_analysis(ecg, w)
+    pressure = pressure_frames(abp, w // ABP_REPEAT).select("recording", "frame_no", "systolic", "diastolic",
                                           F.lit(True).alias("has_abp"))
     paired = frames.join(pressure, ["recording", "frame_no"], "left").withColumn(
         "has_abp", F.coalesce("has_abp", F.lit(False))
@@ -324,7 +326,6 @@ def read_abp_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsample_hold(spark: SparkSession, data_dir: str) -> DataFrame:
     """ABP samples repeated four times, giving the ECG's 500 samples per second."""
-    from ..config import ABP_REPEAT
     from ..sources.abp_csv import read_abp_csv as parse
     from ..sources.abp_csv import upsample_hold as hold
 

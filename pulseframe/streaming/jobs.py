@@ -16,6 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..config import BP_TOPIC, ECG_TOPIC, RISK_FLAGS, RR_HISTORY
 from ..plans.message_results import STORE_COLUMNS, bp_pressure, nearest_pressure, with_history
@@ -171,6 +172,34 @@ def _as_messages(results: DataFrame) -> DataFrame:
     )
 
 
+def _report_line():
+    """A message's stress and heart risk as readable text, or a notice that it was skipped."""
+    text = F.format_string("Stress Index is:%.1f Heart Risk is:%.3f", F.round("stress", 1), F.round("risk", 3))
+    return F.when(F.col("status") == "ok", text).otherwise("Invalid Window, Skipped")
+
+
+def stream_report(spark: SparkSession, data_dir: str, folder: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """One readable line for every ECG message, settled for any order of arrival."""
+    return vitals(spark, data_dir, folder, max_files_per_trigger).select(
+        "subject_key", "partition", "offset", _report_line().alias("line"))
+
+
+def start_report(spark: SparkSession, data_dir: str, folder: str, every: str = "5 seconds",
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep writing the lines of new ECG messages as text under ``folder/lines`` until stopped.
+
+    The live form of ``stream_report``: it looks for messages ``every`` so often
+    and resumes from ``folder/checkpoint``.  Stress follows the order of arrival,
+    and each partition's messages must arrive in offset order, as topics deliver them.
+    """
+    results = P.with_state(P.analysed_messages(_source(spark, data_dir, max_files_per_trigger)))
+    return (results.select(_report_line().alias("value")).writeStream.format("text")
+            .option("path", os.path.join(folder, "lines"))
+            .option("checkpointLocation", os.path.join(folder, "checkpoint"))
+            .trigger(processingTime=every).start())
+
+
 def stream_hr_minute_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per sender and one-minute event-time window: messages, usable frames, HR statistics."""
     ok = F.col("status") == "ok"
