@@ -13,11 +13,11 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those that no language covers for the most part."""
-    added = ("lang_pred", "score", "spans")
     model = language.fit_language_model(docs)
-    labelled = language.label_languages(docs.select(F.struct("*").alias("doc"), "text"), model)
+    others = F.struct(*[c for c in docs.columns if c != "text"])  # in one column, so no name clashes
+    labelled = language.label_languages(docs.select(others.alias("others"), "text"), model)
     kept = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return labelled.drop(*added[2:]).where(kept).select("doc.*")
+    return labelled.where(kept).select(*[c if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

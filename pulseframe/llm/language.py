@@ -24,6 +24,8 @@ from pulseframe.llm.words import SPACE, find_words, per_text, slices, text_bytes
 MAX_TRAINING_TEXTS = 20_000
 BUCKETS = 1 << 15
 SWITCH_PENALTY = 12.0
+# Text bytes labelled at once; the running totals take about 40 times as much memory.
+LABELLED_BYTES = 4_000_000
 UNKNOWN = "und"
 IMPOSSIBLE = -50.0  # score of a word in a language that does not use its script
 
@@ -50,9 +52,17 @@ _FOLDED[SPACE] = 0x20
 _LETTER = regex.compile(r"\p{L}")
 
 
+def _running_total(values: np.ndarray, dtype: type) -> np.ndarray:
+    """Sums of the first 0, 1, ... values."""
+    total = np.zeros(len(values) + 1, dtype=dtype)
+    np.cumsum(values, dtype=dtype, out=total[1:])
+    return total
+
+
 def _trigrams(data: np.ndarray) -> np.ndarray:
     """For every byte, the bucket of it and its neighbours; white space is one symbol."""
-    padded = np.concatenate(([0x20], _FOLDED[data], [0x20])).astype(np.uint32)
+    padded = np.full(len(data) + 2, 0x20, dtype=np.uint32)
+    padded[1:-1] = _FOLDED[data]
     code = padded[:-2] << np.uint32(16) | padded[1:-1] << np.uint32(8) | padded[2:]
     return (code * np.uint32(2654435761)) >> np.uint32(32 - 15)
 
@@ -107,16 +117,16 @@ def word_scores(model: LanguageModel, data: np.ndarray, starts: np.ndarray, ends
     grams, scripts = _trigrams(data), SCRIPTS[data]
     scores = np.empty((len(starts), len(model.languages)), dtype=np.float64)
     for k in range(len(model.languages)):
-        total = np.concatenate(([0.0], np.cumsum(model.scores[:, k][grams], dtype=np.float64)))
+        total = _running_total(model.scores[:, k][grams], np.float64)
         scores[:, k] = total[ends] - total[starts]
     scores -= scores.max(axis=1, initial=-np.inf, keepdims=True)
     for script in range(1, N_SCRIPTS):
         if (scripts == script).any():
-            total = np.concatenate(([0], np.cumsum(scripts == script)))
+            total = _running_total(scripts == script, np.int64)
             has = total[ends] > total[starts]
             if model.uses[script].any():  # a script that no language uses rules none out
                 scores[np.ix_(has, ~model.uses[script])] += IMPOSSIBLE
-    total = np.concatenate(([0], np.cumsum(scripts > 0)))
+    total = _running_total(scripts > 0, np.int64)
     scores[total[ends] == total[starts]] = 0
     return scores
 
@@ -172,7 +182,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
     names = np.array([*model.languages, UNKNOWN], dtype=object)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8_000_000):
+        for batch in slices(batches, "text", LABELLED_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             n, words = batch.num_rows, find_words(data, offsets)
             lang, score = np.full(n, len(model.languages)), np.zeros(n)
@@ -180,7 +190,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
             spans = pa.array([None] * n, SPANS_ARROW)
             if model.languages:
                 labels = best_labels(word_scores(model, data, words.starts, words.ends), words.first, penalty)
-                total = np.concatenate(([0], np.cumsum(letters)))
+                total = _running_total(letters, np.int64)
                 weight = total[words.ends] - total[words.starts]
                 sums = np.bincount(words.text * len(model.languages) + labels, weight,
                                    n * len(model.languages)).reshape(n, -1)
