@@ -13,6 +13,11 @@ others (in a family of edited copies that is the original), so a large group
 costs one comparison per member.  Members of a bucket that are still apart
 meet centres drawn by hash in the next passes, another one in each bucket,
 until a pass finds no new link or ``passes`` are done.
+
+What is then still apart in a bucket is settled exactly.  Similar texts share
+most of their weight, so the first shingle they share, in any fixed order of all
+shingles, comes early in both.  With rare shingles first, few other texts meet
+there, and those that do are compared.
 """
 
 from __future__ import annotations
@@ -35,6 +40,9 @@ ROWS = 5
 PASSES = 4
 # Members that one task compares with a centre before the next task takes over.
 GROUP_ROWS = 500
+# Texts that hold a shingle are counted by this many upper bits of its hash.
+COUNT_BITS = 20
+ROUNDING = 1e-9
 
 
 def weighted_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -164,6 +172,66 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float = THRESHOLD) -
     return rows.select("doc", "centre", "text").mapInArrow(compare, "u long, v long")
 
 
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """For each value of a hash's upper bits, how often the texts hold shingles with it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+        for batch in slices(batches, "text"):
+            _, value, _ = weighted_shingles(batch.column("text"))
+            sums += np.bincount((value >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(sums))
+        at = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[at])], ["part", "n"])
+
+    found = (texts.select("text").mapInArrow(count, "part long, n long")
+             .groupBy("part").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+    counts[found["part"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """``doc, shingle, before``: the rarest shingles of each text that other texts may hold.
+
+    ``before`` is the share of the text's weight on rarer shingles.  It is at most
+    1 - ``threshold`` for the first shingle shared with a text that is similar enough.
+    """
+    counts = shingle_counts(texts)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            text, value, weight = weighted_shingles(batch.column("text"))
+            seen = counts[(value >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+            order = np.lexsort((value, seen, text))
+            text, value, seen = text[order], value[order], seen[order]
+            total = np.concatenate(([0], np.cumsum(weight[order])))
+            cuts = total[np.searchsorted(text, np.arange(batch.num_rows + 1))]
+            before = (total[:-1] - cuts[text]) / (cuts[text + 1] - cuts[text])
+            at = np.flatnonzero((before <= 1 - threshold + ROUNDING) & (seen > 1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(text[at])), pa.array(value[at].view(np.int64)),
+                 pa.array(before[at])], ["doc", "shingle", "before"])
+
+    return texts.select("doc_id", "text").mapInArrow(choose, "doc long, shingle long, before double")
+
+
+def pairs_apart(placed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """``doc, centre``: all pairs of different components that can be similar enough.
+
+    ``placed`` has ``doc, component``.  If texts share the parts x and y of their
+    weights, their similarity is at most 1 / (1 / x + 1 / y - 1).
+    """
+    asked = texts.join(placed.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")
+    rare = cut_lineage(rare_shingles(asked, threshold).join(placed, "doc"))
+    mixed = (rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select("shingle"))
+    rare = cut_lineage(rare.join(mixed, "shingle").withColumn("part", 1 / (1 - F.col("before"))))
+    a, b = rare.alias("a"), rare.alias("b")
+    return (a.join(b, F.expr("a.shingle = b.shingle and a.component < b.component")
+                   & (F.col("a.part") + F.col("b.part") <= 1 + 1 / threshold + ROUNDING))
+            .select(F.col("b.doc").alias("doc"), F.col("a.doc").alias("centre")).distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, passes: int = PASSES) -> DataFrame:
     """``doc_id, class_id, kept`` for every row of ``doc_id, text``.
 
@@ -214,6 +282,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, passes
         classes = connected_components(links)
         used = found.select("bucket", F.col("centre").alias("doc")).distinct()
         tried = used if tried is None else tried.union(used)
+
+    placed = cut_lineage(members.join(classes, members["doc"] == classes["node"], "left")
+                         .select("doc", "bucket", F.coalesce("component", "doc").alias("component")))
+    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select("bucket"))
+    apart = cut_lineage(placed.join(mixed, "bucket").select("doc", "component").distinct())
+    if not apart.isEmpty():
+        pairs = cut_lineage(pairs_apart(apart, texts, threshold))
+        classes = connected_components(links.union(verified(pairs, texts, threshold)))
     same = signed.select("doc_id", "same").join(distinct.select("same", "doc"), "same")
     found = (same.join(classes, F.col("doc") == F.col("node"), "left")
              .groupBy("doc_id").agg(F.min(F.coalesce("component", "doc")).alias("class_id")))

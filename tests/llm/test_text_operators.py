@@ -142,6 +142,18 @@ def test_near_copies_share_a_class(spark):
     assert near_text.near_duplicate_classes(documents(spark, [])).count() == 0
 
 
+def test_a_near_copy_is_found_in_a_bucket_of_many_texts(spark, monkeypatch):
+    rng = random.Random(6)
+    fresh = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    boilerplate = fresh(170)
+    texts = [boilerplate + fresh(30) for _ in range(60)]  # about 0.73 similar to each other
+    texts.append(texts[40][:-12] + fresh(12))
+    monkeypatch.setattr(near_text, "band_keys", lambda docs: docs.select(
+        "doc_id", F.md5("text").alias("same"), F.array(F.lit(1).cast("long")).alias("bands")))
+    got = near_text.near_duplicate_classes(documents(spark, map(" ".join, texts))).orderBy("doc_id").collect()
+    assert [r.class_id for r in got] == [*range(60), 40]
+
+
 def test_replies_are_linked_to_what_they_quote(spark):
     turns = [
         (1, 0, "First question.\nSecond line."),
