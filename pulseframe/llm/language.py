@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulseframe.llm.words import SPACE, find_words, per_text, slices, text_bytes
+from pulseframe.llm.words import SPACE, find_words, slices, text_bytes
 
 # The model is fitted on at most about this many labelled texts, chosen by hash.
 MAX_TRAINING_TEXTS = 20_000
@@ -29,27 +29,52 @@ LABELLED_BYTES = 4_000_000
 UNKNOWN = "und"
 IMPOSSIBLE = -50.0  # score of a word in a language that does not use its script
 
-# Scripts by the first byte of a letter's UTF-8 form; 0 is no letter or unknown.
-SCRIPTS = np.zeros(256, dtype=np.uint8)
-for _script, (_first, _last) in enumerate((
-        (0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xCA),  # Latin
-        (0xCD, 0xCF),  # Greek
-        (0xD0, 0xD3),  # Cyrillic
-        (0xD4, 0xD5),  # Armenian
-        (0xD6, 0xD7),  # Hebrew
-        (0xD8, 0xDB),  # Arabic
-        (0xE0, 0xE0),  # South and Southeast Asian scripts
-        (0xE3, 0xE3),  # Kana
-        (0xE4, 0xE9),  # Han
-        (0xEA, 0xED),  # Hangul
-)):
-    SCRIPTS[_first:_last + 1] = max(1, _script - 1)
-N_SCRIPTS = int(SCRIPTS.max()) + 1
+# Code points of scripts that tell languages apart; letters of all other scripts are one more class.
+SCRIPT_RANGES = (
+    ((0x41, 0x2FF), (0x1E00, 0x1EFF)),  # Latin
+    ((0x370, 0x3FF), (0x1F00, 0x1FFF)),  # Greek
+    ((0x400, 0x52F),),  # Cyrillic
+    ((0x530, 0x58F),),  # Armenian
+    ((0x590, 0x5FF),),  # Hebrew
+    ((0x600, 0x6FF), (0x750, 0x77F), (0x8A0, 0x8FF), (0xFB50, 0xFDFF), (0xFE70, 0xFEFF)),  # Arabic
+    ((0x900, 0xFFF),),  # South and Southeast Asian scripts
+    ((0x3040, 0x30FF),),  # Kana
+    ((0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF)),  # Han
+    ((0x1100, 0x11FF), (0x3130, 0x318F), (0xAC00, 0xD7FF)),  # Hangul
+)
+N_SCRIPTS = len(SCRIPT_RANGES) + 2
+
+
+def _script_table() -> np.ndarray:
+    """The script of every code point; 0 is no letter."""
+    scripts = np.full(0x110000, N_SCRIPTS - 1, dtype=np.uint8)
+    for script, ranges in enumerate(SCRIPT_RANGES, 1):
+        for first, last in ranges:
+            scripts[first:last + 1] = script
+    letters = np.zeros(len(scripts), dtype=bool)
+    for found in regex.finditer(r"\p{L}+", "".join(map(chr, range(len(scripts))))):
+        letters[found.start():found.end()] = True
+    return scripts * letters
+
+
+SCRIPTS = _script_table()
+_ASCII_SCRIPTS = np.where(np.arange(256) < 0x80, SCRIPTS[:256], 0).astype(np.uint8)
 
 _FOLDED = np.arange(256, dtype=np.uint32)
 _FOLDED[0x41:0x5B] += 0x20
 _FOLDED[SPACE] = 0x20
-_LETTER = regex.compile(r"\p{L}")
+
+
+def letter_scripts(data: np.ndarray) -> np.ndarray:
+    """For every byte of UTF-8 text, the script of the letter that starts there, or 0."""
+    scripts = _ASCII_SCRIPTS[data]
+    for size, first, last in ((2, 0xC2, 0xDF), (3, 0xE0, 0xEF), (4, 0xF0, 0xF4)):
+        at = np.flatnonzero((data >= first) & (data <= last))
+        code = data[at].astype(np.int32) & (0x7F >> size)
+        for k in range(1, size):
+            code = code << 6 | data[at + k] & 0x3F
+        scripts[at] = SCRIPTS[code]
+    return scripts
 
 
 def _running_total(values: np.ndarray, dtype: type) -> np.ndarray:
@@ -91,7 +116,7 @@ def fit_language_model(docs: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) ->
         sums: dict[str, np.ndarray] = {}
         for batch in slices(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
-            grams, scripts = _trigrams(data), SCRIPTS[data]
+            grams, scripts = _trigrams(data), letter_scripts(data)
             for lang, a, b in zip(batch.column("lang").to_pylist(), offsets, offsets[1:]):
                 counts = sums.setdefault(lang, np.zeros(BUCKETS + N_SCRIPTS, dtype=np.int64))
                 counts[:BUCKETS] += np.bincount(grams[a:b], minlength=BUCKETS)
@@ -114,7 +139,7 @@ def fit_language_model(docs: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) ->
 
 def word_scores(model: LanguageModel, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Score of every word in every language; 0 for words without letters."""
-    grams, scripts = _trigrams(data), SCRIPTS[data]
+    grams, scripts = _trigrams(data), letter_scripts(data)
     scores = np.empty((len(starts), len(model.languages)), dtype=np.float64)
     for k in range(len(model.languages)):
         total = _running_total(model.scores[:, k][grams], np.float64)
@@ -186,11 +211,10 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
             data, offsets = text_bytes(batch.column("text"))
             n, words = batch.num_rows, find_words(data, offsets)
             lang, score = np.full(n, len(model.languages)), np.zeros(n)
-            letters = SCRIPTS[data] > 0
             spans = pa.array([None] * n, SPANS_ARROW)
             if model.languages:
                 labels = best_labels(word_scores(model, data, words.starts, words.ends), words.first, penalty)
-                total = _running_total(letters, np.int64)
+                total = _running_total(letter_scripts(data) > 0, np.int64)
                 weight = total[words.ends] - total[words.starts]
                 sums = np.bincount(words.text * len(model.languages) + labels, weight,
                                    n * len(model.languages)).reshape(n, -1)
@@ -198,11 +222,6 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
                 lang = np.where(in_text > 0, sums.argmax(axis=1), lang)
                 score = sums.max(axis=1) / np.maximum(in_text, 1)
                 spans = _spans(words, labels, names)
-            # Bytes outside ASCII may be signs: such texts without Latin letters are looked at closely.
-            plain = per_text(letters & (data < 0x80), offsets) > 0
-            for i in np.flatnonzero(~plain):
-                if not _LETTER.search(batch.column("text")[i].as_py() or ""):
-                    lang[i], score[i] = len(model.languages), 0
             score = np.where(lang == len(model.languages), 0.0, score)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(names[lang], pa.string()), pa.array(score), spans],

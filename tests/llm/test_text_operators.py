@@ -86,6 +86,17 @@ def test_languages_of_mixed_and_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_letters_of_every_script_count(spark):
+    texts = ["საქართველოს მთავარი ქალაქი", "አዲስ አበባ ከተማ", "မြန်မာ ဘာသာ", "ភាសា ខ្មែរ", "ދިވެހި ބަސް",
+             "ܠܫܢܐ ܣܘܪܝܝܐ", "ⵜⴰⵎⴰⵣⵉⵖⵜ", "𞤀𞤁𞤂𞤃", "plain English words", "Tiếng Việt"]
+    rows = [(i, text, f"l{i}") for i, text in enumerate(texts)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    signs = ["😀 🎉", "— “…” 。", "१२ ৩"]
+    got = language.label_languages(documents(spark, texts + signs, "score string"), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == [f"l{i}" for i in range(len(texts))] + ["und"] * 3
+    assert [r.score for r in got] == [1.0] * len(texts) + [0.0] * 3
+
+
 def test_best_labels_equal_a_plain_viterbi():
     rng = np.random.default_rng(4)
     first, penalty = np.array([0, 0, 7, 8, 30]), 1.5
