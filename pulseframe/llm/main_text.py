@@ -29,6 +29,8 @@ OTHER_PARTS = frozenset("""ad ads adv advert adverts advertisement advertising s
     replies discussion sidebar aside nav navbar navigation menu breadcrumb breadcrumbs pagination pager
     footer masthead header share sharing social related recommended recommendations widget toolbar
     contentinfo complementary search""".split())
+# Those of them that mark what readers wrote, which can be longer than the article.
+REPLIES = frozenset("comment comments commentlist disqus respond reply replies".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt
     ruby s samp small span strike strong sub sup time tt u var wbr""".split())
@@ -49,6 +51,7 @@ class PageTree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tag, self.parent, self.dropped = ["body"], [-1], [False]
+        self.named: dict[int, frozenset[str]] = {}  # dropped for these words in their names alone
         self.open, self.names = [0], Counter()
         self.text: list[tuple[int, str]] = []
         self.feed(html)
@@ -68,6 +71,9 @@ class PageTree(HTMLParser):
         self.tag.append(tag)
         self.parent.append(parent)
         self.dropped.append(self._is_other_part(tag, dict(attrs)))
+        if self.dropped[-1] and tag not in DROPPED and tag not in ("header", "article", "main") and not (
+                "hidden" in dict(attrs)):
+            self.named[len(self.tag) - 1] = OTHER_PARTS.intersection(_PART.split(_marks(dict(attrs))))
         self.open.append(len(self.tag) - 1)
         self.names[tag] += 1
         if tag not in INLINE:
@@ -100,13 +106,62 @@ class PageTree(HTMLParser):
         if tag in ("article", "main"):
             words = _PART.split((attrs.get("class") or "").lower())
             return bool({"comment", "related", "ad", "promo", "sponsored"} & set(words))
-        marks = " ".join(filter(None, map(attrs.get, ("class", "id", "role")))).lower()
-        return bool(marks) and not OTHER_PARTS.isdisjoint(_PART.split(_LAYOUT.sub("", marks)))
+        return not OTHER_PARTS.isdisjoint(_PART.split(_marks(attrs)))
+
+
+def _marks(attrs: dict[str, str | None]) -> str:
+    return _LAYOUT.sub("", " ".join(filter(None, map(attrs.get, ("class", "id", "role")))).lower())
+
+
+def _paragraph_points(text: str) -> float:
+    return 1 + len(_COMMAS.findall(text)) + min(len(text) / 100, 3)
+
+
+def _keep_wrappers(page: PageTree) -> None:
+    """Take back elements dropped for their names that wrap the article.
+
+    These hold all article and main elements of the page, or, with others of such
+    names, several paragraphs with most of the page's points.  Links, replies and
+    parts dropped for their tags do not count.
+    """
+    tag, parent, n = page.tag, page.parent, len(page.tag)
+    out, block = [False] * n, list(range(n))
+    for i in range(1, n):
+        up = parent[i]
+        out[i] = out[up] or tag[i] == "a" or page.dropped[i] and not REPLIES.isdisjoint(page.named.get(i, REPLIES))
+        block[i] = block[up] if tag[i] in INLINE else i
+    paragraphs: dict[int, list[str]] = {}
+    for i, text in page.text:
+        if not out[i] and text.strip():
+            paragraphs.setdefault(block[i], []).append(text)
+    points, articles, several = [0.0] * n, [0] * n, [0] * n
+    for i, parts in paragraphs.items():
+        text = " ".join("".join(parts).split())
+        if len(text) >= MIN_PARAGRAPH and tag[i] not in HEADINGS:
+            points[i], several[i] = _paragraph_points(text), 1
+    for i in range(n - 1, 0, -1):
+        articles[i] += tag[i] in ("article", "main") and not out[i]
+        points[parent[i]] += points[i]
+        several[parent[i]] += several[i]
+        articles[parent[i]] += articles[i]
+    held, count = Counter(), Counter()
+    for i, words in page.named.items():
+        up = parent[i]
+        while up > 0 and page.named.get(up) != words:
+            up = parent[up]
+        if up <= 0:  # not inside another one of these names
+            held[words] += points[i]
+            count[words] += several[i]
+    for i, words in page.named.items():
+        if not out[i] and (count[words] > 1 and held[words] > points[0] / 2 or 0 < articles[i] == articles[0]):
+            page.dropped[i] = False
 
 
 def main_text(html: str) -> str:
     """The article's text, its blocks in page order joined by single spaces."""
     page = PageTree(html)
+    if page.named:
+        _keep_wrappers(page)
     tag, parent, n = page.tag, page.parent, len(page.tag)
     dropped, in_link, block = page.dropped, [False] * n, list(range(n))
     for i in range(1, n):
@@ -129,7 +184,7 @@ def main_text(html: str) -> str:
         text = " ".join("".join(parts).split())
         if len(text) < MIN_PARAGRAPH or tag[i] in HEADINGS:
             continue
-        score = 1 + len(_COMMAS.findall(text)) + min(len(text) / 100, 3)
+        score = _paragraph_points(text)
         up = parent[i] if i else 0
         for level in range(LEVELS):
             points[up] += score / (1, 2, 6, 9, 12)[level]

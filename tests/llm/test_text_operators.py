@@ -126,6 +126,16 @@ def test_main_text_leaves_other_parts_out(spark):
         main_text(html), "", "", "Short."]
 
 
+@pytest.mark.parametrize("name", ["elementor-widget-container", "site header-fixed", "layout-sidebar-right"])
+def test_main_text_keeps_an_article_whose_wrapper_is_named_like_another_part(name):
+    body = "A sentence that is long enough, with commas, to count as a paragraph of the article."
+    rest = f"<div class=sidebar><p>{body}</p></div><div id=comments>{f'<p>{body}</p>' * 9}</div>"
+    assert main_text(f"<div class='{name}'><p>{body}</p><p>{body}</p></div>{rest}") == f"{body} {body}"
+    assert main_text(f"<div class='{name}'><article><p>{body}</p></article>{rest}</div>") == body
+    assert main_text("<article>" + f"<div class='{name}'><p>{body}</p></div>" * 3 + "</article>") == " ".join([body] * 3)
+    assert main_text(f"<article><p>Short.</p><div class=ad><p>{body}</p></div></article>") == "Short."
+
+
 def test_signatures_estimate_probability_jaccard():
     value = np.arange(1, 400, dtype=np.uint64) * np.uint64(7919)
     a, b = (value[:300], np.arange(300) % 3 + 1), (value[50:350], np.arange(300) % 4 + 1)
