@@ -32,6 +32,7 @@ RECORDS = ("archive string, start long, end long, gap string, record_type string
            "target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary")
 
 _NEXT = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_HEAD_END = re.compile(rb"\r\n\r\n|\r\nWARC/1\.[01]\r\n")
 _PADDING = re.compile(rb"[\x00\r\n]*")
 _CHUNK = 1 << 16
 
@@ -130,9 +131,10 @@ def _member(data: bytes, start: int) -> tuple[bytes, int]:
 
 def _record(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
     """Headers, block and end of the plain record at ``start``; ValueError if a check fails."""
-    blank = data.find(b"\r\n\r\n", start, start + _CHUNK)
-    if not data.startswith(b"WARC/1.", start) or blank < 0:
+    found = _HEAD_END.search(data, start) if data.startswith(b"WARC/1.", start) else None
+    if not found or found[0] != b"\r\n\r\n":
         raise ValueError("no record header")
+    blank = found.start()
     lines = data[start:blank].decode("utf-8", "replace").split("\r\n")[1:]
     headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     length = headers.get("content-length", "")

@@ -132,3 +132,9 @@ def test_reader_salvages_what_follows_damage():
     start = len(members[0])
     assert gaps[0] == (start, start + len(damaged)) and gaps[-1] == (len(archive) - 4, len(archive))
     assert list(warc.salvage(b"")) == []
+
+
+def test_reader_finds_records_with_long_headers():
+    url = "data:text/plain," + "x" * 200_000
+    parts = list(warc.salvage(gzip.compress(warc.format_record(1, url, b"payload", None))))
+    assert [(p.gap, p.headers.get("warc-target-uri")) for p in parts] == [(None, url)]
