@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from pulseframe.llm.words import SPACE, find_words, slices, text_bytes
 
-# The model is fitted on at most about this many labelled texts, chosen by hash.
+# The model is fitted on at most about this many labelled texts of each language, chosen by hash.
 MAX_TRAINING_TEXTS = 20_000
 BUCKETS = 1 << 15
 SWITCH_PENALTY = 12.0
@@ -104,13 +104,14 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> LanguageModel:
     """Count trigrams and scripts per language over texts whose ``lang`` is not null.
 
-    About ``max_texts`` texts are used, chosen by a hash of their id.  What
-    comes to the driver is one row per bucket and language.
+    Of each language about ``max_texts`` texts are used, chosen by a hash of their
+    id, or all if it has fewer.  What comes to the driver is one row per bucket
+    and language.
     """
     known = docs.where("text is not null and lang is not null")
-    total = known.count()
-    share = min(1.0, max_texts / max(total, 1))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    shares = known.groupBy("lang").agg((max_texts / F.count("*")).alias("share"))
+    chosen = (known.select("doc_id", "lang", "text").join(F.broadcast(shares), "lang")
+              .where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("share") * (1 << 40)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

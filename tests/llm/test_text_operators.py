@@ -97,6 +97,12 @@ def test_letters_of_every_script_count(spark):
     assert [r.score for r in got] == [1.0] * len(texts) + [0.0] * 3
 
 
+def test_rare_languages_are_learned_beside_common_ones(spark):
+    rows = [(i, "common words", "aa") for i in range(2000)] + [(5000 + i, "llü año", "bb") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.fit_language_model(docs, max_texts=20).languages == ["aa", "bb"]
+
+
 def test_best_labels_equal_a_plain_viterbi():
     rng = np.random.default_rng(4)
     first, penalty = np.array([0, 0, 7, 8, 30]), 1.5
