@@ -4,8 +4,9 @@ Quoted lines start with ``>``, one for each level.  Taking off one level at a
 time leaves at each level the lines written there.  Their paragraphs are
 normalised and hashed, and a quoted paragraph's hash is looked up among the
 paragraphs that messages wrote themselves.  The original of a first-level quote
-is the message replied to; following these links up leads to the message that
-opened the conversation.  Only built-in DataFrame functions are used.
+is the message replied to; where none is known, that of the nearest deeper level
+takes its place.  Following these links up leads to the message that opened the
+conversation.  Only built-in DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -70,21 +71,22 @@ def reply_links(messages: DataFrame) -> DataFrame:
     """``conv_id, turn, parent``: the message each one replies to, where a quotation shows it.
 
     An original comes before the message that quotes it.  One of the same
-    conversation is preferred, then the earliest anywhere.  With several quoted
-    messages the latest is the parent.
+    conversation is preferred, then the earliest anywhere.  Of the levels of
+    quotation the first with an original counts; with several quoted messages
+    there the latest is the parent.
     """
     passages = cut_lineage(quoted_passages(messages))
     written = passages.where("level = 0")
     here = written.groupBy("passage", "conv_id").agg(F.min("turn").alias("turn_here"))
     anywhere = written.groupBy("passage").agg(F.min(F.struct("conv_id", "turn")).alias("first"))
-    asked = passages.where("level = 1").select("conv_id", "turn", "passage").distinct()
+    asked = passages.where("level > 0").groupBy("conv_id", "turn", "passage").agg(F.min("level").alias("level"))
     original = (F.when(F.col("turn_here") < F.col("turn"),
                        F.struct("conv_id", F.col("turn_here").alias("turn")))
                 .when(F.col("first") < F.struct("conv_id", "turn"), F.col("first")))
     return (asked.join(here, ["passage", "conv_id"], "left").join(anywhere, "passage", "left")
             .withColumn("original", original).where("original is not null")
             .groupBy("conv_id", "turn")
-            .agg(F.max(F.struct((F.col("original.conv_id") == F.col("conv_id")).alias("here"), "original"))
+            .agg(F.max(F.struct(-F.col("level"), (F.col("original.conv_id") == F.col("conv_id")).alias("here"), "original"))
                  ["original"].alias("parent")))
 
 

@@ -193,3 +193,10 @@ def test_replies_are_linked_to_what_they_quote(spark):
     assert got[1, 1] == (1, 0, 1, 0, 1, "An answer.") and got[1, 2] == (1, 1, 1, 0, 2, "Thanks!")
     assert got[2, 0] == (1, 1, 1, 0, 2, "I saw this elsewhere.")
     assert got[2, 1] == (None, None, 2, 1, 0, "") and got[3, 0][:2] == (None, None) and len(got) == len(turns)
+
+
+def test_a_deeper_quotation_links_a_reply_whose_direct_original_is_missing(spark):
+    turns = [(1, 0, "First question."), (1, 1, "Unrelated."),  # made up for this test
+             (1, 3, "> > First question.\n>\n> A lost answer.\n\nThanks!")]
+    rows = quotes.linked_conversations(spark.createDataFrame(turns, "conv_id long, turn long, text string")).collect()
+    assert {r.turn: (r.parent_turn, r.root_turn) for r in rows} == {0: (None, 0), 1: (None, 1), 3: (0, 0)}
