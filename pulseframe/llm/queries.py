@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.llm import (
-    language, licenses, main_text, mixing, near_text, near_vectors, packing, quality, warc,
+    divergence, fill_middle, language, licenses, main_text, mixing, near_text, near_vectors, packing, quality,
+    scorer, warc,
 )
 from pulseframe.tables import cut_lineage, read_table, work_dir
 
@@ -84,3 +85,29 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(
         warc.page_id_of(F.col("record_id")).alias("page_id"), "payload_bytes",
         "payload_digest", "record_type", warc.page_id_of(F.col("refers_to")).alias("refers_to"))
+
+
+GOOD_SCORE = 0.7
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is a good one, by labels of three quarters of the documents."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    labels = read_table(spark, data_dir, "labels", "doc_id", "quality")
+    model = scorer.fit_scorer(docs, labels.where(~language.is_held_out(F.col("doc_id"))))
+    return scorer.score_texts(docs, model).select(
+        "doc_id", language.is_held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document rewritten for filling in a middle, and of the text rebuilt from that."""
+    found = fill_middle.fill_in_middle(read_table(spark, data_dir, "documents", "doc_id", "text"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.original(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def source_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the wording of every source differs from the others of its language, and by which terms."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents", "text", "lang", "source"))
