@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import HRV_DROP_RATIO, MS_PER_SAMPLE, RR_HISTORY
 from ..tables import cut_lineage
+from .ordering import join_null_safe
 
 
 def rmssd(history: str) -> Column:
@@ -83,18 +84,15 @@ def _last(arr: str, n: int) -> Column:
     return F.slice(arr, F.greatest(F.lit(1), F.size(arr) - (n - 1)), n)
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    """Inner join on ``cols`` where null keys match each other (a null sender is one subject)."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c)
-                             for c in right.columns])
-    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
-    return left.join(renamed, cond).drop(*[f"_r_{c}" for c in cols])
-
-
 def add_variability_chunked(df: DataFrame, key: list[str], chunk: list[str], within: list[str],
-                            ok: Column, rr: str = "rr", history_len: int = RR_HISTORY) -> DataFrame:
+                            ok: Column, rr: str = "rr", history_len: int = RR_HISTORY,
+                            start: DataFrame | None = None) -> DataFrame:
     """``add_variability`` with a subject's frames split into ordered chunks.
 
+    ``start`` continues from earlier frames that are not in ``df``: for each
+    subject that has some, the ``key`` columns and the ``history``, ``prev_hrv``
+    and ``counter`` after the last of them.
+
     A subject's order is ``chunk`` then ``within`` (for uploads: recording,
     then frame number).  Frame rows are exchanged on (subject, chunk), so a
     subject with a large share of all frames is spread over many tasks; only
@@ -108,7 +106,7 @@ def add_variability_chunked(df: DataFrame, key: list[str], chunk: list[str], wit
     3. the counter entering a chunk follows ``c_out = max(A, c_in + B)`` with
        ``A = 1 + P_end - M_end`` and ``B = P_end``; with ``Q`` the running sum
        of ``B`` this is ``c_out = Q + max(0, running max(A - Q))``, again a
-       window over chunk rows; inside the chunk
+       window over chunk rows (0 stands for the counter at the start); inside the chunk
        ``counter = max(c_in + P, 1 + P - M)``.
 
     Results equal ``add_variability`` on the same order.  The frame rows are
@@ -129,19 +127,27 @@ def add_variability_chunked(df: DataFrame, key: list[str], chunk: list[str], wit
         "_all", F.flatten(F.transform("_cells", lambda c: c["_rr"]))
     ).withColumn("_tail", _last("_all", L)).drop("_cells", "_all")
     wk = Window.partitionBy(*subj).orderBy(*chunk)
+    if start is None:
+        tails = tails.withColumns({"_h0": F.array().cast("array<int>"), "_prev0": F.lit(0.0), "_c0": F.lit(0)})
+    else:
+        tails = join_null_safe(tails, start.select(
+            *key, F.col("history").alias("_h0"), F.col("prev_hrv").alias("_prev0"), F.col("counter").alias("_c0")
+        ), key, "left").withColumns({"_h0": F.coalesce("_h0", F.array().cast("array<int>")),
+                                     "_c0": F.coalesce("_c0", F.lit(0))})
+    earlier = F.flatten(F.collect_list("_tail").over(wk.rowsBetween(-L, -1)))
     tails = (
-        tails.withColumn("_carry_all", F.flatten(F.collect_list("_tail").over(wk.rowsBetween(-L, -1))))
+        tails.withColumn("_carry_all", F.concat("_h0", earlier))
         .withColumn("_carry", _last("_carry_all", L))
         .withColumn("_end_all", F.concat("_carry", "_tail"))
         .withColumn("_end", _last("_end_all", L))
         .withColumn("_end_hrv", rmssd("_end"))
-        .withColumn("_prev_in", F.lag("_end_hrv", 1, 0.0).over(wk))
-        .select(*kc, "_carry", "_prev_in")
+        .withColumn("_prev_in", F.coalesce(F.lag("_end_hrv", 1).over(wk), "_prev0", F.lit(0.0)))
+        .select(*kc, "_carry", "_prev_in", "_c0")
     )
 
     wc = Window.partitionBy(*kc).orderBy(*within)
     run_c = wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    f = _join_null_safe(base, tails, kc)
+    f = join_null_safe(base, tails, kc)
     f = f.withColumn("_local", F.flatten(F.collect_list(rr).over(wc.rowsBetween(-(L - 1), 0))))
     f = f.withColumn("_hist_all", F.concat("_carry", "_local")).withColumn(
         "history", F.when(F.col("_is_ok"), _last("_hist_all", L))
@@ -155,18 +161,18 @@ def add_variability_chunked(df: DataFrame, key: list[str], chunk: list[str], wit
     f = f.withColumn("_p", F.sum("_step").over(run_c))
     f = f.withColumn("_m", F.min("_p").over(run_c))
 
-    ends = f.groupBy(*kc).agg(F.max_by(F.struct("_p", "_m"), F.struct(*within)).alias("_e"))
+    ends = f.groupBy(*kc).agg(F.max_by(F.struct("_p", "_m", "_c0"), F.struct(*within)).alias("_e"))
     run_k = wk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends = (
         ends.select(*kc, (F.lit(1) + F.col("_e._p") - F.col("_e._m")).alias("_a"),
-                    F.col("_e._p").alias("_b"))
+                    F.col("_e._p").alias("_b"), F.col("_e._c0").alias("_c0"))
         .withColumn("_q", F.sum("_b").over(run_k))
         .withColumn("_g", F.max(F.col("_a") - F.col("_q")).over(run_k))
-        .withColumn("_out", F.col("_q") + F.greatest(F.lit(0), F.col("_g")))
-        .withColumn("_c_in", F.lag("_out", 1, 0).over(wk))
+        .withColumn("_out", F.col("_q") + F.greatest("_c0", "_g"))
+        .withColumn("_c_in", F.coalesce(F.lag("_out", 1).over(wk), "_c0"))
         .select(*kc, "_c_in")
     )
-    f = _join_null_safe(f, ends, kc)
+    f = join_null_safe(f.drop("_c0"), ends, kc)
     counter = F.greatest(F.col("_c_in") + F.col("_p"), F.lit(1) + F.col("_p") - F.col("_m"))
     f = f.withColumn("counter", F.when(F.col("_is_ok"), counter.cast("int")))
     f = f.withColumn("hrv_ms", F.col("hrv_samples") * F.lit(MS_PER_SAMPLE))

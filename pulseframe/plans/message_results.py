@@ -45,12 +45,16 @@ def ecg_results(msgs: DataFrame) -> DataFrame:
     return with_history(analysed_ecg(msgs))
 
 
-def with_history(frames: DataFrame) -> DataFrame:
-    """Add HRV and stress to analysed ECG messages, one row per message, in each sender's order."""
+def with_history(frames: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """Add HRV and stress to analysed ECG messages, one row per message, in each sender's order.
+
+    ``start`` holds the state of senders with earlier messages: ``subject_key``,
+    ``history``, ``prev_hrv`` and ``counter``.
+    """
     ok = F.col("status") == "ok"
     frames = frames.withColumn("_block", F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)))
     scored = add_variability_chunked(
-        frames, ["subject_key"], ["partition", "_block"], ["offset"], ok
+        frames, ["subject_key"], ["partition", "_block"], ["offset"], ok, start=start
     ).drop("_block")
     return scored.withColumn("hr", F.when(ok, F.col("hr")))
 

@@ -14,20 +14,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..config import BP_TOPIC, ECG_TOPIC, RISK_FLAGS, RR_HISTORY
-from ..plans.message_results import STORE_COLUMNS, bp_pressure, nearest_pressure, with_history
+from ..config import BP_TOPIC, ECG_TOPIC, RISK_FLAGS
+from ..plans.message_results import STORE_COLUMNS, bp_pressure, nearest_pressure
 from ..sources.messages import MESSAGE_SCHEMA, dedupe
-from ..tables import cut_lineage, persist, work_dir
+from ..tables import persist, work_dir
 from . import stages as P
+from .results import FRAME_COLUMNS, PUBLISHED, RESULTS, SENDERS, add_frames
+from .store import Store
 
 # A table is one file or a folder of files; this pattern matches either, and a
 # stream reads what it matches.
 MESSAGE_FILES = "vital_messages.parque[t]"
-FRAME_COLUMNS = ("subject_key", "partition", "offset", "timestamp", "status", "hr", "rr", "risk", *RISK_FLAGS)
 
 
 def _source(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,58 +54,49 @@ def analysed_frames(spark: SparkSession, data_dir: str, folder: str | None = Non
     return spark.read.parquet(sink).dropDuplicates(["partition", "offset"])
 
 
+def follow_results(spark: SparkSession, data_dir: str, folder: str | None = None,
+                   max_files_per_trigger: int | None = None, publish: bool = False) -> Store:
+    """Take all new ECG messages into the result tables under ``folder``; see ``streaming.results``."""
+    base = folder or work_dir(spark, "results")
+    store = Store(spark, os.path.join(base, "tables"))
+    frames = P.analysed_messages(_source(spark, data_dir, max_files_per_trigger)).select(*FRAME_COLUMNS)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        path = work_dir(spark, "frames")
+        batch.write.parquet(path)  # the analysis runs once; what follows reads small rows
+        add_frames(store, spark.read.schema(batch.schema).parquet(path), publish)
+
+    P.run_batches(frames, take, os.path.join(base, "checkpoint"))
+    return store
+
+
 def vitals(spark: SparkSession, data_dir: str, folder: str | None = None,
            max_files_per_trigger: int | None = None) -> DataFrame:
     """Every ECG message's result with its sender's history up to it."""
-    return with_history(analysed_frames(spark, data_dir, folder, max_files_per_trigger))
+    return follow_results(spark, data_dir, folder, max_files_per_trigger).read("results", RESULTS)
 
 
 def stream_vitals(spark: SparkSession, data_dir: str, folder: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Heart rate and variability of every ECG message."""
     return vitals(spark, data_dir, folder, max_files_per_trigger).select(
         "subject_key", "partition", "offset", "timestamp", "status", "hr", "hrv_samples", "hrv_ms"
     )
 
 
 def stream_stress(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stress index of every usable ECG message."""
     return vitals(spark, data_dir, folder).where(F.col("status") == "ok").select(
         "subject_key", "partition", "offset", "hrv_samples", "counter", "stress"
     )
 
 
 def stress_state_snapshot(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Each subject's state after the whole input, from its last messages.
-
-    A usable frame has at least one RR interval, so the last ``RR_HISTORY``
-    usable frames hold the history.  They are picked per partition and block of
-    offsets first, so a busy sender's frames are not ranked by one task.
-    """
-    rows = cut_lineage(vitals(spark, data_dir, folder).select(
-        "subject_key", "partition", "offset", "status", "rr", "hrv_samples", "counter"))
-    position = F.struct("partition", "offset")
-    ok = F.col("status") == "ok"
-    last = rows.groupBy("subject_key").agg(
-        F.max(position).alias("last"),
-        F.max_by(F.when(ok, F.struct("hrv_samples", "counter")), F.when(ok, position)).alias("state"))
-    newest = [F.col("partition").desc(), F.col("offset").desc()]
-    block = F.floor(F.col("offset") / F.lit(1 << 12))
-    recent = (rows.where(ok)
-              .withColumn("n", F.row_number().over(
-                  Window.partitionBy("subject_key", "partition", block).orderBy(*newest)))
-              .where(F.col("n") <= RR_HISTORY)
-              .withColumn("n", F.row_number().over(Window.partitionBy("subject_key").orderBy(*newest)))
-              .where(F.col("n") <= RR_HISTORY)
-              .groupBy("subject_key")
-              .agg(F.array_sort(F.collect_list(F.struct("partition", "offset", "rr"))).alias("frames"))
-              .select(F.col("subject_key").alias("of"), F.flatten("frames.rr").alias("rr")))
-    values = F.coalesce("rr", F.array().cast("array<int>"))
-    start = F.greatest(F.size(values) - RR_HISTORY, F.lit(0)) + 1
-    return last.join(recent, F.col("subject_key").eqNullSafe(F.col("of")), "left").select(
-        "subject_key", F.slice(values, start, RR_HISTORY).cast("array<int>").alias("history"),
-        F.col("state.hrv_samples").alias("prev_hrv"),
-        F.coalesce("state.counter", F.lit(0)).alias("counter"),
-        F.col("last.partition").alias("last_partition"), F.col("last.offset").alias("last_offset"),
-    )
+    """Each sender's state after the whole input."""
+    return follow_results(spark, data_dir, folder).read("senders", SENDERS).select(
+        "subject_key", F.coalesce("state.history", F.array().cast("array<int>")).alias("history"),
+        "state.prev_hrv", F.coalesce("state.counter", F.lit(0)).alias("counter"),
+        F.col("last.partition").alias("last_partition"), F.col("last.offset").alias("last_offset"))
 
 
 def stream_risk(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -157,9 +149,17 @@ def store_results(spark: SparkSession, data_dir: str, folder: str | None = None)
     return persist(results.select(*STORE_COLUMNS), "results")
 
 
-def publish_results(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Every ECG message's result as a keyed JSON message, written to a message table."""
-    return persist(_as_messages(vitals(spark, data_dir, folder)), "published")
+def publish_results(spark: SparkSession, data_dir: str, folder: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every ECG message's result as a keyed JSON message.
+
+    The message table under ``folder`` gets each result once, when its message
+    comes in.  A late message can change its sender's later results; those are sent
+    again, and the last one sent for a message counts.
+    """
+    sent = follow_results(spark, data_dir, folder, max_files_per_trigger, publish=True).read("published", PUBLISHED)
+    last = sent.groupBy("partition", "offset").agg(F.max_by(F.struct(*sent.columns), "sent").alias("m"))
+    return _as_messages(last.select("m.*"))
 
 
 def _as_messages(results: DataFrame) -> DataFrame:
@@ -215,16 +215,8 @@ def stream_hr_minute_windows(spark: SparkSession, data_dir: str, folder: str | N
 
 def latest_vitals_per_sender(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A table of each sender's latest usable HR, stress and risk, one row per sender."""
-    ok = F.col("status") == "ok"
-    latest = vitals(spark, data_dir, folder).groupBy("subject_key").agg(
-        F.max_by(F.when(ok, F.struct("partition", "offset", "timestamp", "hr", "stress", "risk")),
-                 F.when(ok, F.struct("partition", "offset"))).alias("o"),
-        F.max("timestamp").alias("last_seen"),
-    ).where(F.col("o").isNotNull())
-    return persist(latest.select(
-        "subject_key", "o.partition", "o.offset", "o.timestamp", "o.hr", "o.stress", "o.risk",
-        "last_seen",
-    ), "latest-vitals")
+    senders = follow_results(spark, data_dir, folder).read("senders", SENDERS)
+    return senders.where("ok is not null").select("subject_key", "ok.*", "last_seen")
 
 
 def start_kafka_results(spark: SparkSession, bootstrap_servers: str, topics: str,

@@ -9,6 +9,8 @@ output a per-subject state operator carries the variability and stress history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -43,6 +45,12 @@ def with_state(analysed: DataFrame) -> DataFrame:
     )
 
 
+def run_batches(df: DataFrame, take: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand everything available to ``take``, one micro-batch after another."""
+    (df.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
 def run_to_parquet(df: DataFrame, purpose: str, mode: str = "append",
                    folder: str | None = None, sink: str | None = None, checkpoint: str | None = None) -> str:
     """Run a streaming DataFrame over everything available, into a Parquet folder.
