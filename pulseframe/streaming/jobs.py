@@ -22,6 +22,7 @@ from ..config import BP_TOPIC, ECG_TOPIC, RISK_FLAGS
 from ..plans.message_results import STORE_COLUMNS, bp_pressure, nearest_pressure
 from ..sources.messages import MESSAGE_SCHEMA, dedupe
 from ..tables import persist, work_dir
+from . import expiry
 from . import stages as P
 from .results import FRAME_COLUMNS, PUBLISHED, RESULTS, SENDERS, add_frames
 from .store import Store
@@ -60,13 +61,7 @@ def follow_results(spark: SparkSession, data_dir: str, folder: str | None = None
     base = folder or work_dir(spark, "results")
     store = Store(spark, os.path.join(base, "tables"))
     frames = P.analysed_messages(_source(spark, data_dir, max_files_per_trigger)).select(*FRAME_COLUMNS)
-
-    def take(batch: DataFrame, batch_id: int) -> None:
-        path = work_dir(spark, "frames")
-        batch.write.parquet(path)  # the analysis runs once; what follows reads small rows
-        add_frames(store, spark.read.schema(batch.schema).parquet(path), publish)
-
-    P.run_batches(frames, take, os.path.join(base, "checkpoint"))
+    P.run_batches(frames, lambda batch: add_frames(store, batch, publish), os.path.join(base, "checkpoint"))
     return store
 
 
@@ -99,6 +94,18 @@ def stress_state_snapshot(spark: SparkSession, data_dir: str, folder: str | None
         F.col("last.partition").alias("last_partition"), F.col("last.offset").alias("last_offset"))
 
 
+def stream_subject_state_expiry(spark: SparkSession, data_dir: str, folder: str | None = None,
+                                idle_seconds: int = 1800, max_files_per_trigger: int | None = None) -> DataFrame:
+    """States of senders that sent nothing for more than ``idle_seconds``, as they were when they ended."""
+    base = folder or work_dir(spark, "expiry")
+    store = Store(spark, os.path.join(base, "tables"))
+    frames = P.analysed_messages(_source(spark, data_dir, max_files_per_trigger)).select(*expiry.FRAME_COLUMNS)
+    P.run_batches(frames, lambda batch: expiry.add_frames(store, batch, idle_seconds), os.path.join(base, "checkpoint"))
+    return store.read("expired", expiry.STATES).select(
+        "subject_key", "first_ts", "last_ts", "messages", F.coalesce("history", F.array().cast("array<int>")).alias("history"),
+        "prev_hrv", F.coalesce("counter", F.lit(0)).alias("counter"))
+
+
 def stream_risk(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Heart risk of every ECG message from its own frame."""
     return analysed_frames(spark, data_dir, folder).select(

@@ -45,9 +45,20 @@ def with_state(analysed: DataFrame) -> DataFrame:
     )
 
 
-def run_batches(df: DataFrame, take: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Hand everything available to ``take``, one micro-batch after another."""
-    (df.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
+def run_batches(df: DataFrame, take: Callable[[DataFrame], None], checkpoint: str) -> None:
+    """Hand everything available to ``take``, one micro-batch after another.
+
+    Each batch is stored first: the stream's own work runs once, and ``take`` gets a
+    table of the session that started the stream, whose plans adapt to its size.
+    """
+    spark = df.sparkSession
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        path = work_dir(spark, "batch")
+        batch.write.parquet(path)
+        take(spark.read.schema(batch.schema).parquet(path))
+
+    (df.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
 
 
