@@ -13,19 +13,21 @@ the same folder reads only new messages.  Without one a new folder is used.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import BP_TOPIC, ECG_TOPIC, RISK_FLAGS
+from ..operators.events import Event, check_events, find_events
 from ..plans.message_results import STORE_COLUMNS, bp_pressure, nearest_pressure
 from ..sources.messages import MESSAGE_SCHEMA, dedupe
-from ..tables import persist, work_dir
+from ..tables import cut_lineage, work_dir
 from . import expiry
 from . import stages as P
-from .results import FRAME_COLUMNS, PUBLISHED, RESULTS, SENDERS, add_frames
-from .store import Store
+from .results import FRAME_COLUMNS, PART_OFFSETS, PUBLISHED, RESULTS, SENDERS, add_frames
+from .store import PART, Store, part_of
 
 # A table is one file or a folder of files; this pattern matches either, and a
 # stream reads what it matches.
@@ -150,10 +152,47 @@ def stream_ecg_abp_join(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def store_results(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store every ECG message's result with its pressure as one table, and read it back."""
-    pressure = stream_ecg_abp_join(spark, data_dir, folder).select("partition", "offset", "systolic", "diastolic")
-    results = vitals(spark, data_dir, folder).join(pressure, ["partition", "offset"], "left")
-    return persist(results.select(*STORE_COLUMNS), "results")
+    """A table of every ECG message's result with its pressure, one row per message.
+
+    Rows are put in place by partition and offset: a run rewrites only those ranges of
+    offsets in which a result is new or has changed.
+    """
+    base = folder or work_dir(spark, "stored-results")
+    pressure = stream_ecg_abp_join(spark, data_dir, base).select("partition", "offset", "systolic", "diastolic")
+    results = vitals(spark, data_dir, base).join(pressure, ["partition", "offset"], "left")
+    results = cut_lineage(results.select(*STORE_COLUMNS, part_of("partition", "block")))
+    table = Store(spark, os.path.join(base, "stored"))
+    schema = results.drop(PART).schema
+    changed = results.drop(PART).exceptAll(table.read("results", schema)) if table.parts("results") else results
+    parts = changed.join(results.select("partition", "offset", F.col(PART).alias("in")), ["partition", "offset"])
+    touched = parts.select(F.col("in").alias(PART)).distinct()
+    if not touched.isEmpty():
+        table.commit(results=results.join(touched, PART))
+    return table.read("results", schema)
+
+
+DEFAULT_EVENTS = (
+    Event("racing_risk", (("hr", ">", 85), ("risk", ">=", 0.2)), min_frames=2),
+    Event("strained_pressure", (("systolic", ">=", 140), ("stress", ">=", 0.2))),
+    Event("slow_uneven", (("hr", "<", 55), ("hrv_ms", ">", 100)), min_frames=2),
+)
+
+
+def defined_events(spark: SparkSession, data_dir: str, folder: str | None = None,
+                   events: Sequence[Event] = DEFAULT_EVENTS) -> DataFrame:
+    """Runs of ECG messages that meet the conditions of a user's event definitions, kept as a table."""
+    check_events(events)
+    base = folder or work_dir(spark, "events")
+    usable = store_results(spark, data_dir, base).where("status = 'ok'")
+    usable = usable.withColumn("block", F.floor(F.col("offset") / F.lit(PART_OFFSETS)))
+    found = find_events(usable, events, ["partition", "block"], ["offset"]).select(
+        "event", "subject_key", F.col("first.partition").alias("first_partition"),
+        F.col("first.offset").alias("first_offset"), F.col("last.partition").alias("last_partition"),
+        F.col("last.offset").alias("last_offset"), F.col("first.timestamp").alias("first_ts"),
+        F.col("last.timestamp").alias("last_ts"), "frames")
+    table = Store(spark, os.path.join(base, "events"))
+    table.commit(gone={"events": table.parts("events")}, events=found.withColumn(PART, F.to_date("first_ts").cast("string")))
+    return table.read("events", found.schema)
 
 
 def publish_results(spark: SparkSession, data_dir: str, folder: str | None = None,

@@ -16,6 +16,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PART = "part"
 
@@ -45,7 +46,7 @@ class Store:
     def parts(self, table: str) -> set[str]:
         return set(self.tables.get(table, {}))
 
-    def read(self, table: str, schema: str, parts: Iterable[str] | None = None) -> DataFrame:
+    def read(self, table: str, schema: str | StructType, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of a table, or of those ``parts`` of it that exist."""
         folders = self.tables.get(table, {})
         wanted = [self._in(folders[p]) for p in sorted(folders if parts is None else folders.keys() & set(parts))]
