@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pulseframe.llm.words import slices
 
 # Elements that never hold the text of an article.
-DROPPED = frozenset("""script style noscript template title nav footer aside form button select textarea
+DROPPED = frozenset("""script style noscript template title nav footer aside button select textarea
     iframe object svg canvas dialog menu""".split())
 # Words in class, id or role that mark other parts of a page.
 OTHER_PARTS = frozenset("""ad ads adv advert adverts advertisement advertising sponsor sponsored promo
@@ -29,6 +29,7 @@ OTHER_PARTS = frozenset("""ad ads adv advert adverts advertisement advertising s
     replies discussion sidebar aside nav navbar navigation menu breadcrumb breadcrumbs pagination pager
     footer masthead header share sharing social related recommended recommendations widget toolbar
     contentinfo complementary search""".split())
+FORM = frozenset(["form"])  # dropped like these, by its tag
 # Those of them that mark what readers wrote, which can be longer than the article.
 REPLIES = frozenset("comment comments commentlist disqus respond reply replies".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -71,7 +72,9 @@ class PageTree(HTMLParser):
         self.tag.append(tag)
         self.parent.append(parent)
         self.dropped.append(self._is_other_part(tag, dict(attrs)))
-        if self.dropped[-1] and tag not in DROPPED and tag not in ("header", "article", "main") and not (
+        if tag == "form" and "hidden" not in dict(attrs):
+            self.named[len(self.tag) - 1] = FORM
+        elif self.dropped[-1] and tag not in DROPPED and tag not in ("header", "article", "main") and not (
                 "hidden" in dict(attrs)):
             self.named[len(self.tag) - 1] = OTHER_PARTS.intersection(_PART.split(_marks(dict(attrs))))
         self.open.append(len(self.tag) - 1)
@@ -97,7 +100,7 @@ class PageTree(HTMLParser):
         self.text.append((self.open[-1], data))
 
     def _is_other_part(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if tag in DROPPED or "hidden" in attrs:
+        if tag in DROPPED or tag == "form" or "hidden" in attrs:
             return True
         if tag in HEADINGS:
             return False
@@ -209,8 +212,8 @@ def main_text(html: str) -> str:
         if best and i != best and parent[i] == parent[best] and tag[best] != "article":
             dense = links[i] / max(length[i], 1)
             kept[i] = dense < 0.25 and (
-                tag[i] in HEADINGS or points[i] >= max(10, points[best] / 5)
-                or tag[i] == "p" and length[i] > 80)
+                tag[i] in HEADINGS or tag[i] == "p"
+                or points[i] > (max(10, points[best] / 5) if i in page.named else 0))
         kept[i] |= kept[parent[i]]
     return " ".join("".join(text for i, text in page.text if kept[i] and not dropped[i]).split())
 

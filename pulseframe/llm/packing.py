@@ -32,6 +32,8 @@ from pulseframe.tables import cut_lineage
 
 SEQUENCE_LENGTH = 2048
 SEPARATOR = 0
+# The text of the vocabulary's one special token, whose id follows those of all others.
+END_OF_TEXT = "<|endoftext|>"
 # Rows that one task ranks at once: pieces of a length are ranked in so many chunks.
 CHUNK_ROWS = 20_000
 CACHE_WORDS = 400_000
@@ -57,6 +59,7 @@ class WordTokens(dict):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.end_of_text = np.array([len(ranks)], dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
@@ -70,6 +73,8 @@ class WordTokens(dict):
         return ids
 
     def text(self, text: str) -> bytes:
+        if END_OF_TEXT in text:
+            return self.end_of_text.join(map(self.text, text.split(END_OF_TEXT)))
         if _JOINED_BLANKS.search(text):
             return self.encode(text)
         head, *rest = text.split(" ")

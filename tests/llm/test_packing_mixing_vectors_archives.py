@@ -46,12 +46,11 @@ def test_planned_bins_equal_one_by_one_best_fit(seed):
 def test_packed_pieces_give_back_the_token_ids(spark):
     from tokenizers import Tokenizer
 
-    texts = [None, "", "a", "Hello  world \n\n x   y", "tail  ", "<|endoftext|> it's 12,5 €  ok", "word " * 300] * 2
+    texts = [None, "", "a", "a  <|endoftext|>b <|endoftext|><|endoftext|>", "<|endoftext|>", "Hello  world \n\n x   y", "tail  ", "<|endoftext|> it's 12,5 €  ok", "word " * 300] * 2
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     packed = packing.pack_documents(docs, sequence_length=64)
     rows = packed.orderBy("doc_id", "piece").collect()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     for i, text in enumerate(texts):
         own = [r for r in rows if r.doc_id == i]
         ids = [x for r in own for x in r.ids]

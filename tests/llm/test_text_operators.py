@@ -200,3 +200,13 @@ def test_a_deeper_quotation_links_a_reply_whose_direct_original_is_missing(spark
              (1, 3, "> > First question.\n>\n> A lost answer.\n\nThanks!")]
     rows = quotes.linked_conversations(spark.createDataFrame(turns, "conv_id long, turn long, text string")).collect()
     assert {r.turn: (r.parent_turn, r.root_turn) for r in rows} == {0: (None, 0), 1: (None, 1), 3: (0, 0)}
+
+
+def test_articles_in_forms_and_short_sections_are_kept():
+    body = "".join(f"<p>Paragraph {i} of the article, with enough words, commas, and length to count.</p>" for i in range(4))
+    form = f"<body><form id=aspnetForm><div class=nav><a href=/>Home</a></div><div>{body}</div><input></form></body>"
+    assert main_text(form).startswith("Paragraph 0") and "Home" not in main_text(form)
+    signup = f"<body><div>{body}</div><form><p>Get our letter, every week, with all the news in it.</p></form></body>"
+    assert "letter" not in main_text(signup)
+    sections = f"<body><div><p>A short opening section, of one line.</p></div><div>{body}</div><div><p>A short closing section.</p></div></body>"
+    assert main_text(sections).startswith("A short opening") and "Paragraph 3" in main_text(sections)
