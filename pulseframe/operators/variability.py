@@ -120,7 +120,7 @@ def add_variability_chunked(df: DataFrame, key: list[str], chunk: list[str], wit
     # materialising them once (small rows, no sample arrays) keeps the
     # upstream analysis from running twice and bounds recomputation after a
     # lost executor.
-    base = cut_lineage(base.repartition(*kc))
+    base = cut_lineage(base)
 
     cells = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in within], F.col(rr).alias("_rr"))))
     tails = base.groupBy(*kc).agg(cells.alias("_cells")).withColumn(

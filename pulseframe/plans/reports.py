@@ -13,6 +13,7 @@ from ..functions.parsing import parse_decimal, recording_of, second_field
 from ..operators.ordering import join_null_safe
 from ..tables import cut_lineage, read_table, work_dir
 from . import recordings as R
+from .results_table import recording_day
 
 def _is_ok():
     return F.col("status") == "ok"
@@ -327,15 +328,16 @@ def report_lines(res: DataFrame) -> DataFrame:
 
 
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report lines of every analysed frame, also written as text files per subject."""
+    """Report lines of every analysed frame, also written as text files per day."""
     lines = cut_lineage(report_lines(R.recording_results(spark, data_dir)))
     save_report(lines, work_dir(spark, "report"))
     return lines
 
 
 def save_report(report: DataFrame, path: str) -> None:
-    """Write the report lines as text files, one folder per subject."""
-    report.select("subject_id", "line").write.mode("overwrite").partitionBy("subject_id").text(path)
+    """Write the report lines as text files, one folder per day of recording."""
+    dated = report.select(recording_day(F.col("recording")).alias("day"), "line")
+    dated.write.mode("overwrite").partitionBy("day").text(path)
 
 
 def trace_lines(frames: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Analysis of caller-defined stretches of ECG files, each treated as one frame.
 
-A segment names a file and a sample range ``[start, end)``.  Samples are
-matched to segments by an equi-join on the file followed by the range test,
-so each segment only meets the samples of its own file (never a cross
-join); the matched samples are gathered per segment and run through the same
-per-frame analysis as fixed frames, at their own length.
+A segment names a file and a sample range ``[start, end)``.  Segments are cut at
+the borders of 5-second frames, and samples are matched to them by file and
+frame, so a sample only meets segments that reach into its frame, however long
+the file is.  The matched samples are gathered per segment and run through the
+same per-frame analysis as fixed frames, at their own length.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import FRAME_LEN
 from ..operators.features import analyze_frames
 from ..operators.variability import add_variability_chunked
 from ..sources.ecg_csv import parse_ecg_lines
@@ -29,8 +30,14 @@ def segment_frames(segments: DataFrame, samples: DataFrame) -> DataFrame:
     samples.
     """
     seg = segments.select(*SEGMENT_COLUMNS)
-    smp = samples.select("file_name", "sample_no", "value")
-    matched = seg.join(smp, "file_name").where(
+    frame = F.floor(F.col("sample_no") / F.lit(FRAME_LEN))
+    smp = samples.select("file_name", "sample_no", "value", frame.alias("frame"))
+    # A range may end long after its file: it is cut where the file ends.
+    last = samples.groupBy("file_name").agg(F.max("sample_no").alias("last"))
+    first, end = F.greatest("start_sample", F.lit(0)), F.least("end_sample", F.col("last") + 1)
+    cut = seg.join(last, "file_name").where(first < end).withColumn(
+        "frame", F.explode(F.sequence(F.floor(first / FRAME_LEN), F.floor((end - 1) / FRAME_LEN))))
+    matched = cut.join(smp, ["file_name", "frame"]).where(
         (F.col("sample_no") >= F.col("start_sample")) & (F.col("sample_no") < F.col("end_sample"))
     )
     gathered = matched.groupBy("segment_id").agg(

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import hmac
 import secrets
 from functools import reduce
-from hashlib import sha256
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import ABP_REPEAT
-from ..tables import cut_lineage, persist, read_table
+from ..tables import cut_lineage, passing_tables, persist, read_table
 from . import recordings as R
 
 FRAME_LENGTHS = (1500, 2500, 3000, 5000)
@@ -42,11 +43,17 @@ def _summary(frames: DataFrame, w: int) -> DataFrame:
 
 
 def keyed_hash(value: Column, secret: str) -> Column:
-    """HMAC-SHA-256 of a string column, in hex: without the secret nobody can recompute it."""
+    """HMAC-SHA-256 of a string column, in hex: without the secret nobody can recompute it.
+
+    The secret travels inside the function, so plans and event logs do not show it.
+    """
     key = secret.encode()
-    key = (sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
-    inner, outer = (F.lit(bytearray(b ^ pad for b in key)) for pad in (0x36, 0x5C))
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, F.encode(value, "UTF-8")), 256))), 256)
+
+    @F.pandas_udf("string")
+    def digest(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: hmac.new(key, v.encode(), "sha256").hexdigest())
+
+    return digest(value)
 
 
 def study_export(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
@@ -55,14 +62,15 @@ def study_export(spark: SparkSession, data_dir: str, secret: str | None = None)
     The same ``secret`` gives the same pseudonyms again; without one, each
     export has pseudonyms of its own that match no other export.
     """
-    results = cut_lineage(R.recording_results(spark, data_dir))
-    subjects = read_table(spark, data_dir, "subjects", "subject_id", "birth_year", "sex")
-    number = F.row_number().over(Window.partitionBy("subject_id").orderBy("recording"))
-    numbers = results.select("subject_id", "recording").distinct().withColumn("recording_no", number)
-    people = numbers.join(subjects, "subject_id").select(
-        "recording", "recording_no", "sex",
-        keyed_hash(F.col("subject_id").cast("string"), secret or secrets.token_hex(32)).alias("pseudonym"),
-        (F.floor(F.col("birth_year") / 10) * 10).cast("int").alias("birth_decade"))
-    export = results.drop("subject_id").join(people, "recording")
-    return persist(export.select("pseudonym", "birth_decade", "sex", "recording_no", "frame_no", "status",
-                                 *MEASURES), "study-export")
+    with passing_tables(spark):  # they name subjects and recordings
+        results = cut_lineage(R.recording_results(spark, data_dir))
+        subjects = read_table(spark, data_dir, "subjects", "subject_id", "birth_year", "sex")
+        number = F.row_number().over(Window.partitionBy("subject_id").orderBy("recording"))
+        numbers = results.select("subject_id", "recording").distinct().withColumn("recording_no", number)
+        people = numbers.join(subjects, "subject_id").select(
+            "recording", "recording_no", "sex",
+            keyed_hash(F.col("subject_id").cast("string"), secret or secrets.token_hex(32)).alias("pseudonym"),
+            (F.floor(F.col("birth_year") / 10) * 10).cast("int").alias("birth_decade"))
+        export = results.drop("subject_id").join(people, "recording")
+        columns = ["pseudonym", "birth_decade", "sex", "recording_no", "frame_no", "status", *MEASURES]
+        return persist(export.select(*columns), "study-export")

@@ -72,7 +72,10 @@ def decode_samples(value: Column) -> Column:
     strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
     whole = StructType([StructField("a", PAYLOAD_SCHEMA)])
     parsed = F.from_json(F.concat(F.lit('{"a":'), value, F.lit("}")), whole, strict)["a"]
-    return F.when(value.rlike(r"^\s*\["), F.transform(parsed, lambda o: o["DataValueDouble"]))
+    # Text that closes that object or adds a field to it must also be the one element of an array.
+    alone = F.from_json(F.concat(F.lit("["), value, F.lit("]")), ArrayType(PAYLOAD_SCHEMA), strict)
+    valid = ~value.rlike(r"\]\s*[,}]") | (F.size(alone) == 1)
+    return F.when(value.rlike(r"^\s*\[") & valid, F.transform(parsed, lambda o: o["DataValueDouble"]))
 
 
 def malformed_reason(value: Column, samples: Column) -> Column:

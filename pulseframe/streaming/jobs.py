@@ -114,10 +114,10 @@ def stream_risk(spark: SparkSession, data_dir: str, folder: str | None = None) -
         "subject_key", "partition", "offset", "status", "risk", *RISK_FLAGS)
 
 
-def stream_batch_counts(spark: SparkSession, data_dir: str,
+def stream_batch_counts(spark: SparkSession, data_dir: str, folder: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Record and non-empty partition counts of each micro-batch, written by batch id."""
-    base = work_dir(spark, "batch-counts")
+    base = folder or work_dir(spark, "batch-counts")
     target = f"{base}/data"
 
     def record(batch: DataFrame, batch_id: int) -> None:

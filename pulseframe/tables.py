@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +49,25 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base, "pulseframe", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+# Folders of the tables that cut_lineage wrote inside the innermost ``passing_tables``.
+_passing: list[list[str]] = []
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``cut_lineage`` writes inside, once the block ends.
+
+    For results that must leave nothing else behind: store them inside the block.
+    """
+    _passing.append([])
+    try:
+        yield
+    finally:
+        for folder in _passing.pop():
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` to a table in the shared checkpoint folder and continue from it.
 
@@ -57,6 +78,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, "lineage")
+    if _passing:
+        _passing[-1].append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

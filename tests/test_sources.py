@@ -66,6 +66,11 @@ def test_only_valid_json_arrays_of_numbers_decode(spark):
         "[]": ([], "empty"),
         '[{"DataValueDouble": 1.5}, {"DataVal': (None, "unparsable"),
         '[{"DataValueDouble": 1.5}] tail': (None, "unparsable"),
+        '[{"DataValueDouble": 1.5}]} tail': (None, "unparsable"),
+        '[{"DataValueDouble": 1.5}]} ]': (None, "unparsable"),
+        '[{"DataValueDouble": 1.5}], "b": 2': (None, "unparsable"),
+        '[{"DataValueDouble": 1.5}], [{"DataValueDouble": 2}]': (None, "unparsable"),
+        '[{"x": [1], "DataValueDouble": 1.5, "y": [[2]]}]': ([1.5], None),
         "[{'DataValueDouble': 1.5}]": (None, "unparsable"),
         '[{"DataValueDouble": NaN}]': (None, "unparsable"),
         '{"DataValueDouble": 1.5}': (None, "unparsable"),

@@ -10,6 +10,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from pulseframe import tables
 from pulseframe.plans import recordings as R
 from pulseframe.plans import reports, stretches, studies
 from pulseframe.streaming import jobs
@@ -113,6 +114,16 @@ def test_study_export(spark, sf001):
     assert again.exceptAll(export.select("pseudonym").distinct()).isEmpty()
 
 
+def test_study_export_leaves_no_file_that_names_subjects(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "work_dir", lambda spark, purpose: str(tmp_path / f"{purpose}-{time.time_ns()}"))
+    export = studies.study_export(spark, sf001, "made-up key")
+    folders = os.listdir(tmp_path)
+    assert len(folders) == 1 and folders[0].startswith("study-export")
+    assert not {"subject_id", "recording"} & set(export.columns) and export.count()
+    plan = spark.range(1).select(studies.keyed_hash(F.lit("1"), "made-up key"))._jdf.queryExecution().toString()
+    assert "made-up" not in plan
+
+
 def test_live_report_runs_on_and_resumes(spark, sf001, tmp_path):
     """Half of the messages come while the job runs, the others after a restart."""
     table, folder = tmp_path / "data" / "vital_messages.parquet", str(tmp_path / "work")
