@@ -76,6 +76,9 @@ def bp_pressure(bp: DataFrame) -> DataFrame:
 def nearest_pressure(ecg: DataFrame, bp: DataFrame, window_seconds: float = 2.5) -> DataFrame:
     """Each ECG message with the nearest pressure of its key within ``window_seconds``.
 
+    ``gap`` is the microseconds between the two; it and the pressure's columns are
+    null without a partner.
+
     Both sides get a time bucket; a BP message is copied to every bucket its
     window touches, so the join is an equi-join on (key, bucket) and no
     sender's messages are paired all against all.
@@ -102,15 +105,11 @@ def nearest_pressure(ecg: DataFrame, bp: DataFrame, window_seconds: float = 2.5)
     )
     best = pairs.groupBy("key", "partition", "offset", "timestamp").agg(
         F.min_by(
-            F.struct("bp_partition", "bp_offset", "systolic", "diastolic"),
+            F.struct(gap.alias("gap"), "bp_partition", "bp_offset", "systolic", "diastolic"),
             F.struct(F.coalesce(gap, F.lit(1 << 62)), F.col("bp_partition"), F.col("bp_offset")),
         ).alias("b")
     )
-    return best.select(
-        "key", "partition", "offset", "timestamp",
-        F.col("b.bp_partition").alias("bp_partition"), F.col("b.bp_offset").alias("bp_offset"),
-        F.col("b.systolic").alias("systolic"), F.col("b.diastolic").alias("diastolic"),
-    )
+    return best.select("key", "partition", "offset", "timestamp", "b.*")
 
 
 STORE_COLUMNS = (

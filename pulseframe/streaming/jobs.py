@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..config import BP_TOPIC, ECG_TOPIC, RISK_FLAGS
+from ..config import RISK_FLAGS
 from ..operators.events import Event, check_events, find_events
-from ..plans.message_results import STORE_COLUMNS, bp_pressure, nearest_pressure
+from ..plans.message_results import STORE_COLUMNS
 from ..sources.messages import MESSAGE_SCHEMA, dedupe
 from ..tables import cut_lineage, work_dir
-from . import expiry
+from . import expiry, pressures
 from . import stages as P
 from .results import FRAME_COLUMNS, PART_OFFSETS, PUBLISHED, RESULTS, SENDERS, add_frames
 from .store import PART, Store, part_of
@@ -137,18 +137,18 @@ def stream_batch_counts(spark: SparkSession, data_dir: str, folder: str | None =
     return spark.read.parquet(target).select("batch_id", "records", "partitions")
 
 
-def stream_ecg_abp_join(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_ecg_abp_join(spark: SparkSession, data_dir: str, folder: str | None = None,
+                        max_files_per_trigger: int | None = None,
+                        lateness_seconds: int = pressures.LATENESS_SECONDS) -> DataFrame:
     """Each ECG message with the nearest BP message of its sender within 2.5 seconds.
 
-    Both topics are reduced to small rows while streaming; pairs are made from
-    the merged rows, so a message that comes late still finds its partner.
+    Messages later than ``lateness_seconds`` find their partner too; see ``streaming.pressures``.
     """
-    messages = _source(spark, data_dir)
-    positions = messages.where(F.col("topic") == ECG_TOPIC).select("key", "partition", "offset", "timestamp")
-    ecg = P.run_to_parquet(positions, "ecg", folder=_sink(folder, "ecg"))
-    bp = P.run_to_parquet(bp_pressure(messages.where(F.col("topic") == BP_TOPIC)), "bp", folder=_sink(folder, "bp"))
-    once = ["partition", "offset"]
-    return nearest_pressure(spark.read.parquet(ecg).dropDuplicates(once), spark.read.parquet(bp).dropDuplicates(once))
+    base = folder or work_dir(spark, "pressures")
+    store = Store(spark, os.path.join(base, "pressures"))
+    pressures.follow_pressures(store, _source(spark, data_dir, max_files_per_trigger),
+                               os.path.join(base, "pressure-checkpoints"), lateness_seconds)
+    return pressures.paired(store)
 
 
 def store_results(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

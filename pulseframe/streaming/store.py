@@ -14,7 +14,7 @@ import os
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,9 +85,9 @@ class Store:
         self.version, self.tables = number, changed
 
 
-def part_of(*columns: str):
-    """A part's name made of whole-number columns."""
-    return F.concat_ws("_", *[F.col(c).cast("string") for c in columns]).alias(PART)
+def part_of(*numbers: str | Column):
+    """A part's name made of whole numbers."""
+    return F.concat_ws("_", *[(F.col(n) if isinstance(n, str) else n).cast("string") for n in numbers]).alias(PART)
 
 
 def names_of(rows: DataFrame) -> list[str]:

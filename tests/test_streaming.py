@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pulseframe.plans.message_results import STORE_COLUMNS, ecg_results, stored_results
+from pulseframe.plans.message_results import STORE_COLUMNS, ecg_results, nearest_bp, stored_results
 from pulseframe.sources.messages import MESSAGE_SCHEMA
 from pulseframe.streaming import jobs
 from pulseframe.streaming import stages as P
@@ -94,3 +94,20 @@ def test_jobs_lose_nothing_in_any_order_and_resume(spark, sf001):
 def test_stored_results_equal_the_batch_table(spark, sf001):
     msgs = spark.read.schema(MESSAGE_SCHEMA).parquet(os.path.join(sf001, "vital_messages.parquet"))
     assert rows_of(jobs.store_results(spark, sf001), STORE_COLUMNS) == rows_of(stored_results(msgs), STORE_COLUMNS)
+
+
+@pytest.mark.parametrize("lateness", [0, 10**7])
+def test_pairs_are_whole_although_messages_come_late(spark, sf001, tmp_path, lateness):
+    """The newest of four files comes first, so most other messages are later than the watermark of 0 seconds."""
+    table = tmp_path / "data" / "vital_messages.parquet"
+    os.makedirs(table)
+    msgs, _ = split_messages(spark, sf001, str(tmp_path / "by-offset"), 1)
+    by_time = pq.read_table(os.path.join(sf001, "vital_messages.parquet")).sort_by([("timestamp", "descending")])
+    size = -(-by_time.num_rows // 4)
+    for half in (0, 2):
+        for i in (half, half + 1):
+            pq.write_table(by_time.slice(i * size, size), str(table / f"part-{i}.parquet"))
+        found = jobs.stream_ecg_abp_join(spark, str(tmp_path / "data"), str(tmp_path / "work"), 1, lateness)
+    want = nearest_bp(msgs).select(*found.columns)
+    assert want.where("systolic is not null").count() > 10
+    assert rows_of(found, found.columns) == rows_of(want, found.columns)
