@@ -22,10 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ..config import RISK_FLAGS
 from ..operators.events import Event, check_events, find_events
 from ..plans.message_results import STORE_COLUMNS
-from ..sources.messages import MESSAGE_SCHEMA, dedupe
+from ..sources.messages import MESSAGE_SCHEMA
 from ..tables import cut_lineage, work_dir
 from . import expiry, pressures
 from . import stages as P
+from .arrivals import add_messages
 from .results import FRAME_COLUMNS, PART_OFFSETS, PUBLISHED, RESULTS, SENDERS, add_frames
 from .store import PART, Store, part_of
 
@@ -44,9 +45,12 @@ def _sink(folder: str | None, name: str) -> str | None:
 
 def read_message_stream(spark: SparkSession, data_dir: str, folder: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """The message topics as a stream, each delivered message once."""
-    sink = P.run_to_parquet(_source(spark, data_dir, max_files_per_trigger), "messages", folder=_sink(folder, "messages"))
-    return dedupe(spark.read.schema(MESSAGE_SCHEMA).parquet(sink))
+    """The message topics as a stream, each delivered message once; see ``streaming.arrivals``."""
+    base = folder or work_dir(spark, "messages")
+    store = Store(spark, os.path.join(base, "tables"))
+    P.run_batches(_source(spark, data_dir, max_files_per_trigger), lambda batch: add_messages(store, batch),
+                  os.path.join(base, "checkpoint"))
+    return store.read("messages", MESSAGE_SCHEMA)
 
 
 def analysed_frames(spark: SparkSession, data_dir: str, folder: str | None = None,

@@ -52,17 +52,21 @@ class Store:
         wanted = [self._in(folders[p]) for p in sorted(folders if parts is None else folders.keys() & set(parts))]
         return self.spark.read.schema(schema).parquet(*wanted) if wanted else self.spark.createDataFrame([], schema)
 
-    def commit(self, gone: dict[str, Iterable[str]] | None = None, **tables: DataFrame) -> None:
+    def commit(self, gone: dict[str, Iterable[str]] | None = None, as_dealt: Iterable[str] = (),
+               **tables: DataFrame) -> None:
         """Replace parts: each table's rows name theirs in the column ``part``.
 
         ``gone`` names parts of a table that end unless ``tables`` has rows for them.
+        Rows are gathered by part, large parts in several files, but for the tables
+        ``as_dealt``, which are written from where their rows are.
         """
         changed, replaced = {name: dict(parts) for name, parts in self.tables.items()}, []
         for name, parts in (gone or {}).items():
             replaced += [changed[name].pop(part) for part in parts if part in changed.get(name, {})]
         for name, rows in tables.items():
             folder = f"{name}-{uuid.uuid4().hex}"
-            rows.repartition(PART).write.partitionBy(PART).parquet(self._in(folder))
+            rows = rows if name in as_dealt else rows.hint("rebalance", PART)
+            rows.write.partitionBy(PART).parquet(self._in(folder))
             parts = changed.setdefault(name, {})
             for found in self._names(folder):
                 if found.startswith(f"{PART}="):
