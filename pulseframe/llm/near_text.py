@@ -17,7 +17,9 @@ until a pass finds no new link or ``passes`` are done.
 What is then still apart in a bucket is settled exactly.  Similar texts share
 most of their weight, so the first shingle they share, in any fixed order of all
 shingles, comes early in both.  With rare shingles first, few other texts meet
-there, and those that do are compared.
+there.  Each text also has a small bitmap with a bit turned over for every shingle:
+two bitmaps never differ in more bits than the texts do in shingles, which rules out
+most members of a family that are just not similar enough.  All others are compared.
 """
 
 from __future__ import annotations
@@ -42,6 +44,7 @@ PASSES = 4
 GROUP_ROWS = 500
 # Texts that hold a shingle are counted by this many upper bits of its hash.
 COUNT_BITS = 20
+BITMAP_WORDS = 8  # of 64 bits each
 ROUNDING = 1e-9
 
 
@@ -190,11 +193,20 @@ def shingle_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
+def bitmaps(text: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` texts the parity of its distinct shingles in every bucket of a hash."""
+    found = np.zeros((n, BITMAP_WORDS), dtype=np.uint64)
+    word = (value >> np.uint64(6)) % np.uint64(BITMAP_WORDS)
+    np.bitwise_xor.at(found, (text, word.astype(np.int64)), np.uint64(1) << (value & np.uint64(63)))
+    return found
+
+
 def rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
-    """``doc, shingle, before``: the rarest shingles of each text that other texts may hold.
+    """``doc, shingle, before, bits, weight``: the rarest shingles of each text that other texts may hold.
 
     ``before`` is the share of the text's weight on rarer shingles.  It is at most
     1 - ``threshold`` for the first shingle shared with a text that is similar enough.
+    ``bits`` is the text's bitmap and ``weight`` the number of its shingles, repeats counted.
     """
     counts = shingle_counts(texts)
 
@@ -202,6 +214,7 @@ def rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
         for batch in slices(batches, "text"):
             text, value, weight = weighted_shingles(batch.column("text"))
             seen = counts[(value >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+            bits = bitmaps(text, value, batch.num_rows).view(np.int64)
             order = np.lexsort((value, seen, text))
             text, value, seen = text[order], value[order], seen[order]
             total = np.concatenate(([0], np.cumsum(weight[order])))
@@ -210,16 +223,23 @@ def rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
             at = np.flatnonzero((before <= 1 - threshold + ROUNDING) & (seen > 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(text[at])), pa.array(value[at].view(np.int64)),
-                 pa.array(before[at])], ["doc", "shingle", "before"])
+                 pa.array(before[at]),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * BITMAP_WORDS),
+                                          pa.array(bits[text[at]].ravel())),
+                 pa.array((cuts[1:] - cuts[:-1])[text[at]])], ["doc", "shingle", "before", "bits", "weight"])
 
-    return texts.select("doc_id", "text").mapInArrow(choose, "doc long, shingle long, before double")
+    return texts.select("doc_id", "text").mapInArrow(
+        choose, "doc long, shingle long, before double, bits array<long>, weight long")
 
 
 def pairs_apart(placed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """``doc, centre``: all pairs of different components that can be similar enough.
 
     ``placed`` has ``doc, component``.  If texts share the parts x and y of their
-    weights, their similarity is at most 1 / (1 / x + 1 / y - 1).
+    weights, their similarity is at most 1 / (1 / x + 1 / y - 1).  So for texts of
+    weights v and w, 1 / x + 1 / y is at most k = 1 + 1 / threshold, and the shingles that
+    only one of them holds are at most (1 - x) v + (1 - y) w.  That is largest for
+    x : y = sqrt(w) : sqrt(v), where it is v + w - (sqrt(v) + sqrt(w))^2 / k.
     """
     asked = texts.join(placed.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")
     rare = cut_lineage(rare_shingles(asked, threshold).join(placed, "doc"))
@@ -227,8 +247,11 @@ def pairs_apart(placed: DataFrame, texts: DataFrame, threshold: float) -> DataFr
              .where("low != high").select("shingle"))
     rare = cut_lineage(rare.join(mixed, "shingle").withColumn("part", 1 / (1 - F.col("before"))))
     a, b = rare.alias("a"), rare.alias("b")
+    most = 1 + 1 / threshold
+    different = " + ".join(f"bit_count(a.bits[{k}] ^ b.bits[{k}])" for k in range(BITMAP_WORDS))
+    can_be = F.expr(f"{different} <= a.weight + b.weight - power(sqrt(a.weight) + sqrt(b.weight), 2) / {most!r}D + 1e-6")
     return (a.join(b, F.expr("a.shingle = b.shingle and a.component < b.component")
-                   & (F.col("a.part") + F.col("b.part") <= 1 + 1 / threshold + ROUNDING))
+                   & (F.col("a.part") + F.col("b.part") <= most + ROUNDING) & can_be)
             .select(F.col("b.doc").alias("doc"), F.col("a.doc").alias("centre")).distinct())
 
 

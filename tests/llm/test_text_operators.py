@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -210,3 +211,40 @@ def test_articles_in_forms_and_short_sections_are_kept():
     assert "letter" not in main_text(signup)
     sections = f"<body><div><p>A short opening section, of one line.</p></div><div>{body}</div><div><p>A short closing section.</p></div></body>"
     assert main_text(sections).startswith("A short opening") and "Paragraph 3" in main_text(sections)
+
+
+def test_near_duplicate_classes_equal_all_pairs(spark):
+    """A family of edited copies around the threshold, where most pairs are just too different."""
+    rng = random.Random(13)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    first = [word() for _ in range(100)]
+    texts = [" ".join(first)]
+    for _ in range(150):
+        copy = list(texts[rng.randrange(len(texts))].split()) if rng.random() < 0.3 else list(first)
+        for _ in range(rng.randint(1, 5)):
+            at = rng.randrange(len(copy))
+            copy[at:at + rng.randint(0, 1)] = [word()] * rng.randint(0, 2)
+        texts.append(" ".join(copy))
+    texts += ["the same line again " * 20, "the same line again " * 21, texts[5]]
+    sets = [near_text.weighted_shingles(pa.array([t]))[1:] for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if near_text.probability_jaccard(sets[i], sets[j]) >= near_text.THRESHOLD and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    # With one pass most of the work is left to the exact last step.
+    for passes in (1, near_text.PASSES):
+        found = near_text.near_duplicate_classes(documents(spark, texts), passes=passes)
+        assert [r.class_id for r in found.orderBy("doc_id").collect()] == group
+    assert 5 < len(set(group)) < 140
+
+
+def test_bitmaps_differ_by_no_more_than_the_shingles():
+    rng = np.random.default_rng(14)
+    value = rng.integers(0, 1 << 63, 400).astype(np.uint64)
+    for n in (0, 1, 30, 300):
+        text = np.repeat([0, 1], [300, 300])
+        bits = near_text.bitmaps(text, np.concatenate((value[:300], value[n // 3:300 + n // 3])), 2)
+        apart = sum(int(x).bit_count() for x in bits[0] ^ bits[1])
+        assert apart <= 2 * (n // 3) and apart >= 0.7 * 2 * (n // 3)
