@@ -39,8 +39,8 @@ def target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of every document lies in the training sequences."""
-    return packing.pack_documents(docs, keep_ids=False).drop("ids")
+    """The token ids of every document in pieces, and where each piece lies in the training sequences."""
+    return packing.pack_documents(docs)
 
 
 STAGES = [
