@@ -59,13 +59,3 @@ RISK_FACTORS = (
     ("inverted_t", 8.8, 3.8),
 )
 RISK_FLAGS = tuple(name for name, _, _ in RISK_FACTORS)
-
-# Frame status values, in the order they are tested.
-STATUS_ORDER = (
-    "malformed",
-    "no_peaks",
-    "too_few_peaks",
-    "hr_out_of_range",
-    "bad_landmark",
-    "ok",
-)
