@@ -203,6 +203,48 @@ def test_a_deeper_quotation_links_a_reply_whose_direct_original_is_missing(spark
     assert {r.turn: (r.parent_turn, r.root_turn) for r in rows} == {0: (None, 0), 1: (None, 1), 3: (0, 0)}
 
 
+def test_a_quoted_sentence_links_a_reply_and_depth_costs_nothing(spark):
+    turns = [(1, 0, "I came late. The train to the coast stood still for an hour."),  # made up for this test
+             (1, 1, "Unrelated."), (1, 2, "> The train to the coast\n> stood still for an hour.\n\nWhy?"),
+             (2, 0, ">" * 5000 + " Why?\n> I came late.\nMe too."), (2, 1, "> " * 400 + "Me too.")]
+    rows = quotes.linked_conversations(spark.createDataFrame(turns, "conv_id long, turn long, text string")).collect()
+    got = {(r.conv_id, r.turn): (r.parent_conv, r.parent_turn) for r in rows}
+    assert got == {(1, 0): (None, None), (1, 1): (None, None), (1, 2): (1, 0), (2, 0): (1, 2), (2, 1): (2, 0)}
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_places_equal_a_walk_through_the_replies(spark, seed):
+    dice, answers, parents = random.Random(seed), {}, {}
+    for k in range(1, 120):
+        parents[k] = dice.choice([0, k - 1, dice.randrange(k), None])
+        answers.setdefault(parents[k], []).append(k)
+    expected = {}
+
+    def walk(node, root, depth, count):
+        for k in answers.get(node, []):
+            count += 1
+            expected[k] = (root, depth, count)
+            count = walk(k, root, depth + 1, count)
+        return count
+
+    for root in [0, *answers.get(None, [])]:
+        walk(root, root, 1, 0)
+    links = spark.createDataFrame([((0, k), (0, p)) for k, p in parents.items() if p is not None],
+                                  "node struct<conv_id long, turn long>, parent struct<conv_id long, turn long>")
+    rows = quotes.reply_order(links).collect()
+    assert {r.node.turn: (r.root.turn, r.depth, r.place) for r in rows} == expected and len(rows) == len(expected)
+
+
+def test_conversations_of_odd_rows(spark):
+    schema = "conv_id long, turn long, text string, parent string, level int"
+    assert quotes.linked_conversations(spark.createDataFrame([], schema)).count() == 0
+    rows = [(1, 0, "Hello there.", "x", 1), (1, 1, "> Hello there.\nHi.", "x", 1)] * 2 + [  # made up for this test
+        (None, None, "Hello there.", None, None), (1, 2, "", None, None)]
+    got = quotes.linked_conversations(spark.createDataFrame(rows, schema)).collect()
+    assert len(got) == 6 and [r.parent_turn for r in got if r.turn == 1] == [0, 0]
+    assert sum(r.parent_conv is None for r in got) == 4
+
+
 def test_articles_in_forms_and_short_sections_are_kept():
     body = "".join(f"<p>Paragraph {i} of the article, with enough words, commas, and length to count.</p>" for i in range(4))
     form = f"<body><form id=aspnetForm><div class=nav><a href=/>Home</a></div><div>{body}</div><input></form></body>"
