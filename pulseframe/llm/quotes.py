@@ -18,57 +18,71 @@ from pulseframe.tables import cut_lineage
 
 QUOTED = r"^[ \t]{0,3}>"
 LEVELS = r"^(?:[ \t]{0,3}>)++"
-SENTENCE_END = r"(?<=[.!?…]) |(?<=[。！？]) ?"
+SENTENCE_ENDS = [". ", "! ", "? ", "… ", "。", "！", "？"]
 # A shorter sentence may stand in any conversation, so it only links within its own.
 TELLING_WORDS = 5
 # "On ... wrote:" lines that mail and chat clients put before a quotation.
-WROTE = r"\b(?:wrote|schrieb|écrit|escribió) ?:[ \t]*$"
-ATTRIBUTION = r"(?m)^[^\n>]{0,200}" + WROTE
+ATTRIBUTION = r"^[^>]{0,200}\b(?:wrote|schrieb|écrit|escribió) ?:\s*$"
 
 
-def own_lines(text: Column) -> Column:
-    """The text without quoted lines."""
-    return F.array_join(F.transform(F.split(text, "\n"), lambda line: F.when(
-        line.rlike(QUOTED), F.lit("")).otherwise(line)), "\n")
+def _is_quoted(line: Column) -> Column:
+    return F.ltrim(line).startswith(">") & line.rlike(QUOTED)
+
+
+def _introduces(line: Column) -> Column:
+    """Whether the line only says who wrote the quotation below it."""
+    return F.rtrim(line).endswith(":") & line.rlike(ATTRIBUTION)
 
 
 def without_quotes(text: Column) -> Column:
     """What the author wrote: no quotations, no lines that introduce them, no spare blank lines."""
-    text = own_lines(F.regexp_replace(F.coalesce(text, F.lit("")), ATTRIBUTION, ""))
-    return F.trim(F.regexp_replace(text, r"\s*\n\s*\n\s*", "\n\n"), F.lit(" \t\r\n"))
+    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.when(
+        _is_quoted(line) | _introduces(line), F.lit("")).otherwise(line))
+    return F.trim(F.regexp_replace(F.array_join(lines, "\n"), r"\s*\n\s*\n\s*", "\n\n"), F.lit(" \t\r\n"))
 
 
 def _lines(text: Column) -> Column:
     """``level, words`` of every line; without words if it is blank or introduces a quotation."""
     def line_of(line: Column) -> Column:
-        marks = F.regexp_extract(line, LEVELS, 0)
-        words = F.trim(F.regexp_replace(F.substr(line, F.length(marks) + 1), r"\s+", " "))
+        marks = F.when(_is_quoted(line), F.regexp_extract(line, LEVELS, 0)).otherwise("")
+        words = F.when(_is_quoted(line), F.regexp_replace(line, LEVELS, "")).otherwise(line)
         return F.struct(F.length(F.translate(marks, " \t", "")).alias("level"),
-                        F.when(words.rlike("^.{0,200}" + WROTE), "").otherwise(F.lower(words)).alias("words"))
+                        F.when(_introduces(words), "").otherwise(
+                            F.lower(F.trim(F.regexp_replace(words, r"\s+", " ")))).alias("words"))
 
     return F.transform(F.split(text, "\n"), line_of)
 
 
+def _marked(lines: Column) -> Column:
+    """The lines' words, with an empty line and the level before each passage, as in "\\n2:words"."""
+    before = F.concat(F.array(F.struct(F.lit(-1).alias("level"), F.lit("").alias("words"))), lines)
+    return F.array_join(F.zip_with(lines, before, lambda line, last: F.when(line["words"] == "", "").otherwise(
+        F.concat(F.when((last["words"] == "") | (last["level"] != line["level"]),
+                        F.concat(F.lit("\n"), line["level"].cast("string"), F.lit(":"))).otherwise(""),
+                 line["words"]))), "\n")
+
+
+def _sentences(passage: Column) -> Column:
+    for end in SENTENCE_ENDS:
+        passage = F.replace(passage, F.lit(end), F.lit(end.strip() + "\n"))
+    return F.split(passage, "\n")
+
+
 def quoted_passages(messages: DataFrame) -> DataFrame:
     """``conv_id, turn, level, passage, whole, telling`` for every passage and every sentence of one.
 
     Level 0 is the message's own text.
     """
-    lines = _lines(F.coalesce("text", F.lit("")))
-    before = F.concat(F.array(F.struct(F.lit(-1).alias("level"), F.lit("").alias("words"))), lines)
-    # A passage starts with an empty line and its level, as in "\n2:words".
-    marked = F.array_join(F.zip_with(lines, before, lambda line, last: F.when(line["words"] == "", "").otherwise(
-        F.concat(F.when((last["words"] == "") | (last["level"] != line["level"]),
-                        F.concat(F.lit("\n"), line["level"].cast("string"), F.lit(":"))).otherwise(""),
-                 line["words"]))), "\n")
-    whole = F.regexp_replace(F.regexp_replace("part", "^[0-9]+:", ""), "\n", " ")
+    # An array of one, so that the lines are taken apart once for both uses.
+    marked = F.transform(F.array(_lines(F.coalesce("text", F.lit("")))), _marked)[0]
+    # Outer, since Spark would otherwise take the texts apart once more to leave out those without passages.
     return (messages.where("conv_id is not null and turn is not null")
-            .select("conv_id", "turn", F.explode(F.split(F.trim(marked, F.lit("\n")), "\n\n+")).alias("part"))
+            .select("conv_id", "turn", F.explode_outer(F.split(F.trim(marked, F.lit("\n")), "\n\n+")).alias("part"))
             .where("part != ''")
-            .select("conv_id", "turn", F.regexp_extract("part", "^[0-9]+", 0).cast("int").alias("level"),
-                    whole.alias("all"))
+            .select("conv_id", "turn", F.substring_index("part", ":", 1).cast("int").alias("level"),
+                    F.replace(F.substr("part", F.instr("part", ":") + 1), F.lit("\n"), F.lit(" ")).alias("all"))
             .select("conv_id", "turn", "level", "all",
-                    F.explode(F.array_union(F.array("all"), F.split("all", SENTENCE_END))).alias("words"))
+                    F.explode_outer(F.array_union(F.array("all"), _sentences(F.col("all")))).alias("words"))
             .where("words != ''")
             .select("conv_id", "turn", "level", F.unhex(F.md5("words")).alias("passage"),
                     (F.col("words") == F.col("all")).alias("whole"),
