@@ -4,7 +4,8 @@ The writer stores each page as a gzip member of its own.  The reader walks an
 archive from record to record and checks each one: the compressed member's
 checksum, the headers, the length and the block digest.  Where a check fails it
 looks for the next gzip member or version line that passes, goes on from
-there, and reports the bytes in between as a gap.
+there, and reports the bytes in between as a gap.  Of a damaged member that holds
+several records it keeps those whose own digests are right.
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ REVISIT_BYTES = 1000
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-RECORDS = ("archive string, start long, end long, gap string, record_type string, record_id string, "
+RECORDS = ("archive string, start long, end long, content_start long, content_end long, gap string, record_type string, record_id string, "
            "target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary")
 
-_NEXT = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_MEMBER = b"\x1f\x8b\x08"
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+_NEXT = re.compile(re.escape(_MEMBER) + b"|" + _VERSION.pattern)
 _HEAD_END = re.compile(rb"\r\n\r\n|\r\nWARC/1\.[01]\r\n")
 _PADDING = re.compile(rb"[\x00\r\n]*")
 _CHUNK = 1 << 16
@@ -109,24 +112,40 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
 
 class Part(NamedTuple):
-    """A record with its headers and block, or a gap with the reason."""
+    """A record with its headers and block, or a gap with the reason.
+
+    ``content`` says where a part of a gzip member lies in the member's content.
+    """
 
     start: int
     end: int
     gap: str | None
     headers: dict[str, str]
     block: bytes
+    content: tuple[int, int] | None = None
 
 
-def _member(data: bytes, start: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``start`` and its end."""
+def _member(data: bytes, start: int) -> tuple[bytes, int, str | None]:
+    """The content of the gzip member at ``start``, its end, and the failed check if it is damaged.
+
+    A damaged member's content goes up to the first byte that cannot be unpacked.
+    """
     unpack, parts, at = zlib.decompressobj(31), [], start
     while not unpack.eof:
         if at >= len(data):
-            raise ValueError("cut short")
-        parts.append(unpack.decompress(data[at:at + _CHUNK]))
+            return b"".join(parts), len(data), "cut short"
+        before = unpack.copy()
+        try:
+            parts.append(unpack.decompress(data[at:at + _CHUNK]))
+        except zlib.error as error:
+            try:  # once more, byte by byte, to have all that comes before the damage
+                for at in range(at, at + _CHUNK):
+                    parts.append(before.decompress(data[at:at + 1]))
+            except zlib.error:
+                pass
+            return b"".join(parts), at, str(error)
         at += _CHUNK
-    return b"".join(parts), min(at, len(data)) - len(unpack.unused_data)
+    return b"".join(parts), min(at, len(data)) - len(unpack.unused_data), None
 
 
 def _record(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
@@ -150,30 +169,61 @@ def _record(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
     return headers, block, end + 4
 
 
+def _records_within(content: bytes, damage: str | None) -> list[tuple[str | None, dict[str, str], bytes, int, int]]:
+    """``gap, headers, block, start, end`` of the records in a member's content and the gaps between them.
+
+    In a damaged member only a record's digest can show that it is sound.
+    """
+    found, at, gap, reason = [], 0, None, ""
+    while at < len(content):
+        try:
+            headers, block, end = _record(content, at)
+            if damage and not headers.get("warc-block-digest", "").startswith("sha1:"):
+                raise ValueError(damage)
+        except ValueError as error:
+            gap, reason = (at, str(error)) if gap is None else (gap, reason)
+            again = _VERSION.search(content, at + 1)
+            at = again.start() if again else len(content)
+            continue
+        if gap is not None:
+            found.append((reason, {}, b"", gap, at))
+            gap = None
+        found.append((None, headers, block, at, end))
+        at = end
+    if gap is not None or damage:
+        found.append((damage or reason, {}, b"", at if gap is None else gap, at))
+    return found
+
+
 def salvage(data: bytes) -> Iterator[Part]:
     """All sound records of an archive, in order, and the gaps between them."""
     at, gap, reason = _PADDING.match(data).end(), None, ""
     while at < len(data):
+        packed, damage = data.startswith(b"\x1f\x8b", at), None
         try:
-            if data.startswith(b"\x1f\x8b", at):
-                content, end = _member(data, at)
-                found, inner = [], 0
-                while inner < len(content):
-                    headers, block, inner = _record(content, inner)
-                    found.append((headers, block))
+            if packed:
+                content, end, damage = _member(data, at)
+                found = _records_within(content, damage)
+                if content and all(part[0] for part in found):
+                    raise ValueError(found[0][0])
+                if damage and not content:
+                    raise ValueError(damage)
             else:
                 headers, block, end = _record(data, at)
-                found = [(headers, block)]
-        except (ValueError, zlib.error) as error:
+                found = [(None, headers, block, 0, 0)]
+        except ValueError as error:
             gap, reason = (at, str(error)) if gap is None else (gap, reason)
             again = _NEXT.search(data, at + 1)
             at = again.start() if again else len(data)
             continue
+        if damage:  # unpacking may have run on into the next member
+            members = data.find(_MEMBER, at + 1), data.find(b"WARC/1.", end)
+            end = min((k for k in members if k >= 0), default=len(data))
         if gap is not None:
             yield Part(gap, at, reason, {}, b"")
             gap = None
-        for headers, block in found:
-            yield Part(at, end, None, headers, block)
+        for failed, headers, block, first, last in found:
+            yield Part(at, end, failed, headers, block, (first, last) if packed else None)
         at = _PADDING.match(data, end).end()
     if gap is not None:
         yield Part(gap, len(data), reason, {}, b"")
@@ -189,14 +239,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Records and gaps of all archives under ``path``, compressed or not.
 
     ``gap`` holds the failed check for a quarantined byte range and is null for
-    records; ``payload_digest`` is a hexadecimal SHA-1; ``start`` and ``end`` are byte positions in the archive.  For
-    revisits the payload's digest and size are those their headers state.  An
+    records; ``payload_digest`` is a hexadecimal SHA-1; ``start`` and ``end`` are byte
+    positions in the archive, those of the whole member for a part of a gzip member,
+    whose place in the unpacked content ``content_start`` and ``content_end`` give.
+    For revisits the payload's digest and size are those their headers state.  An
     archive is read whole by one task, so its size must fit an executor.
     """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in RECORDS.split(", ")]
-        kinds = [pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 6, pa.int64(), pa.binary()]
+        kinds = [pa.string(), *[pa.int64()] * 4, *[pa.string()] * 6, pa.int64(), pa.binary()]
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
@@ -206,13 +258,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             for i in range(batch.num_rows):
                 archive, rows, held = batch.column("path")[i].as_py(), [], 0
                 for part in salvage(batch.column("content")[i].as_py()):
+                    place = (archive, part.start, part.end, *(part.content or (None, None)))
                     if part.gap is not None:
-                        rows.append((archive, part.start, part.end, part.gap, *[None] * 7))
+                        rows.append((*place, part.gap, *[None] * 7))
                         continue
                     get, payload = part.headers.get, _payload(part.headers, part.block)
                     revisit = get("warc-type") == "revisit"
                     size = get("x-payload-length", "") if revisit else len(payload)
-                    rows.append((archive, part.start, part.end, None, get("warc-type"), get("warc-record-id"),
+                    rows.append((*place, None, get("warc-type"), get("warc-record-id"),
                                  get("warc-target-uri"), get("warc-refers-to"),
                                  _hex_digest(get("warc-payload-digest", "")) if revisit
                                  else hashlib.sha1(payload).hexdigest(),

@@ -133,6 +133,35 @@ def test_reader_salvages_what_follows_damage():
     assert list(warc.salvage(b"")) == []
 
 
+def _ids(parts):
+    return [int(p.headers["warc-record-id"][10:-1]) for p in parts if p.gap is None]
+
+
+def test_reader_keeps_sound_records_of_a_damaged_member():
+    payloads = [random.Random(k).randbytes(3000) for k in range(5)]
+    records = [warc.format_record(k, "u", payload, None) for k, payload in enumerate(payloads)]
+    after = gzip.compress(warc.format_record(9, "u", b"after", None))
+
+    # One record deliberately corrupted before packing: the member itself is sound.
+    inner = b"".join([*records[:2], records[2][:-100] + b"?" * 50 + records[2][-50:], *records[3:]])
+    parts = list(warc.salvage(gzip.compress(inner) + after))
+    assert _ids(parts) == [0, 1, 3, 4, 9]
+    start = len(records[0] + records[1])
+    assert [p.content for p in parts if p.gap] == [(start, start + len(records[2]))]
+
+    # Bytes deliberately corrupted inside the packed member, and a member cut short.
+    for level in (0, 6):
+        member = gzip.compress(b"".join(records), level)
+        middle = len(member) // 2
+        damaged = member[:middle] + bytes(b ^ 255 for b in member[middle:middle + 9]) + member[middle + 9:]
+        parts = list(warc.salvage(damaged + after))
+        assert _ids(parts)[:2] == [0, 1] and _ids(parts)[-1] == 9 and any(p.gap for p in parts)
+        assert len(_ids(parts)) == len(set(_ids(parts))) and 2 not in _ids(parts)
+        assert all(p.block.endswith(payloads[k]) for k, p in zip(_ids(parts)[:-1], [p for p in parts if not p.gap]))
+        assert _ids(warc.salvage(member[:middle] + after))[:2] == [0, 1]
+        assert _ids(warc.salvage(member[:middle] + after))[-1] == 9
+
+
 def test_reader_finds_records_with_long_headers():
     url = "data:text/plain," + "x" * 200_000
     parts = list(warc.salvage(gzip.compress(warc.format_record(1, url, b"payload", None))))
