@@ -1,20 +1,26 @@
 """The recursive band-pass filter, the one step that needs Python on executors.
 
 A recurrence over time cannot be written with Spark's window or array
-functions without copying the array at every step, so it runs as a scalar
-pandas UDF: Arrow hands over a batch of frames, and the loop over time is
-vectorised across all frames of equal length in the batch.
+functions without copying the array at every step, so it runs as an Arrow
+UDF: Spark hands over a batch of frames, which is filtered and returned slice by
+slice, with the loop over time vectorised across all frames of equal length in a
+slice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql.functions import pandas_udf
+import pyarrow as pa
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, DoubleType
 
 from ..config import FILTER_A1, FILTER_A2, FILTER_A3, FILTER_A4
 
+# Samples that are filtered together: about 200 frames of 5 seconds.
+SLICE_SAMPLES = 1 << 19
+
 
 def bandpass_matrix(x: np.ndarray) -> np.ndarray:
     """Filter each row of ``x`` (frames x samples), restarting in every row.
@@ -56,38 +62,47 @@ def condition_matrix(x: np.ndarray) -> np.ndarray:
     return normalize_matrix(bandpass_matrix(normalize_matrix(x)))
 
 
-def _apply_by_length(frames: pd.Series, fn) -> pd.Series:
-    """Run ``fn`` on groups of equal-length, fully finite frames of a batch.
+def _filtered(frames: pa.ListArray, fn: Callable[[np.ndarray], np.ndarray]) -> pa.ListArray:
+    """Run ``fn`` on groups of equal-length, fully finite frames.
 
     Null frames, empty frames and frames with a null or non-finite element
     give null.
     """
-    out = [None] * len(frames)
-    groups: dict[int, list[int]] = {}
-    arrays: list = [None] * len(frames)
-    for pos, frame in enumerate(frames):
-        if frame is None:
-            continue
-        arr = np.asarray(frame, dtype=np.float64) if len(frame) else None
-        if arr is None or not np.isfinite(arr).all():
-            continue
-        arrays[pos] = arr
-        groups.setdefault(arr.shape[0], []).append(pos)
-    for _, members in groups.items():
-        result = fn(np.stack([arrays[p] for p in members]))
-        for row, pos in enumerate(members):
-            out[pos] = result[row]
-    return pd.Series(out, dtype=object)
-
-
-@pandas_udf(ArrayType(DoubleType()))
-def bandpass_udf(frames: pd.Series) -> pd.Series:
-    return _apply_by_length(frames, bandpass_matrix)
-
-
-@pandas_udf(ArrayType(DoubleType()))
-def condition_udf(frames: pd.Series) -> pd.Series:
-    return _apply_by_length(frames, condition_matrix)
+    at = frames.offsets.to_numpy()
+    values = frames.values.slice(at[0], at[-1] - at[0]).to_numpy(zero_copy_only=False)
+    starts, lengths = at[:-1] - at[0], np.diff(at)
+    usable = frames.is_valid().to_numpy(zero_copy_only=False) & (lengths > 0)
+    for i in np.flatnonzero(usable):
+        usable[i] = np.isfinite(values[starts[i]:starts[i] + lengths[i]]).all()
+    ends = np.cumsum(np.where(usable, lengths, 0))
+    out = np.empty(ends[-1])
+    for n in np.unique(lengths[usable]):
+        members = np.flatnonzero(usable & (lengths == n))
+        result = fn(np.stack([values[starts[i]:starts[i] + n] for i in members]))
+        for i, row in zip(members, result):
+            out[ends[i] - n:ends[i]] = row
+    return pa.ListArray.from_arrays(
+        pa.array(np.append(0, ends), pa.int32()), pa.array(out), mask=pa.array(~usable))
+
+
+def _in_slices(columns: Iterator[pa.Array], fn: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.Array]:
+    """Filter ``SLICE_SAMPLES`` at a time: memory does not grow with Spark's batches."""
+    for frames in columns:
+        at, row = frames.offsets.to_numpy(), 0
+        while row < len(frames):
+            end = max(row + 1, int(np.searchsorted(at, at[row] + SLICE_SAMPLES, side="right")) - 1)
+            yield _filtered(frames.slice(row, end - row), fn)
+            row = end
+
+
+@arrow_udf(ArrayType(DoubleType()))
+def bandpass_udf(frames: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return _in_slices(frames, bandpass_matrix)
+
+
+@arrow_udf(ArrayType(DoubleType()))
+def condition_udf(frames: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return _in_slices(frames, condition_matrix)
 
 
 # A predicate on a UDF result would otherwise make the optimizer evaluate the

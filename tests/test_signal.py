@@ -1,9 +1,11 @@
 """Hand-worked cases for the per-frame signal steps."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from pulseframe.functions import bandpass as bandpass_module
 from pulseframe.functions import signal as S
 from pulseframe.functions.bandpass import bandpass, bandpass_matrix, normalize_matrix
 from pulseframe.operators.features import locate_landmarks
@@ -42,6 +44,15 @@ def test_bandpass_udf_handles_null_and_mixed_lengths(spark):
     assert rows[2] is None and rows[3] is None and rows[4] is None
 
 
+def test_large_batches_are_filtered_in_slices(monkeypatch):
+    monkeypatch.setattr(bandpass_module, "SLICE_SAMPLES", 20)
+    frames = [[float(i * k % 7) for i in range(n)] for k, n in enumerate([8, 8, 8, 6, 30, 5])] + [None, [], [1.0, None]]
+    slices = list(bandpass_module._in_slices(iter([pa.array(frames, pa.list_(pa.float64()))]), bandpass_matrix))
+    assert [len(s) for s in slices] == [2, 2, 1, 4]
+    got = [row for s in slices for row in s.to_pylist()]
+    assert got == [bandpass_matrix(np.array([f]))[0].tolist() for f in frames[:6]] + [None] * 3
+
+
 def test_normalize_matrix_and_expression(spark):
     assert normalize_matrix(np.array([[2.0, 4.0, 6.0]]))[0].tolist() == [0, 0.5, 1]
     assert normalize_matrix(np.array([[-4.0, -3.0, -2.0]]))[0].tolist() == [0, 0.5, 1]
