@@ -14,6 +14,8 @@ from . import recordings as R
 MIN_FLAT = 100
 # Samples of a recording that one sort handles; long recordings are cut into such blocks.
 BLOCK = 1 << 15
+# Rows that one task sorts, about: blocks are dealt to as many tasks as that takes.
+TASK_ROWS = 1 << 18
 
 
 def recording_gaps(spark: SparkSession, data_dir: str, min_flat: int = MIN_FLAT) -> DataFrame:
@@ -31,6 +33,7 @@ def gaps(samples: DataFrame, min_flat: int = MIN_FLAT) -> DataFrame:
     """
     file, block = ["subject_id", "file_name"], F.floor(F.col("sample_no") / BLOCK)
     rows = samples.select(*file, block.alias("block"), "sample_no", (F.col("value") + 0.0).alias("value"))
+    rows = rows.repartition(max(1, -(-samples.count() // TASK_ROWS)), *file, "block")
     in_block = Window.partitionBy(*file, "block").orderBy("sample_no")
     before = F.lag("sample_no").over(in_block)
     goes_on = (F.col("sample_no") - before <= 1) & F.lag("value").over(in_block).eqNullSafe(F.col("value"))

@@ -48,6 +48,13 @@ def test_gaps_on_small_recordings(spark, monkeypatch, block):
     assert got == {name: found for name, found in want.items() if found}
 
 
+def test_gaps_deal_blocks_to_more_tasks_as_samples_grow(spark, monkeypatch, capsys):
+    monkeypatch.setattr(stretches, "TASK_ROWS", 10)
+    samples = spark.range(95).selectExpr("1L subject_id", "'ecg/1/a.csv' file_name", "id sample_no", "1D value")
+    stretches.gaps(samples).explain()
+    assert ", 10), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_gaps_of_uploads(spark, odd):
     values = defaultdict(dict)
     for r in R.read_ecg_csv(spark, odd).collect():
