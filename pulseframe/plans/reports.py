@@ -140,28 +140,26 @@ def cohort_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ECG upload: lines, copies, samples, unreadable values, whole frames, matching ABP.
 
-    Each line is reduced to flags before the shuffle, so the text itself is
-    never moved.
+    Lines are marked in bitmaps of 64 lines before the shuffle, so repeated rows
+    count once and neither the text nor a row per line is moved or held.
     """
     lines = read_table(spark, data_dir, "ecg_lines", *LINE_COLUMNS)
-    flagged = lines.select(
-        "subject_id", "file_name", "line_no",
-        (F.col("line_no") > HEADER_LINES).alias("is_sample"),
-        (parse_decimal(second_field(F.col("line"))).isNull()).alias("is_bad"),
-        F.col("line").endswith("\r").alias("is_crlf"),
-    )
-    per_line = flagged.groupBy("subject_id", "file_name", "line_no").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("is_sample").alias("is_sample"),
-        F.first("is_bad").alias("is_bad"),
-        F.first("is_crlf").alias("is_crlf"),
-    )
-    per_file = per_line.groupBy("subject_id", "file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
-        F.count_if("is_sample").alias("samples"),
-        F.count_if(F.col("is_sample") & F.col("is_bad")).alias("bad_values"),
-        F.max(F.col("is_crlf").cast("int")).alias("_crlf"),
+    bit = F.expr("shiftleft(1L, cast(line_no % 64 as int))")
+    is_sample = F.col("line_no") > HEADER_LINES
+    is_bad = parse_decimal(second_field(F.col("line"))).isNull()
+    marked = lines.groupBy("subject_id", "file_name", F.floor(F.col("line_no") / 64).alias("_word")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.bit_or(bit).alias("lines"),
+        F.bit_or(F.when(is_sample, bit).otherwise(0)).alias("samples"),
+        F.bit_or(F.when(is_sample & is_bad, bit).otherwise(0)).alias("bad_values"),
+        F.max(F.col("line").endswith("\r").cast("int")).alias("_crlf"),
+    )
+    per_file = marked.groupBy("subject_id", "file_name").agg(
+        F.sum(F.bit_count("lines")).alias("lines"),
+        (F.sum("rows") - F.sum(F.bit_count("lines"))).alias("repeated_rows"),
+        F.sum(F.bit_count("samples")).alias("samples"),
+        F.sum(F.bit_count("bad_values")).alias("bad_values"),
+        F.max("_crlf").alias("_crlf"),
     )
     abp = pressure_lines(read_table(spark, data_dir, "abp_lines", *LINE_COLUMNS))
     abp_counts = abp.groupBy("recording").agg(F.max(F.size("values")).alias("abp_samples"))

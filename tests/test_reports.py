@@ -230,3 +230,16 @@ def test_cohorts(spark, sf001, frames):
     assert_close(found, {key: (
         len({r.subject_id for r in rows}), len(rows), mean([r.hr for r in rows]), mean([r.risk for r in rows]),
         mean([r.systolic for r in rows if r.systolic is not None])) for key, rows in groups.items()})
+
+
+def test_ingest_quality_moves_no_row_per_line(spark, tmp_path, capsys):
+    lines = [(1, "ecg/1/a.csv", n, f"{n},{'x' if n % 50 == 0 else n}" + "\r" * (n == 130)) for n in range(1, 131)]
+    spark.createDataFrame(lines + lines[60:70], "subject_id long, file_name string, line_no int, line string").write.parquet(
+        str(tmp_path / "ecg_lines.parquet"))
+    spark.createDataFrame([], "subject_id long, file_name string, line_no int, line string").write.parquet(
+        str(tmp_path / "abp_lines.parquet"))
+    report = reports.ingest_quality_report(spark, str(tmp_path))
+    assert tuple(report.first()) == (1, "ecg/1/a.csv", 130, 10, 128, 2, 0, False, 0, True)
+    report.explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert exchanges and not any("line_no#" in line.split("ENSURE")[0] and "FLOOR" not in line for line in exchanges)
