@@ -25,7 +25,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pulseframe.llm.words import slices
 from pulseframe.tables import cut_lineage
@@ -236,18 +235,16 @@ def pack(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
     keys = plan[:, 0] << 48 | plan[:, 1]  # length, then rank
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
-            run = plan[np.searchsorted(keys, length << 48 | rank, side="right") - 1]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(run[:, 2] + rank - run[:, 1]), pa.array(run[:, 3])],
-                [*batch.schema.names[:-1], "sequence_id", "offset"])
+    # Only lengths and ranks go to Python: token ids stay where they are.
+    @F.arrow_udf("sequence_id long, offset long")
+    def locate(length: pa.Array, rank: pa.Array) -> pa.Array:
+        length, rank = length.to_numpy(), rank.to_numpy()
+        run = plan[np.searchsorted(keys, length << 48 | rank, side="right") - 1]
+        return pa.StructArray.from_arrays(
+            [pa.array(run[:, 2] + rank - run[:, 1]), pa.array(run[:, 3])], ["sequence_id", "offset"])
 
-    ranked = rank_within_length(pieces).select(*pieces.columns, "rank")
-    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
-                           T.StructField("offset", T.LongType())])
-    return ranked.mapInArrow(locate, schema)
+    ranked = rank_within_length(pieces).withColumn("place", locate("length", "rank"))
+    return ranked.select(*pieces.columns, "place.sequence_id", "place.offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

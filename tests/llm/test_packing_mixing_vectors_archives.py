@@ -43,6 +43,15 @@ def test_planned_bins_equal_one_by_one_best_fit(seed):
     assert Counter(64 - n for n in filled.values()) == best_fit_bins(lengths, 64)
 
 
+def test_token_ids_stay_out_of_python_while_pieces_are_placed(spark, capsys):
+    pieces = spark.createDataFrame([(1, 0, 3, [1, 2, 0]), (2, 0, 1, [0])], "doc_id long, piece int, length long, ids array<int>")
+    placed = packing.pack(pieces, 4)
+    assert sorted((r.doc_id, r.sequence_id, r.offset, r.ids) for r in placed.collect()) == [(1, 0, 0, [1, 2, 0]), (2, 0, 3, [0])]
+    placed.explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
+
+
 def test_packed_pieces_give_back_the_token_ids(spark):
     from tokenizers import Tokenizer
 
