@@ -13,7 +13,7 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 
 def strip_blanks(text: Column) -> Column:
     """Remove surrounding blanks, tabs and carriage returns."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.trim(text, F.lit(" \t\n\x0b\f\r"))
 
 
 def parse_decimal(text: Column) -> Column:
@@ -30,7 +30,7 @@ def second_field(line: Column) -> Column:
 
     A line without any comma has no second field and gives null.
     """
-    return F.when(F.instr(line, ",") > 0, F.split(line, ",", 3).getItem(1))
+    return F.when(F.instr(line, ",") > 0, F.substring_index(F.substring_index(line, ",", 2), ",", -1))
 
 
 def recording_of(file_name: Column) -> Column:

@@ -75,7 +75,7 @@ def s_point(extrema: str, r_x: str) -> Column:
 def baseline(z: str) -> Column:
     """True median of the frame: the mean of the two middle values for an even count."""
     return F.expr(
-        f"""transform(array(array_sort({z})), s ->
+        f"""transform(array(sort_array({z})), s ->
                if(size(s) = 0, cast(null as double),
                   if(size(s) % 2 = 1, s[size(s) div 2],
                      (s[size(s) div 2 - 1] + s[size(s) div 2]) / 2D)))[0]"""

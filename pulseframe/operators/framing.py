@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import FRAME_LEN
 from ..functions.parsing import recording_of
+from .features import finished
 
 
 def frame_by_count(samples: DataFrame, w: int = FRAME_LEN) -> DataFrame:
@@ -19,29 +20,57 @@ def frame_by_count(samples: DataFrame, w: int = FRAME_LEN) -> DataFrame:
     all ``w`` positions are present.  Output: ``subject_id, recording,
     frame_no, samples, n_null`` with nulls kept as null elements.
     """
+    return with_recording(cut_frames(samples, w))
+
+
+def cut_frames(samples: DataFrame, w: int) -> DataFrame:
+    """The frames of ``frame_by_count`` as ``subject_id, file_name, frame_no, samples``."""
     keyed = samples
     if "frame_no" not in samples.columns:
         keyed = samples.withColumn("frame_no", frame_number(F.col("sample_no"), w))
     gathered = keyed.groupBy("subject_id", "file_name", "frame_no").agg(
-        F.array_sort(F.collect_list(F.struct("sample_no", "value"))).alias("cells")
+        F.sort_array(F.collect_list(F.struct("sample_no", "value"))).alias("cells")
     )
     distinct_cells = F.filter(
         "cells",
         lambda c, i: (i == 0) | (c["sample_no"] != F.col("cells")[i - 1]["sample_no"]),
     )
-    framed = gathered.select(
+    framed = finished(gathered.select(
         "subject_id",
         "file_name",
         "frame_no",
         distinct_cells.alias("cells"),
-    ).where(F.size("cells") == w)
-    values = F.transform("cells", lambda c: c["value"])
-    return framed.select(
+    )).where(F.size("cells") == w)
+    return framed.select("subject_id", "file_name", "frame_no", F.col("cells.value").alias("samples"))
+
+
+def join_pieces(pieces: DataFrame, n: int) -> DataFrame:
+    """Frames of ``n`` consecutive pieces each, where all of them are there.
+
+    ``pieces`` are frames as ``cut_frames`` returns them, and so is the result: the
+    frames that cutting the samples at ``n`` times the length would give.
+    """
+    if n == 1:
+        return pieces
+    joined = (
+        pieces.withColumn("piece", F.col("frame_no"))
+        .withColumn("frame_no", frame_number(F.col("piece"), n))
+        .repartition("file_name", "frame_no")
+        .groupBy("subject_id", "file_name", "frame_no")
+        .agg(F.count("piece").alias("n"), F.sort_array(F.collect_list(F.struct("piece", "samples"))).alias("pieces"))
+    )
+    return joined.where(F.col("n") == n).select(
+        "subject_id", "file_name", "frame_no", F.flatten("pieces.samples").alias("samples"))
+
+
+def with_recording(frames: DataFrame) -> DataFrame:
+    """Frames with their recording's name and their number of null samples."""
+    return frames.select(
         "subject_id",
         recording_of(F.col("file_name")).alias("recording"),
         "frame_no",
-        values.alias("samples"),
-        F.size(F.filter(values, lambda v: v.isNull())).alias("n_null"),
+        "samples",
+        F.size(F.filter("samples", lambda v: v.isNull())).alias("n_null"),
     )
 
 

@@ -18,8 +18,7 @@ from ..config import ABP_REPEAT, FRAME_LEN, RISK_FLAGS
 from ..functions import signal as S
 from ..operators.features import analyze_frames, conditioned, detect_beats, finished
 from ..functions.parsing import parse_decimal, recording_of, second_field
-from ..operators.framing import frame_by_count as cut_frames
-from ..operators.framing import frame_number
+from ..operators.framing import cut_frames, frame_number, with_recording
 from ..operators.variability import add_variability_chunked
 from ..sources.abp_csv import pressure_frames
 from ..sources.ecg_csv import HEADER_LINES, LINE_COLUMNS
@@ -47,6 +46,11 @@ def ecg_frames(lines: DataFrame, w: int = FRAME_LEN) -> DataFrame:
     when an input file is one large split, and the frame aggregation reuses
     the same partitioning, so there is still only one shuffle.
     """
+    return with_recording(file_frames(lines, w))
+
+
+def file_frames(lines: DataFrame, w: int) -> DataFrame:
+    """The frames of ``ecg_frames`` under their file's name, as ``cut_frames`` returns them."""
     numbered = lines.where(F.col("line_no") > HEADER_LINES).withColumn(
         "frame_no", frame_number(F.col("line_no") - (HEADER_LINES + 1), w)
     )
@@ -79,7 +83,12 @@ def frame_keys(lines: DataFrame, w: int = FRAME_LEN) -> DataFrame:
 
 def frame_analysis(lines: DataFrame, w: int = FRAME_LEN) -> DataFrame:
     """Every complete ECG frame with its features, status, flags and risk, without its signals."""
-    return analyze_frames(ecg_frames(lines, w), malformed=F.col("n_null") > 0,
+    return analyzed(ecg_frames(lines, w))
+
+
+def analyzed(frames: DataFrame) -> DataFrame:
+    """The analysis of frames as ``ecg_frames`` returns them, without their signals."""
+    return analyze_frames(frames, malformed=F.col("n_null") > 0,
                           drop=("samples", "z", "extrema"))
 
 
@@ -96,7 +105,11 @@ def analyze(ecg: DataFrame, abp: DataFrame, w: int = FRAME_LEN) -> DataFrame:
     Also keeps the per-frame feature and flag columns that reports reuse;
     ``results`` selects the published columns.
     """
-    frames = frame_analysis(ecg, w)
+    return with_pressure_and_history(frame_analysis(ecg, w), abp, w)
+
+
+def with_pressure_and_history(frames: DataFrame, abp: DataFrame, w: int) -> DataFrame:
+    """Analysed frames of ``w`` samples with their pressure and their subject's history."""
     pressure = pressure_frames(abp, w // ABP_REPEAT).select("recording", "frame_no", "systolic", "diastolic",
                                           F.lit(True).alias("has_abp"))
     paired = frames.join(pressure, ["recording", "frame_no"], "left").withColumn(

@@ -5,12 +5,14 @@ from __future__ import annotations
 import hmac
 import secrets
 from functools import reduce
+from math import gcd
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import ABP_REPEAT
+from ..operators.framing import join_pieces, with_recording
 from ..tables import cut_lineage, passing_tables, persist, read_table
 from . import recordings as R
 
@@ -20,12 +22,22 @@ MEASURES = ("hr", "hrv_ms", "stress", "risk", "systolic", "diastolic")
 
 def frame_length_comparison(spark: SparkSession, data_dir: str,
                             lengths: tuple[int, ...] = FRAME_LENGTHS) -> DataFrame:
-    """Analyse all recordings anew at each frame length (in ECG samples) and summarise them."""
+    """Analyse all recordings anew at each frame length (in ECG samples) and summarise them.
+
+    The lines are parsed once, into pieces that fit into every length; the frames of
+    each length are joined from them.
+    """
     wrong = [w for w in lengths if w <= 0 or w % ABP_REPEAT]
     if wrong or not lengths:
         raise ValueError(f"frame lengths must be positive multiples of {ABP_REPEAT}: {wrong}")
-    ecg, abp = R.ecg_lines(spark, data_dir), R.abp_lines(spark, data_dir)
-    return reduce(DataFrame.union, [_summary(R.analyze(ecg, abp, w), w) for w in dict.fromkeys(lengths)])
+    abp, piece = R.abp_lines(spark, data_dir), gcd(*lengths)
+    pieces = cut_lineage(R.file_frames(R.ecg_lines(spark, data_dir), piece))
+
+    def analysis(w: int) -> DataFrame:
+        frames = R.analyzed(with_recording(join_pieces(pieces, w // piece)))
+        return R.with_pressure_and_history(frames, abp, w)
+
+    return reduce(DataFrame.union, [_summary(analysis(w), w) for w in dict.fromkeys(lengths)])
 
 
 def _summary(frames: DataFrame, w: int) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseframe import tables
+from pulseframe.operators import framing
 from pulseframe.plans import recordings as R
 from pulseframe.plans import reports, stretches, studies
 from pulseframe.streaming import jobs
@@ -104,6 +105,23 @@ def test_frame_lengths(spark, sf001):
         studies.frame_length_comparison(spark, sf001, (1501,))
 
 
+def test_frame_lengths_share_one_reading_of_the_lines(spark, sf001):
+    both = studies.frame_length_comparison(spark, sf001, (1500, 2500))
+    assert not [name for name in both.inputFiles() if "ecg_lines" in name]
+
+
+def test_joined_pieces_are_the_frames_of_the_longer_length(spark):
+    # Invented samples: 14 in one file, one of them twice; 9 in another, where number 4 is missing.
+    rows = [(1, "ecg/1/a.csv", n, float(n) if n != 2 else None) for n in [*range(14), 3]]
+    rows += [(1, "ecg/1/b.csv", n, float(-n)) for n in range(9) if n != 4]
+    samples = spark.createDataFrame(rows, "subject_id long, file_name string, sample_no long, value double")
+    joined = framing.join_pieces(framing.cut_frames(samples, 2), 2)
+    got = sorted((r.file_name[-5:], r.frame_no, r.samples) for r in joined.collect())
+    assert got == [("a.csv", 0, [0.0, 1.0, None, 3.0]), ("a.csv", 1, [4.0, 5.0, 6.0, 7.0]),
+                   ("a.csv", 2, [8.0, 9.0, 10.0, 11.0]), ("b.csv", 0, [0.0, -1.0, -2.0, -3.0])]
+    assert sorted(map(str, joined.collect())) == sorted(map(str, framing.cut_frames(samples, 4).collect()))
+
+
 def test_keyed_hash_is_hmac(spark):
     for secret in ("short made-up key", "long made-up key " * 9):
         got = spark.range(1).select(studies.keyed_hash(F.lit("42"), secret)).first()[0]
