@@ -8,34 +8,38 @@ from pyspark.sql import functions as F
 from pulseframe.tables import cut_lineage
 
 
-def _to_least(pairs: DataFrame, larger_only: bool) -> DataFrame:
-    """Relink neighbours of every node ``u`` to the least node among them and ``u``."""
-    least = pairs.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-    joined = pairs.join(least, "u")
-    if larger_only:
-        joined = joined.where("v > u")
-    return joined.select(F.col("v").alias("u"), F.col("m").alias("v"))
+def _with_least(pairs: DataFrame) -> DataFrame:
+    """``u, v, m`` of ``pairs(u, v)``: ``m`` is the least among node ``u`` and all its neighbours."""
+    least = pairs.groupBy("u").agg(F.min("v").alias("m"))
+    return pairs.join(least, "u").withColumn("m", F.least("u", "m"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node ``u`` has one link, to a node ``v`` that has none of its own."""
+    ends = links.select("u", F.lit(1).alias("up")).union(links.select("v", F.lit(0)))
+    nodes = ends.groupBy("u").agg(F.sum("up").alias("ups"), F.min("up").alias("least"))
+    return nodes.where("ups > 1 or ups = 1 and least = 0").count() == 0
+
+
+def connected_components(links: DataFrame, files: int | None = None) -> DataFrame:
     """``node, component`` for every node in ``links(u, v)``; the component is its least node.
 
-    Alternates two steps until nothing changes: link each node's larger
-    neighbours to its least neighbour, then each node's smaller ones.  Paths
-    shorten by about half each time, and no step gathers a component in one
-    place.  Links of a node with itself and repeated links are allowed.
+    Alternates two steps until each component is a star around its least node:
+    link each node's larger neighbours to its least neighbour, then each node's
+    smaller ones.  Paths shorten by about half each time, and no step gathers a
+    component in one place.  Links of a node with itself and repeated links are
+    allowed.  Links between the steps are stored in ``files`` files, if given.
     """
-    now, before = links.select("u", "v").where("u != v"), None
+    now = links.select("u", "v").where("u != v")
     while True:
-        both = now.union(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _to_least(both, larger_only=True).where("u != v").distinct()
-        down = large.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-        least = down.groupBy("u").agg(F.min("v").alias("v"))
-        small = _to_least(down, larger_only=False).union(least).where("u != v").distinct()
-        now = cut_lineage(small)
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
+        both = now.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
+        large = _with_least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        # All neighbours are smaller now.  The least one is linked to the node itself.
+        small = (_with_least(large)
+                 .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
+                 .distinct())
+        now = cut_lineage(small, files)
+        if _are_stars(now):
             break
-        before = state
     return now.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         now.select("v", "v").distinct())

@@ -24,6 +24,7 @@ most members of a family that are just not similar enough.  All others are compa
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +43,8 @@ ROWS = 5
 PASSES = 4
 # Members that one task compares with a centre before the next task takes over.
 GROUP_ROWS = 500
+# Rows of ids that one file of a stored table holds.
+FILE_ROWS = 2_000_000
 # Texts that hold a shingle are counted by this many upper bits of its hash.
 COUNT_BITS = 20
 BITMAP_WORDS = 8  # of 64 bits each
@@ -139,20 +142,21 @@ def band_keys(docs: DataFrame) -> DataFrame:
             .mapInArrow(sign, "doc_id long, same string, bands array<long>"))
 
 
-def verified(pairs: DataFrame, texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Those of ``pairs(doc, centre)`` whose texts are at least ``threshold`` similar.
+def verified(pairs: DataFrame, texts: DataFrame, threshold: float = THRESHOLD,
+             files: int | None = None) -> DataFrame:
+    """Those of ``pairs(doc, centre)`` whose texts are at least ``threshold`` similar, stored.
 
     Each centre's text goes once to every task that compares members with it;
     a group is split into parts of about ``GROUP_ROWS`` members.
     """
     parts = (pairs.groupBy("centre").count()
              .select("centre", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("parts")))
-    members = (pairs.join(parts, "centre")
-               .select("doc", "centre", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int").alias("part")))
-    centres = parts.select(F.col("centre").alias("doc"), "centre",
-                           F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    groups = (pairs.join(parts, "centre")
+              .groupBy("centre", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int").alias("part"))
+              .agg(F.collect_list("doc").alias("docs")))
     # Stored, so that Spark sees how small it is and need not shuffle the texts for a few pairs.
-    asked = cut_lineage(members.union(centres))
+    asked = cut_lineage(groups.select(
+        F.explode(F.concat(F.array("centre"), "docs")).alias("doc"), "centre", "part"), files)
     rows = (asked.join(texts.select(F.col("doc_id").alias("doc"), "text"), "doc")
             .repartition("centre", "part")
             .sortWithinPartitions("centre", "part", F.col("doc") != F.col("centre")))
@@ -172,7 +176,7 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float = THRESHOLD) -
                     linked.append(i)
             yield pa.RecordBatch.from_arrays([pa.array(docs[linked]), pa.array(centres[linked])], ["u", "v"])
 
-    return rows.select("doc", "centre", "text").mapInArrow(compare, "u long, v long")
+    return cut_lineage(rows.select("doc", "centre", "text").mapInArrow(compare, "u long, v long"), files)
 
 
 def shingle_counts(texts: DataFrame) -> np.ndarray:
@@ -272,48 +276,47 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, passes
     distinct = signed.groupBy("same").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"))
     members = distinct.select("doc", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").count().where("count > 1")
-    members = cut_lineage(members.join(sizes, "bucket"))
-    rank = members.groupBy("doc").agg(F.sum("count").alias("shared"))
-    members = cut_lineage(members.select("doc", "bucket").join(rank, "doc"))
+    # Tables of ids seldom have more rows than the texts have bands.
+    files = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(signed.count() * BANDS / FILE_ROWS))
+    members = cut_lineage(members.join(sizes, "bucket"), files)
 
     # The texts of all bucket members, the only ones that are compared.  The ids are stored
     # first: by their true size Spark sends them to the texts instead of shuffling all texts.
-    compared = cut_lineage(members.select(F.col("doc").alias("doc_id")).distinct())
-    texts = cut_lineage(known.join(compared, "doc_id", "left_semi"))
+    compared = cut_lineage(members.groupBy("doc").agg(F.sum("count").alias("shared")), files)
+    texts = cut_lineage(known.join(compared.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi"))
 
-    links, tried, classes = None, None, None
+    placed = members.select("doc", "bucket", F.col("doc").alias("component"))
+    links, tried = None, None
     for step in range(passes):
-        if classes is None:
-            placed = members.withColumn("component", F.col("doc"))
+        if step:
+            left = ranked = placed.join(tried, ["bucket", "doc"], "left_anti")
+            order = F.xxhash64("doc", "bucket", F.lit(step))
         else:
-            placed = (members.join(classes, members["doc"] == classes["node"], "left")
-                      .select("doc", "bucket", "shared", F.coalesce("component", "doc").alias("component"))
-                      .join(tried, ["bucket", "doc"], "left_anti"))
-        order = F.xxhash64("doc", "bucket", F.lit(step)) if step else F.col("shared")
+            left, ranked, order = placed, placed.join(compared, "doc"), F.col("shared")
         best = F.max_by(F.struct("doc", "component"), F.struct(order, -F.col("doc")))
-        centres = (placed.groupBy("bucket")
-                   .agg(best.alias("best"), F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low != high").select("bucket", "best"))
-        found = cut_lineage(placed.join(centres, "bucket")
-                            .select("bucket", "doc", F.col("best.doc").alias("centre"),
-                                    (F.col("component") != F.col("best.component")).alias("apart")))
-        pairs = found.where("apart").select("doc", "centre").distinct()
-        new = cut_lineage(verified(pairs, texts, threshold))
+        centres = cut_lineage(
+            ranked.groupBy("bucket")
+            .agg(best.alias("best"), F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low != high")
+            .select("bucket", F.col("best.doc").alias("centre"), F.col("best.component").alias("home")), files)
+        pairs = left.join(centres, "bucket").where("component != home").select("doc", "centre").distinct()
+        new = verified(pairs, texts, threshold, files)
         if links is not None and new.isEmpty():
             break
         links = new if links is None else links.union(new)
-        classes = connected_components(links)
-        used = found.select("bucket", F.col("centre").alias("doc")).distinct()
+        classes = connected_components(links, files)
+        placed = cut_lineage(members.join(classes, members["doc"] == classes["node"], "left")
+                             .select("doc", "bucket", F.coalesce("component", "doc").alias("component")), files)
+        used = centres.select("bucket", F.col("centre").alias("doc"))
         tried = used if tried is None else tried.union(used)
 
-    placed = cut_lineage(members.join(classes, members["doc"] == classes["node"], "left")
-                         .select("doc", "bucket", F.coalesce("component", "doc").alias("component")))
     mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("bucket"))
-    apart = cut_lineage(placed.join(mixed, "bucket").select("doc", "component").distinct())
+    apart = cut_lineage(placed.join(mixed, "bucket").select("doc", "component").distinct(), files)
     if not apart.isEmpty():
-        pairs = cut_lineage(pairs_apart(apart, texts, threshold))
-        classes = connected_components(links.union(verified(pairs, texts, threshold)))
+        new = verified(cut_lineage(pairs_apart(apart, texts, threshold), files), texts, threshold, files)
+        if not new.isEmpty():
+            classes = connected_components(links.union(new), files)
     same = signed.select("doc_id", "same").join(distinct.select("same", "doc"), "same")
     found = (same.join(classes, F.col("doc") == F.col("node"), "left")
              .groupBy("doc_id").agg(F.min(F.coalesce("component", "doc")).alias("class_id")))

@@ -68,16 +68,19 @@ def passing_tables(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, files: int | None = None) -> DataFrame:
     """Write ``df`` to a table in the shared checkpoint folder and continue from it.
 
     Used where a plan is consumed several times: the upstream work runs once
     (a reliable RDD checkpoint would compute it a second time to save it),
     and a lost executor recomputes from the written table rather than from
-    the raw scan.
+    the raw scan.  A small table after a wide shuffle is better dealt to a few
+    ``files``: creating one file per shuffle partition takes longer than its rows.
     """
     spark = df.sparkSession
     path = work_dir(spark, "lineage")
+    if files:
+        df = df.repartition(files)
     if _passing:
         _passing[-1].append(path)
     df.write.mode("overwrite").parquet(path)

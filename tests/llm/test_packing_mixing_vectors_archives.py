@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pulseframe.llm import mixing, near_vectors, packing, warc
+from pulseframe.llm import components, mixing, near_vectors, packing, warc
 from pulseframe.llm.components import connected_components
+from pulseframe.tables import cut_lineage
 
 
 def best_fit_bins(lengths, size):
@@ -115,6 +116,33 @@ def test_components_of_a_path_and_a_star(spark):
     assert got == {k: 0 for k in range(21)} | {k: 100 for k in range(100, 140)}
 
 
+def test_links_that_are_settled_take_one_round_and_few_files(spark, monkeypatch):
+    stored = []
+
+    def cut(df, *files):
+        stored.append(cut_lineage(df, *files))
+        return stored[-1]
+
+    monkeypatch.setattr(components, "cut_lineage", cut)
+    links = spark.createDataFrame([(i, i // 10 * 10) for i in range(100)], "u long, v long")
+    got = {r.node: r.component for r in connected_components(links, 2).collect()}
+    assert got == {i: i // 10 * 10 for i in range(100)}
+    assert len(stored) == 1 and len(stored[0].inputFiles()) <= 2
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_components_equal_a_plain_search(spark, seed):
+    draw = random.Random(seed)
+    links = [(draw.randrange(60), draw.randrange(60)) for _ in range(45)] + [(7, 7)]
+    expected = {x: x for link in links if link[0] != link[1] for x in link}
+    for _ in expected:
+        for u, v in links:
+            if u != v:
+                expected[u] = expected[v] = min(expected[u], expected[v])
+    got = connected_components(spark.createDataFrame(links, "u long, v long")).collect()
+    assert sorted((r.node, r.component) for r in got) == sorted(expected.items())
+
+
 def test_archives_come_back_as_written(spark):
     big = "<p>" + "text é " * 300
     pages = [(1, "http://a.example/x y", big), (2, None, big), (3, "u", "small"), (4, "u", "small"), (5, "u", None)]
