@@ -24,8 +24,10 @@ from pulseframe.llm.words import SPACE, find_words, slices, text_bytes
 MAX_TRAINING_TEXTS = 20_000
 BUCKETS = 1 << 15
 SWITCH_PENALTY = 12.0
-# Text bytes labelled at once; the running totals take about 40 times as much memory.
+# Text bytes labelled at once, and those whose words are scored at once.  The running
+# totals of the scores take about 40 times as much memory as the text.
 LABELLED_BYTES = 4_000_000
+SCORED_BYTES = 250_000
 UNKNOWN = "und"
 IMPOSSIBLE = -50.0  # score of a word in a language that does not use its script
 
@@ -138,10 +140,30 @@ def fit_language_model(docs: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) ->
     return LanguageModel(languages, np.log(grams / grams.sum(axis=0)).astype(np.float32), uses)
 
 
-def word_scores(model: LanguageModel, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Score of every word in every language; 0 for words without letters."""
-    grams, scripts = _trigrams(data), letter_scripts(data)
+def word_scores(model: LanguageModel, data: np.ndarray, starts: np.ndarray,
+                ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Score of every word in every language, 0 for words without letters; and each word's letters.
+
+    Works through the text in parts of about ``SCORED_BYTES`` that end with a word.
+    """
     scores = np.empty((len(starts), len(model.languages)), dtype=np.float64)
+    letters = np.empty(len(starts), dtype=np.int64)
+    i = 0
+    while i < len(starts):
+        j = max(i + 1, int(np.searchsorted(ends, starts[i] + SCORED_BYTES, side="right")))
+        _score_part(model, data, starts[i:j], ends[i:j], scores[i:j], letters[i:j])
+        i = j
+    return scores, letters
+
+
+def _score_part(model: LanguageModel, data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                scores: np.ndarray, letters: np.ndarray) -> None:
+    """Fill in ``scores`` and ``letters`` of consecutive words."""
+    first, end = int(starts[0]), int(ends[-1])
+    before = min(first, 1)  # the bytes next to the words are part of their trigrams
+    grams = _trigrams(data[first - before:end + 1])[before:before + end - first]
+    scripts = letter_scripts(data[first:end])
+    starts, ends = starts - first, ends - first
     for k in range(len(model.languages)):
         total = _running_total(model.scores[:, k][grams], np.float64)
         scores[:, k] = total[ends] - total[starts]
@@ -153,8 +175,8 @@ def word_scores(model: LanguageModel, data: np.ndarray, starts: np.ndarray, ends
             if model.uses[script].any():  # a script that no language uses rules none out
                 scores[np.ix_(has, ~model.uses[script])] += IMPOSSIBLE
     total = _running_total(scripts > 0, np.int64)
-    scores[total[ends] == total[starts]] = 0
-    return scores
+    letters[:] = total[ends] - total[starts]
+    scores[letters == 0] = 0
 
 
 def best_labels(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
@@ -214,10 +236,9 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
             lang, score = np.full(n, len(model.languages)), np.zeros(n)
             spans = pa.array([None] * n, SPANS_ARROW)
             if model.languages:
-                labels = best_labels(word_scores(model, data, words.starts, words.ends), words.first, penalty)
-                total = _running_total(letter_scripts(data) > 0, np.int64)
-                weight = total[words.ends] - total[words.starts]
-                sums = np.bincount(words.text * len(model.languages) + labels, weight,
+                scores, letters = word_scores(model, data, words.starts, words.ends)
+                labels = best_labels(scores, words.first, penalty)
+                sums = np.bincount(words.text * len(model.languages) + labels, letters,
                                    n * len(model.languages)).reshape(n, -1)
                 in_text = sums.sum(axis=1)
                 lang = np.where(in_text > 0, sums.argmax(axis=1), lang)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseframe.llm import language, licenses, near_text, quality, quotes
+from pulseframe.llm.components import connected_components
 from pulseframe.llm.main_text import extract_main_text, main_text
+from pulseframe.llm.words import find_words
 
 ODD = [None, "", " \t\n", "one", "one two three four five", "a  b \n\n a  b \n", "é ü 漢字  x", "###",
        "x " * 3000, "Line one\nLine one\n \nLine one\r\n", "MIT License mit-license MIT  LICENSE"]
@@ -87,6 +90,26 @@ def test_languages_of_mixed_and_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_words_are_scored_in_parts(monkeypatch):
+    rng = np.random.default_rng(4)
+    text = " ".join(rng.choice(["tha", "ing", "año", "que", "漢字", "12"], 400_000)).encode()
+    data = np.frombuffer(text, dtype=np.uint8)
+    found = find_words(data, np.array([0, len(data)]))
+    uses = rng.random((language.N_SCRIPTS, 3)) < 0.7
+    model = language.LanguageModel(["a", "b", "c"], rng.random((language.BUCKETS, 3), dtype=np.float32), uses)
+    tracemalloc.start()
+    scores, letters = language.word_scores(model, data, found.starts, found.ends)
+    assert tracemalloc.get_traced_memory()[1] < scores.nbytes + letters.nbytes + 60 * language.SCORED_BYTES
+    tracemalloc.stop()
+    few = slice(0, 2000)
+    for size in (1, 50, len(data)):
+        monkeypatch.setattr(language, "SCORED_BYTES", size)
+        again, counts = language.word_scores(model, data, found.starts[few], found.ends[few])
+        np.testing.assert_allclose(again, scores[few], atol=1e-6)
+        assert (counts == letters[few]).all()
+    assert letters[few].tolist() == [sum(c.isalpha() for c in w) for w in text.decode().split(" ")[:2000]]
+
+
 def test_letters_of_every_script_count(spark):
     texts = ["საქართველოს მთავარი ქალაქი", "አዲስ አበባ ከተማ", "မြန်မာ ဘာသာ", "ភាសា ខ្មែរ", "ދިވެހި ބަސް",
              "ܠܫܢܐ ܣܘܪܝܝܐ", "ⵜⴰⵎⴰⵣⵉⵖⵜ", "𞤀𞤁𞤂𞤃", "plain English words", "Tiếng Việt"]
