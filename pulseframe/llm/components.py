@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from pulseframe.tables import cut_lineage
 
 
-def _with_least(pairs: DataFrame) -> DataFrame:
-    """``u, v, m`` of ``pairs(u, v)``: ``m`` is the least among node ``u`` and all its neighbours."""
-    least = pairs.groupBy("u").agg(F.min("v").alias("m"))
-    return pairs.join(least, "u").withColumn("m", F.least("u", "m"))
-
-
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node ``u`` has one link, to a node ``v`` that has none of its own."""
     ends = links.select("u", F.lit(1).alias("up")).union(links.select("v", F.lit(0)))
@@ -30,12 +24,15 @@ def connected_components(links: DataFrame, files: int | None = None) -> DataFram
     component in one place.  Links of a node with itself and repeated links are
     allowed.  Links between the steps are stored in ``files`` files, if given.
     """
-    now = links.select("u", "v").where("u != v")
+    now = links.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     while True:
-        both = now.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
-        large = _with_least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        # Each link lies once, from its larger node u to its smaller node v.  So v's least
+        # neighbour is the least of those that v itself links to, or v if there is none.
+        least = now.groupBy(F.col("u").alias("v")).agg(F.min("v").alias("m"))
+        large = now.join(least, "v", "left").select("u", F.coalesce("m", "v").alias("v")).distinct()
         # All neighbours are smaller now.  The least one is linked to the node itself.
-        small = (_with_least(large)
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(least, "u")
                  .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
                  .distinct())
         now = cut_lineage(small, files)

@@ -303,8 +303,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, passes
         new = verified(pairs, texts, threshold, files)
         if links is not None and new.isEmpty():
             break
-        links = new if links is None else links.union(new)
-        classes = connected_components(links, files)
+        classes = connected_components(new if links is None else links.union(new), files)
+        # One link per text says all that is known, however many centres it was linked to.
+        links = classes.where("node != component").select(F.col("node").alias("u"), F.col("component").alias("v"))
         placed = cut_lineage(members.join(classes, members["doc"] == classes["node"], "left")
                              .select("doc", "bucket", F.coalesce("component", "doc").alias("component")), files)
         used = centres.select("bucket", F.col("centre").alias("doc"))

@@ -305,6 +305,27 @@ def test_near_duplicate_classes_equal_all_pairs(spark):
     assert 5 < len(set(group)) < 140
 
 
+def test_links_between_passes_are_one_per_text(spark, monkeypatch):
+    rng = random.Random(15)
+    fresh = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    boilerplate, original = fresh(170), fresh(200)
+    texts = [boilerplate + fresh(30) for _ in range(60)]  # too different, but for the next one
+    texts.append(texts[40][:-12] + fresh(12))
+    texts += [original[:k] + fresh(1) + original[k + 1:] for k in range(60)]  # similar to two centres
+    monkeypatch.setattr(near_text, "band_keys", lambda docs: docs.select("doc_id", F.md5("text").alias("same"), F.expr(
+        "if(doc_id < 61, array(1L), array_except(array(2L, 3L, 4L), array(2L + doc_id % 3)))").alias("bands")))
+    given = []
+
+    def components(links, *files):
+        given.append(links.count())
+        return connected_components(links, *files)
+
+    monkeypatch.setattr(near_text, "connected_components", components)
+    got = near_text.near_duplicate_classes(documents(spark, map(" ".join, texts))).orderBy("doc_id").collect()
+    assert [r.class_id for r in got] == [*range(60), 40, *[61] * 60]
+    assert given[0] > 60 and given[-1] == 59 + 1
+
+
 def test_bitmaps_differ_by_no_more_than_the_shingles():
     rng = np.random.default_rng(14)
     value = rng.integers(0, 1 << 63, 400).astype(np.uint64)
